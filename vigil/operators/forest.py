@@ -176,7 +176,9 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
 
     forest_schema = (f"{key_schema}, feat array<bigint>, thr array<double>, size array<bigint>, "
                      "psi int, depth_limit int")
-    forests = (pool.withColumn("_ws", wseed).groupBy(*window).applyInPandas(fit, forest_schema))
+    n_parts = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forests = (pool.withColumn("_ws", wseed).repartition(n_parts, *window)
+               .groupBy(*window).applyInPandas(fit, forest_schema))
 
     vectors = keyed.groupBy(*window, *features).agg(F.count(F.lit(1)).alias("_n"))
     salts = (vectors.groupBy(*window).agg(F.count(F.lit(1)).alias("_v"))
@@ -203,8 +205,8 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
 
     score_schema = (f"{key_schema}, " + ", ".join(f"{f} double" for f in features)
                     + ", _n bigint, score double")
-    scored = (vectors.groupBy(*window, "_salt")
-              .cogroup(forests.groupBy(*window, "_salt"))
+    scored = (vectors.repartition(n_parts, *window, "_salt").groupBy(*window, "_salt")
+              .cogroup(forests.repartition(n_parts, *window, "_salt").groupBy(*window, "_salt"))
               .applyInPandas(score, score_schema))
     cut = scored.groupBy(*window).agg(
         F.percentile("score", F.lit(1.0 - contamination), F.col("_n")).alias("_cut"))
@@ -220,46 +222,74 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
 # ------------------------------------------------------------ metric histories
 
 def rolling_fires(values: np.ndarray, seed: int, contamination: float = 0.05, n_trees: int = N_TREES) -> bool:
-    """Whether the last of ``values`` is an outlier of a forest fitted on all of them.
+    """Whether the last of ``values`` is an outlier of a forest fitted on all of them."""
+    return rolling_fires_batch([values], [seed], contamination, n_trees)[0]
 
-    One feature and at most a few dozen points, so every tree holds all
-    points and differs only in its random cuts. Trees are simulated together:
-    each point tracks the index range of its node in sorted order.
+
+def rolling_fires_batch(rows: list[np.ndarray], seeds: list[int], contamination: float = 0.05,
+                        n_trees: int = N_TREES) -> list[bool]:
+    """Forest verdicts for many short one-dimensional histories at once.
+
+    Each row's points are the history plus the current (last) value. With
+    one feature and at most a few dozen points every tree holds all points
+    and differs only in its random cuts, so a node is a contiguous range of
+    the sorted points. Trees and rows are simulated together level by level:
+    each point tracks its node's index range, and the size of a node's left
+    part is a difference of prefix sums. A row's random draws come from its
+    own seed, so verdicts do not depend on how rows are batched.
     """
-    n = len(values)
-    if n < 2:
-        return False
-    mean = values.mean()
-    sd = values.std()
-    z = (values - mean) / sd if sd > 0 else np.zeros(n)
-    order = np.argsort(z, kind="stable")
-    v = z[order]
-    depth_limit = int(math.ceil(math.log2(n)))
-    rng = np.random.default_rng(seed)
-    lo = np.zeros((n_trees, n), dtype=np.int64)
-    hi = np.full((n_trees, n), n, dtype=np.int64)
-    depth = np.zeros((n_trees, n))
-    t_ix = np.arange(n_trees)[:, None]
-    for _ in range(depth_limit):
-        u_node = rng.random((n_trees, n))
-        vlo = v[lo]
-        vhi = v[hi - 1]
-        can = (hi - lo > 1) & (vhi > vlo)
-        if not can.any():
-            break
-        u = u_node[t_ix, lo]
-        thr = vlo + u * (vhi - vlo)
-        k = np.searchsorted(v, thr, side="right")
-        left = v[None, :] <= thr
-        lo = np.where(can & ~left, k, lo)
-        hi = np.where(can & left, k, hi)
-        depth += can
+    r_n = len(rows)
+    sizes = np.array([len(r) for r in rows])
+    width = int(sizes.max())
+    limits = np.array([int(math.ceil(math.log2(n))) if n > 1 else 0 for n in sizes])
+    levels = int(limits.max()) if r_n else 0
+    v = np.full((r_n, width), np.inf)
+    cur = np.zeros(r_n, dtype=np.int64)
+    u_all = np.zeros((levels, r_n, n_trees, width))
+    for i, (vals, seed) in enumerate(zip(rows, seeds)):
+        n = len(vals)
+        sd = vals.std()
+        z = (vals - vals.mean()) / sd if sd > 0 else np.zeros(n)
+        order = np.argsort(z, kind="stable")
+        v[i, :n] = z[order]
+        cur[i] = int(np.flatnonzero(order == n - 1)[0])
+        rng = np.random.default_rng(seed)
+        if limits[i]:
+            u_all[:limits[i], i, :, :n] = rng.random((limits[i], n_trees, n))
+    pos = np.arange(width)
+    valid = (pos[None, :] < sizes[:, None])[:, None, :]                 # (R, 1, W)
+    lo = np.where(valid, 0, sizes[:, None, None]) * np.ones((1, n_trees, 1), dtype=np.int64)
+    hi = np.where(valid, sizes[:, None, None], width) * np.ones((1, n_trees, 1), dtype=np.int64)
+    vb = np.broadcast_to(v[:, None, :], (r_n, n_trees, width))
+    depth = np.zeros((r_n, n_trees, width))
+    with np.errstate(invalid="ignore"):
+        for lev in range(levels):
+            vlo = np.take_along_axis(vb, lo, axis=2)
+            vhi = np.take_along_axis(vb, hi - 1, axis=2)
+            can = valid & (hi - lo > 1) & (vhi > vlo) & (lev < limits)[:, None, None]
+            if not can.any():
+                break
+            u = np.take_along_axis(u_all[lev], lo, axis=2)
+            thr = vlo + u * (vhi - vlo)
+            left = vb <= thr
+            cum = np.cumsum(left, axis=2)
+            before = np.where(lo > 0, np.take_along_axis(cum, np.maximum(lo - 1, 0), axis=2), 0)
+            k = lo + np.take_along_axis(cum, hi - 1, axis=2) - before
+            lo = np.where(can & ~left, k, lo)
+            hi = np.where(can & left, k, hi)
+            depth += can
     h = depth + avg_path_length(hi - lo)
-    c = avg_path_length(np.array([n]))[0]
-    scores = np.power(2.0, -h.mean(axis=0) / c)
-    cutoff = np.percentile(scores, 100.0 * (1.0 - contamination))
-    current = int(np.flatnonzero(order == n - 1)[0])
-    return bool(scores[current] > cutoff)
+    out = []
+    for i in range(r_n):
+        n = sizes[i]
+        c = avg_path_length(np.array([n]))[0]
+        if c == 0:
+            out.append(False)
+            continue
+        scores = np.power(2.0, -h[i, :, :n].mean(axis=0) / c)
+        cutoff = np.percentile(scores, 100.0 * (1.0 - contamination))
+        out.append(bool(scores[cur[i]] > cutoff))
+    return out
 
 
 def rolling_outliers(rows: DataFrame, history_col: str = "history", value_col: str = "value",
@@ -268,19 +298,26 @@ def rolling_outliers(rows: DataFrame, history_col: str = "history", value_col: s
     """Add ``ml_fires``: the forest verdict for each row's value against its history."""
     key_cols = key_cols or ["metric_id", "series_key", "ts"]
     tagged = rows.withColumn("_seed", F.xxhash64(*key_cols, F.lit(seed)))
-    schema = tagged.schema.add("ml_fires", "boolean")
+    from pyspark.sql.types import BooleanType, StructField, StructType
+
+    schema = StructType([*tagged.schema.fields, StructField("ml_fires", BooleanType())])
 
     def run(batches):
         for pdf in batches:
-            fires = []
-            for hist, val, s in zip(pdf[history_col], pdf[value_col], pdf["_seed"]):
+            fires = np.zeros(len(pdf), dtype=bool)
+            todo, pts, seeds = [], [], []
+            for i, (hist, val, s) in enumerate(zip(pdf[history_col], pdf[value_col], pdf["_seed"])):
                 if hist is None or len(hist) < min_history or val is None or not np.isfinite(val):
-                    fires.append(False)
                     continue
-                pts = np.append(np.asarray(hist, dtype=float), float(val))
-                fires.append(rolling_fires(pts, int(s) & 0x7FFFFFFF, contamination))
+                todo.append(i)
+                pts.append(np.append(np.asarray(hist, dtype=float), float(val)))
+                seeds.append(int(s) & 0x7FFFFFFF)
+            for b in range(0, len(todo), 64):
+                fires[todo[b:b + 64]] = rolling_fires_batch(pts[b:b + 64], seeds[b:b + 64], contamination)
             pdf = pdf.copy()
             pdf["ml_fires"] = fires
             yield pdf
 
-    return tagged.mapInPandas(run, schema).drop("_seed")
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tagged.repartition(n, "_seed")
+    return spread.mapInPandas(run, schema).drop("_seed")
