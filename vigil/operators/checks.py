@@ -35,9 +35,16 @@ def _by_instance(df: DataFrame, value: F.Column) -> DataFrame:
 
 
 def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
-    """``(metric_id, series_key, tick, value)`` of the seven built-in checks."""
+    """``(metric_id, series_key, tick, value)`` of the seven built-in checks.
+
+    Counter rates and instant values are each computed once for all checks
+    that use them and written to the shared folder, so the branches below
+    read them instead of recomputing the per-series windows.
+    """
+    from vigil.session import materialize
+
     names = ["node_cpu_seconds_total", "http_requests_total", "http_request_duration_seconds_bucket"]
-    rates = TS.counter_rate(ser.filter(F.col("name").isin(*names)), ticks, 300)
+    rates = materialize(TS.counter_rate(ser.filter(F.col("name").isin(*names)), ticks, 300), "check-rates")
     inst = F.coalesce(F.col("labels")["instance"], F.lit(""))
 
     cpu = (rates.filter((F.col("name") == "node_cpu_seconds_total")
@@ -46,9 +53,11 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
            .select(F.lit("cpu_high").alias("metric_id"), F.concat(F.lit("instance="), "instance").alias("series_key"),
                    "tick", (F.lit(100.0) * F.col("v")).alias("value")))
 
-    inst_vals = TS.instant_value(ser.filter(F.col("name").isin(
-        "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes", "node_filesystem_free_bytes",
-        "node_filesystem_size_bytes", "pg_stat_database_numbackends")), ticks)
+    root = F.col("labels")["mountpoint"] == "/"
+    gauges = ser.filter(F.col("name").isin("node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes",
+                                           "pg_stat_database_numbackends")
+                        | (F.col("name").isin("node_filesystem_free_bytes", "node_filesystem_size_bytes") & root))
+    inst_vals = materialize(TS.instant_value(gauges, ticks), "check-instant")
     mem = TS.series_ratio(inst_vals.filter(F.col("name") == "node_memory_MemAvailable_bytes"),
                           inst_vals.filter(F.col("name") == "node_memory_MemTotal_bytes"), complement=True)
     mem = mem.select(F.lit("memory_high").alias("metric_id"), "series_key", "tick", "value")
@@ -65,9 +74,8 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     p99 = TS.histogram_quantile(rates.filter(F.col("name") == "http_request_duration_seconds_bucket"), 0.99)
     p99 = p99.select(F.lit("http_latency_p99").alias("metric_id"), "series_key", "tick", "value")
 
-    root = F.col("labels")["mountpoint"] == "/"
-    disk = TS.series_ratio(inst_vals.filter((F.col("name") == "node_filesystem_free_bytes") & root),
-                           inst_vals.filter((F.col("name") == "node_filesystem_size_bytes") & root), complement=True)
+    disk = TS.series_ratio(inst_vals.filter(F.col("name") == "node_filesystem_free_bytes"),
+                           inst_vals.filter(F.col("name") == "node_filesystem_size_bytes"), complement=True)
     disk = disk.select(F.lit("disk_usage").alias("metric_id"), "series_key", "tick", "value")
 
     db = inst_vals.filter(F.col("name") == "pg_stat_database_numbackends").select(
@@ -89,9 +97,11 @@ def gauge_values(ser: DataFrame, ticks: TS.Ticks, catalog: DataFrame) -> DataFra
 
 def evaluate_checks(samples: DataFrame, catalog: DataFrame, ticks: TS.Ticks | None = None) -> DataFrame:
     """Every catalog check's value per series and tick, tagged from the catalog."""
-    ser = TS.series(samples)
+    from vigil.session import materialize
+
+    ser = materialize(TS.series(samples), "series")
     if ticks is None:
-        ticks = TS.tick_bounds(samples)
+        ticks = TS.tick_bounds(ser)
     vals = builtin_values(ser, ticks).unionByName(gauge_values(ser, ticks, catalog))
     cat = bounded_broadcast(catalog.select("metric_id", "kind", "threshold", "severity", "service", "metric_desc"))
     builtin = F.col("kind") == "builtin"

@@ -71,39 +71,50 @@ def detect(hist: DataFrame, with_forest: bool = True) -> DataFrame:
         detected_by(F.col("static_fires"), F.col("ml_fires"), F.col("zscore_fires")).alias("detected_by"))
 
 
-def cooldown(alerts: DataFrame, minutes: int = 15, keys: tuple[str, ...] = ("service", "metric_id")) -> DataFrame:
+def cooldown(alerts: DataFrame, minutes: int = 15, keys: tuple[str, ...] = ("service", "metric_id"),
+             carried: DataFrame | None = None) -> DataFrame:
     """Emit an alert only when ``minutes`` have passed since the last emitted one per key.
 
     Suppressed alerts do not extend the wait. Only the first row at a time
-    (lowest ``series_key``) can emit. Candidates are cut into episodes at gaps
-    of at least the cooldown, where emission always restarts, and each
-    episode is folded in time order in its own task.
+    (lowest ``series_key``) can emit. The reduced candidates (one per key
+    and time) are folded in time order as a sorted stream, one pass per
+    partition, with no per-group materialisation. ``carried`` holds the last
+    emitted time per key from an earlier call (columns ``service``,
+    ``metric_id``, ``ts``), so split calls equal one call.
     """
     keys = list(keys)
     gap = minutes * 60
     w_first = Window.partitionBy(*keys, "ts").orderBy("series_key")
     firsts = alerts.withColumn("_r", F.row_number().over(w_first)).filter(F.col("_r") == 1).drop("_r")
-    w = Window.partitionBy(*keys).orderBy("ts")
-    prev = F.lag("ts").over(w)
-    starts = F.when(prev.isNull() | (seconds_between(F.col("ts"), prev) >= gap), F.lit(1)).otherwise(F.lit(0))
-    ep = (firsts.select(*keys, "ts", starts.alias("_start"))
-          .withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-          .drop("_start"))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="stable")
-        keep = []
-        last = None
-        for t in pdf["ts"]:
-            if last is None or (t - last).total_seconds() >= gap:
-                keep.append(True)
-                last = t
-            else:
-                keep.append(False)
-        return pdf[keep]
-
-    schema = ep.schema
-    emitted = ep.groupBy(*keys, "_episode").applyInPandas(fold, schema).drop("_episode")
+    n_parts = int(alerts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "service string, metric_id string, ts timestamp, carried boolean"
+
+    def fold(batches):
+        # rows arrive sorted by key, then time; the last emitted time carries across batches
+        key, last = None, None
+        for pdf in batches:
+            keep = []
+            for k1, k2, t, c in zip(pdf["service"], pdf["metric_id"], pdf["ts"], pdf["carried"]):
+                if (k1, k2) != key:
+                    key, last = (k1, k2), None
+                if c:
+                    last = t
+                    keep.append(False)
+                elif last is None or (t - last).total_seconds() >= gap:
+                    keep.append(True)
+                    last = t
+                else:
+                    keep.append(False)
+            yield pdf[keep]
+
+    cand = firsts.select(F.col(keys[0]).alias("service"), F.col(keys[1]).alias("metric_id"), "ts",
+                         F.lit(False).alias("carried"))
+    if carried is not None:
+        cand = cand.unionByName(carried.select("service", "metric_id", "ts", F.lit(True).alias("carried")))
+    emitted = (cand.repartition(n_parts, "service", "metric_id")
+               .sortWithinPartitions("service", "metric_id", "ts", F.col("carried").desc())
+               .mapInPandas(fold, schema)
+               .select(F.col("service").alias(keys[0]), F.col("metric_id").alias(keys[1]), "ts"))
     return firsts.join(emitted, [*keys, "ts"], "left_semi")
 
 

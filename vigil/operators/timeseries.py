@@ -66,13 +66,17 @@ def tick_bounds(samples: DataFrame, step: int = STEP) -> Ticks:
 
 
 def instant_value(ser: DataFrame, ticks: Ticks, staleness_s: int = 300) -> DataFrame:
-    """Each series' latest sample with ``t - staleness < ts <= t`` at every tick."""
+    """Each series' latest sample with ``t - staleness < ts <= t`` at every tick.
+
+    The aggregation buffer is fixed-width (time and value), so it plans as a
+    hash aggregation with map-side combining.
+    """
     us = F.unix_micros("ts")
-    covered = ser.select("name", "series_key", "labels", "ts", "value",
+    covered = ser.select("name", "series_key", "ts", "value",
                          F.explode(ticks.clip(us, us + F.lit(staleness_s * MICROS))).alias("tick"))
     return (covered.groupBy("name", "series_key", "tick")
-            .agg(F.max_by(F.struct("value", "labels"), "ts").alias("v"))
-            .select("name", "series_key", F.col("v.labels").alias("labels"), "tick", F.col("v.value").alias("value")))
+            .agg(F.max_by("value", "ts").alias("value"))
+            .select("name", "series_key", "tick", "value"))
 
 
 def is_counter(name: Column) -> Column:

@@ -129,7 +129,9 @@ def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_d
 def enrich(alerts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFrame,
            global_to: str = GLOBAL_TO) -> DataFrame:
     """Attach relevant context lines, the rule-based analysis and recipients to alerts."""
-    ctx = A.context_logs(alerts, logs)
+    from vigil.session import materialize
+
+    ctx = materialize(A.context_logs(alerts, logs), "context")
     rel = A.relevant_logs(alerts, ctx)
     rca = A.rule_based_rca(alerts, rules)
     rca_s = rca.select("id", F.struct(*[F.col(c) for c in A.RCA_FIELDS]).alias("rca"))
@@ -183,7 +185,9 @@ def run_webhook_alert_job(posts: DataFrame, logs: DataFrame, rules: DataFrame, o
     g, qg = P.normalize_webhooks(posts, "grafana")
     a, qa = P.normalize_webhooks(posts, "alertmanager")
     qg.unionByName(qa).write.mode("errorifexists").parquet(_p(out_dir, "webhook_quarantine"))
-    alerts = P.webhook_alerts(posts).withColumn("series_key", F.lit(None).cast("string"))
+    from vigil.session import materialize
+
+    alerts = materialize(P.webhook_alerts(posts).withColumn("series_key", F.lit(None).cast("string")), "webhooks")
     enriched = enrich(alerts, logs, rules, owners, global_to)
     stored = _write_outputs(enriched, out_dir, "webhook")
     return stored.select("id", "service", "metric_id", "severity", "ts", "detected_by", "logs",

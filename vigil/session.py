@@ -48,3 +48,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Path of one landed parquet table inside a data folder."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a new folder in the shared location and read it back.
+
+    Used where a result feeds several branches of a plan: it is computed
+    once, its lineage is cut, and a lost executor cannot force recomputation.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
