@@ -317,9 +317,11 @@ def remediation_plan(alerts: DataFrame, status: DataFrame) -> DataFrame:
                      F.explode(F.filter(acts, lambda a: a.isNotNull())).alias("action"), detail.alias("detail")))
 
 
-ALERT_ORDER = F.struct(
-    F.when(F.col("type") == "silent_container", 0).when(F.col("type") == "new_template", 1).otherwise(2),
-    F.coalesce(F.col("template_id"), F.lit("")), F.array_join("containers", ","))
+def _alert_order() -> Column:
+    """Alerts of a run in a fixed order: silences, new templates, spikes; then by template and containers."""
+    return F.struct(
+        F.when(F.col("type") == "silent_container", 0).when(F.col("type") == "new_template", 1).otherwise(2),
+        F.coalesce(F.col("template_id"), F.lit("")), F.array_join("containers", ","))
 
 
 def digest_prompts(alerts: DataFrame) -> DataFrame:
@@ -331,7 +333,7 @@ def digest_prompts(alerts: DataFrame) -> DataFrame:
         F.format_string("  Severity: %s", F.col("severity")),
         F.format_string("  Message: %s", F.col("message")),
         F.format_string("  Sample: %s", F.coalesce(F.substring("sample", 1, 200), F.lit(""))))
-    g = (alerts.select("host", "run_start", ALERT_ORDER.alias("o"), block.alias("b"))
+    g = (alerts.select("host", "run_start", _alert_order().alias("o"), block.alias("b"))
          .groupBy("host", "run_start").agg(F.array_sort(F.collect_list(F.struct("o", "b"))).alias("bs")))
     prompt = F.concat(
         F.format_string("Log alerts on host %s for the 5 minutes from %s UTC:\n", F.col("host"), utc_text("run_start")),
@@ -354,7 +356,7 @@ def chat_digests(alerts: DataFrame, explanations: DataFrame | None = None) -> Da
         F.concat(F.lit("Message: "), _html_escape(F.col("message"))),
         F.when(F.col("sample").isNotNull(),
                F.concat(F.lit("Sample: <code>"), _html_escape(F.substring("sample", 1, 150)), F.lit("</code>"))))
-    g = (alerts.select("host", "run_start", ALERT_ORDER.alias("o"), block.alias("b"))
+    g = (alerts.select("host", "run_start", _alert_order().alias("o"), block.alias("b"))
          .groupBy("host", "run_start").agg(F.array_sort(F.collect_list(F.struct("o", "b"))).alias("bs"),
                                            F.count(F.lit(1)).alias("alerts")))
     if explanations is not None:
