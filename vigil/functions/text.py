@@ -111,6 +111,20 @@ def severity_expr(flags: dict[str, Column] | None = None) -> tuple[Column, Colum
     return sev, score
 
 
+def error_level(flags: dict[str, Column] | None = None) -> Column:
+    """True when the severity is ERROR, EXCEPTION or CRITICAL.
+
+    Equivalent to testing the derived severity, but stated on the flags of
+    the first three rules so a filter evaluates each pattern at most once.
+    """
+    get = (lambda n: F.col(n)) if flags is None else (lambda n: flags[n])
+    cond = F.lit(False)
+    for _, _, names in SEVERITY_RULES[:3]:
+        for n in names:
+            cond = cond | (get(n) == 1)
+    return cond
+
+
 def mask_text(msg: Column) -> Column:
     """Apply the token masks in order (case-sensitive, Unicode digits)."""
     out = msg

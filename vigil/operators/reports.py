@@ -84,7 +84,7 @@ def anomaly_lines(scored: DataFrame, width: int = 120) -> DataFrame:
 
 def top_repeated_errors(scored: DataFrame, k: int = 10, width: int = 120) -> DataFrame:
     """Most repeated error-level ``(container, msg)`` pairs per window."""
-    errs = scored.filter(F.col("severity").isin(*T.ERROR_LEVELS))
+    errs = scored.filter(T.error_level())
     counts = errs.groupBy(*WINDOW, "container", "msg").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_k(counts, WINDOW, [F.col("occurrences").desc(), F.col("container"), F.col("msg")], k)
     return ranked.select(*WINDOW, F.col("rank").cast("int"), "container",
