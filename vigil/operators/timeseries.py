@@ -98,8 +98,14 @@ def _counter_points(ser: DataFrame) -> DataFrame:
 
 
 def counter_windows(ser: DataFrame, ticks: Ticks, range_s: int) -> DataFrame:
-    """Per series and tick: first and last sample in ``(t - range, t]`` and their running sums."""
-    pts = _counter_points(ser)
+    """Per series and tick: first and last sample in ``(t - range, t]`` and their running sums.
+
+    The per-series points feed both sides of the pairing, so they are written
+    once to the shared folder instead of being recomputed for each side.
+    """
+    from vigil.session import materialize
+
+    pts = materialize(_counter_points(ser), "counter-points")
     r = F.lit(range_s * MICROS)
     us = F.unix_micros("ts")
     # sample i is the last one at or before t for t in [ts_i, next_ts) (and within range)
