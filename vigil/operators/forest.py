@@ -261,20 +261,23 @@ def rolling_fires_batch(rows: list[np.ndarray], seeds: list[int], contamination:
     lo = np.where(valid, 0, sizes[:, None, None]) * np.ones((1, n_trees, 1), dtype=np.int64)
     hi = np.where(valid, sizes[:, None, None], width) * np.ones((1, n_trees, 1), dtype=np.int64)
     vb = np.broadcast_to(v[:, None, :], (r_n, n_trees, width))
+    v_flat = v.ravel()
+    v_base = (np.arange(r_n) * width)[:, None, None]
+    rt_base = ((np.arange(r_n)[:, None] * n_trees + np.arange(n_trees)[None, :]) * width)[:, :, None]
     depth = np.zeros((r_n, n_trees, width))
     with np.errstate(invalid="ignore"):
         for lev in range(levels):
-            vlo = np.take_along_axis(vb, lo, axis=2)
-            vhi = np.take_along_axis(vb, hi - 1, axis=2)
+            vlo = v_flat[v_base + lo]
+            vhi = v_flat[v_base + hi - 1]
             can = valid & (hi - lo > 1) & (vhi > vlo) & (lev < limits)[:, None, None]
             if not can.any():
                 break
-            u = np.take_along_axis(u_all[lev], lo, axis=2)
+            u = u_all[lev].ravel()[rt_base + lo]
             thr = vlo + u * (vhi - vlo)
             left = vb <= thr
-            cum = np.cumsum(left, axis=2)
-            before = np.where(lo > 0, np.take_along_axis(cum, np.maximum(lo - 1, 0), axis=2), 0)
-            k = lo + np.take_along_axis(cum, hi - 1, axis=2) - before
+            cum = np.cumsum(left, axis=2).ravel()
+            before = np.where(lo > 0, cum[rt_base + np.maximum(lo - 1, 0)], 0)
+            k = lo + cum[rt_base + hi - 1] - before
             lo = np.where(can & ~left, k, lo)
             hi = np.where(can & left, k, hi)
             depth += can
