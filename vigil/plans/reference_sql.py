@@ -236,6 +236,87 @@ SELECT name, series_key, CAST(max(minute) - min(minute) + 1 AS BIGINT) AS expect
 FROM g GROUP BY ALL
 """
 
+# Samples with their series key, the tick calendar and the series x tick grid.
+_GRID_CTE = f"""
+{_SERIES_CTE},
+ku AS (SELECT *, epoch_us(ts) AS us FROM k),
+b AS (SELECT (min(us) // 60000000) * 60000000 AS lo, (max(us) // 60000000) * 60000000 AS hi FROM ku),
+t AS (SELECT unnest(generate_series(lo, hi, 60000000)) AS tick FROM b),
+ser AS (SELECT DISTINCT name, series_key FROM ku),
+grid AS (SELECT ser.name, ser.series_key, t.tick FROM ser CROSS JOIN t)
+"""
+
+INSTANT_VALUE_SQL = f"""
+WITH {_GRID_CTE},
+j AS (SELECT g.name, g.series_key, g.tick, ku.value, ku.us FROM grid g
+      ASOF JOIN ku ON g.name = ku.name AND g.series_key = ku.series_key AND g.tick >= ku.us)
+SELECT name, series_key, make_timestamp(tick) AS tick, value FROM j WHERE us > tick - 300000000
+"""
+
+
+def _counter_sql(range_s: int, rate: bool) -> str:
+    r = range_s * 1_000_000
+    value = ("sum(d) / ((max(us) - min(us)) / 1e6)" if rate else "sum(d)")
+    having = "count(*) >= 2 AND max(us) > min(us)" if rate else "count(*) >= 2"
+    col = "rate" if rate else "increase"
+    return f"""
+WITH {_GRID_CTE},
+c AS (SELECT * FROM ku WHERE (name LIKE '%\\_total' ESCAPE '\\' OR name LIKE '%\\_bucket' ESCAPE '\\')
+      AND NOT isnan(value) AND NOT isinf(value)),
+w AS (SELECT g.name, g.series_key, g.tick, c.us, c.value FROM grid g
+      JOIN c ON c.name = g.name AND c.series_key = g.series_key AND c.us > g.tick - {r} AND c.us <= g.tick),
+l AS (SELECT *, lag(value) OVER (PARTITION BY name, series_key, tick ORDER BY us) AS prev FROM w),
+dd AS (SELECT *, CASE WHEN prev IS NULL THEN 0.0 WHEN value >= prev THEN value - prev ELSE value END AS d FROM l)
+SELECT name, series_key, make_timestamp(tick) AS tick, {value} AS {col} FROM dd GROUP BY name, series_key, tick
+HAVING {having}
+"""
+
+
+COUNTER_INCREASE_SQL = _counter_sql(3600, False)
+COUNTER_RATE_SQL = _counter_sql(300, True)
+
+SERIES_RATIO_SQL = f"""
+WITH {_GRID_CTE},
+j AS (SELECT g.name, g.series_key, g.tick, ku.value, ku.us FROM grid g
+      ASOF JOIN ku ON g.name = ku.name AND g.series_key = ku.series_key AND g.tick >= ku.us),
+iv AS (SELECT * FROM j WHERE us > tick - 300000000),
+a AS (SELECT series_key, tick, value FROM iv WHERE name = 'node_memory_MemAvailable_bytes'),
+bb AS (SELECT series_key, tick, value FROM iv WHERE name = 'node_memory_MemTotal_bytes')
+SELECT a.series_key, make_timestamp(a.tick) AS tick,
+       CASE WHEN bb.value <> 0 THEN 100.0 * (1.0 - a.value / bb.value) END AS value
+FROM a JOIN bb ON a.series_key = bb.series_key AND a.tick = bb.tick
+"""
+
+# Five-minute counter rates per series and tick, as rows of the counter_rate query.
+_RATES = COUNTER_RATE_SQL.strip()
+
+AGGREGATE_SERIES_SQL = f"""
+WITH rates AS ({_RATES})
+SELECT coalesce(regexp_extract(series_key, '(^|,)instance=([^,]*)', 2), '') AS instance, tick, sum(rate) AS value
+FROM rates WHERE name = 'http_requests_total' GROUP BY ALL
+"""
+
+HISTOGRAM_QUANTILE_SQL = f"""
+WITH rates AS ({_RATES}),
+x AS (SELECT regexp_replace(regexp_replace(series_key, ',le=[^,]*', ''), '^le=[^,]*,?', '') AS series_key, tick,
+             CASE WHEN regexp_extract(series_key, '(^|,)le=([^,]*)', 2) = '+Inf' THEN 'inf'::DOUBLE
+                  ELSE TRY_CAST(regexp_extract(series_key, '(^|,)le=([^,]*)', 2) AS DOUBLE) END AS le, rate AS c
+      FROM rates WHERE name = 'http_request_duration_seconds_bucket'
+        AND regexp_matches(series_key, '(^|,)le=')),
+y AS (SELECT *, coalesce(lag(le) OVER w, 0.0) AS prev_le, coalesce(lag(c) OVER w, 0.0) AS prev_c,
+             max(CASE WHEN le = 'inf'::DOUBLE THEN c END) OVER (PARTITION BY series_key, tick) AS total,
+             max(CASE WHEN le <> 'inf'::DOUBLE THEN le END) OVER (PARTITION BY series_key, tick) AS finite_max
+      FROM x WHERE le IS NOT NULL WINDOW w AS (PARTITION BY series_key, tick ORDER BY le)),
+hit AS (SELECT *, row_number() OVER (PARTITION BY series_key, tick ORDER BY le) AS rn FROM y WHERE c >= 0.99 * total),
+g AS (SELECT DISTINCT series_key, tick, total FROM y)
+SELECT g.series_key, g.tick,
+       CASE WHEN g.total IS NULL OR g.total = 0 THEN NULL
+            WHEN h.le = 'inf'::DOUBLE THEN h.finite_max
+            ELSE h.prev_le + (h.le - h.prev_le) * (CASE WHEN h.c - h.prev_c <> 0
+                 THEN (0.99 * h.total - h.prev_c) / (h.c - h.prev_c) END) END AS value
+FROM g LEFT JOIN hit h ON h.series_key = g.series_key AND h.tick = g.tick AND h.rn = 1
+"""
+
 REFERENCE_SQL = {
     "log_severity": LOG_SEVERITY_SQL,
     "log_pattern_flags": LOG_PATTERN_FLAGS_SQL,
@@ -258,4 +339,10 @@ REFERENCE_SQL = {
     "match_labels_selector": MATCH_LABELS_SELECTOR_SQL,
     "counter_resets": COUNTER_RESETS_SQL,
     "scrape_gap_report": SCRAPE_GAP_REPORT_SQL,
+    "instant_value": INSTANT_VALUE_SQL,
+    "counter_increase": COUNTER_INCREASE_SQL,
+    "counter_rate": COUNTER_RATE_SQL,
+    "series_ratio": SERIES_RATIO_SQL,
+    "aggregate_series": AGGREGATE_SERIES_SQL,
+    "histogram_quantile": HISTOGRAM_QUANTILE_SQL,
 }
