@@ -317,6 +317,100 @@ SELECT g.series_key, g.tick,
 FROM g LEFT JOIN hit h ON h.series_key = g.series_key AND h.tick = g.tick AND h.rn = 1
 """
 
+def _label(key: str) -> str:
+    return f"coalesce(regexp_extract(series_key, '(^|,){key}=([^,]*)', 2), '')"
+
+
+# Every catalog check per series and tick, built from the same operator SQL.
+CHECK_VALUES_CTE = f"""
+iv AS ({INSTANT_VALUE_SQL.strip()}),
+rates AS ({_RATES}),
+inc AS ({COUNTER_INCREASE_SQL.strip()}),
+hq AS ({HISTOGRAM_QUANTILE_SQL.strip()}),
+cpu AS (SELECT 'cpu_high' AS metric_id, 'instance=' || {_label('instance')} AS series_key, tick,
+               100.0 * avg(rate) AS value
+        FROM rates WHERE name = 'node_cpu_seconds_total' AND {_label('mode')} <> 'idle' GROUP BY ALL),
+mem AS (SELECT 'memory_high' AS metric_id, a.series_key, a.tick,
+               CASE WHEN b.value <> 0 THEN 100.0 * (1.0 - a.value / b.value) END AS value
+        FROM iv a JOIN iv b ON a.series_key = b.series_key AND a.tick = b.tick
+        WHERE a.name = 'node_memory_MemAvailable_bytes' AND b.name = 'node_memory_MemTotal_bytes'),
+err AS (SELECT 'http_error_rate' AS metric_id, 'instance=' || inst AS series_key, tick,
+               CASE WHEN bad IS NOT NULL AND total <> 0 THEN 100.0 * bad / total END AS value
+        FROM (SELECT {_label('instance')} AS inst, tick,
+                     sum(rate) FILTER (WHERE regexp_full_match({_label('status')}, '5..')) AS bad,
+                     sum(rate) AS total
+              FROM rates WHERE name = 'http_requests_total' GROUP BY ALL)),
+p99 AS (SELECT 'http_latency_p99' AS metric_id, series_key, tick, value FROM hq),
+disk AS (SELECT 'disk_usage' AS metric_id, a.series_key, a.tick,
+                CASE WHEN b.value <> 0 THEN 100.0 * (1.0 - a.value / b.value) END AS value
+         FROM iv a JOIN iv b ON a.series_key = b.series_key AND a.tick = b.tick
+         WHERE a.name = 'node_filesystem_free_bytes' AND b.name = 'node_filesystem_size_bytes'
+           AND regexp_matches(a.series_key, '(^|,)mountpoint=/(,|$)')),
+db AS (SELECT 'db_connections' AS metric_id, series_key, tick, value FROM iv
+       WHERE name = 'pg_stat_database_numbackends'),
+pod AS (SELECT 'pod_restarts' AS metric_id, series_key, tick, increase AS value FROM inc
+        WHERE name = 'kube_pod_container_status_restarts_total'),
+gauge AS (SELECT c.metric_id, iv.series_key, iv.tick, iv.value FROM iv
+          JOIN check_catalog c ON c.kind = 'gauge' AND c.source_metric = iv.name),
+allv AS (SELECT * FROM cpu UNION ALL SELECT * FROM mem UNION ALL SELECT * FROM err UNION ALL SELECT * FROM p99
+         UNION ALL SELECT * FROM disk UNION ALL SELECT * FROM db UNION ALL SELECT * FROM pod
+         UNION ALL SELECT * FROM gauge),
+cv AS (SELECT v.metric_id, v.series_key, v.tick AS ts,
+              CASE WHEN isnan(v.value) OR isinf(v.value) THEN NULL ELSE v.value END AS value,
+              CAST(c.threshold AS DOUBLE) AS threshold, c.severity, c.service, c.metric_desc
+       FROM allv v JOIN check_catalog c ON c.metric_id = v.metric_id
+       WHERE (c.kind = 'builtin' AND c.metric_id IN ('cpu_high', 'memory_high', 'http_error_rate',
+              'http_latency_p99', 'disk_usage', 'db_connections', 'pod_restarts')) OR c.kind = 'gauge'),
+hist AS (SELECT *,
+                list(value) OVER w AS history, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd,
+                min(value) OVER w AS lo, max(value) OVER w AS hi, count(value) OVER w AS n
+         FROM cv WHERE value IS NOT NULL AND NOT isnan(value)
+         WINDOW w AS (PARTITION BY metric_id, series_key ORDER BY ts ROWS BETWEEN 59 PRECEDING AND 1 PRECEDING)),
+scored AS (SELECT *, CASE WHEN n >= 10 AND hi > lo AND sd > 0 THEN abs(value - mean) / sd END AS zscore FROM hist)
+"""
+
+EVALUATE_CHECKS_SQL = f"""
+WITH {CHECK_VALUES_CTE}
+SELECT metric_id, series_key, ts, value, threshold, severity, service, metric_desc FROM cv
+"""
+
+METRIC_HISTORY_SQL = f"""
+WITH {CHECK_VALUES_CTE}
+SELECT metric_id, series_key, ts, value, coalesce(history, []) AS history FROM scored
+"""
+
+STATIC_THRESHOLD_SQL = f"""
+WITH {CHECK_VALUES_CTE}
+SELECT metric_id, series_key, ts, value, threshold, coalesce(value > threshold, false) AS fires FROM scored
+"""
+
+ROLLING_ZSCORE_SQL = f"""
+WITH {CHECK_VALUES_CTE}
+SELECT metric_id, series_key, ts, value, zscore, coalesce(zscore > 3.0, false) AS fires FROM scored
+"""
+
+ALERT_COOLDOWN_SQL = f"""
+WITH RECURSIVE {CHECK_VALUES_CTE},
+fired AS (SELECT *, coalesce(value > threshold, false) AS st, coalesce(zscore > 3.0, false) AS zs FROM scored
+          WHERE coalesce(value > threshold, false) OR coalesce(zscore > 3.0, false)),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service, metric_id, ts ORDER BY series_key) AS r
+                          FROM fired) WHERE r = 1),
+cand AS (SELECT service, metric_id, ts, epoch_us(ts) AS us FROM firsts),
+nxt AS (SELECT a.service, a.metric_id, a.us, b.us AS next_us FROM cand a
+        ASOF LEFT JOIN (SELECT service, metric_id, us FROM cand) b
+        ON a.service = b.service AND a.metric_id = b.metric_id AND b.us >= a.us + 900000000),
+chain AS (SELECT n.service, n.metric_id, n.us, n.next_us FROM nxt n
+          WHERE n.us = (SELECT min(us) FROM cand c WHERE c.service = n.service AND c.metric_id = n.metric_id)
+          UNION ALL
+          SELECT n.service, n.metric_id, n.us, n.next_us FROM chain ch
+          JOIN nxt n ON n.service = ch.service AND n.metric_id = ch.metric_id AND n.us = ch.next_us)
+SELECT substring(md5('check|' || f.service || '|' || f.metric_id || '|' || f.series_key || '|' ||
+                     strftime(f.ts, '%Y-%m-%d %H:%M:%S')), 1, 8) AS id,
+       f.service, f.metric_id, f.series_key, f.metric_desc, f.value, f.threshold, f.severity, f.ts,
+       concat_ws('+', CASE WHEN f.st THEN 'static' END, CASE WHEN f.zs THEN 'zscore' END) AS detected_by
+FROM firsts f JOIN chain c ON c.service = f.service AND c.metric_id = f.metric_id AND c.us = epoch_us(f.ts)
+"""
+
 REFERENCE_SQL = {
     "log_severity": LOG_SEVERITY_SQL,
     "log_pattern_flags": LOG_PATTERN_FLAGS_SQL,
@@ -345,4 +439,9 @@ REFERENCE_SQL = {
     "series_ratio": SERIES_RATIO_SQL,
     "aggregate_series": AGGREGATE_SERIES_SQL,
     "histogram_quantile": HISTOGRAM_QUANTILE_SQL,
+    "evaluate_checks": EVALUATE_CHECKS_SQL,
+    "metric_history": METRIC_HISTORY_SQL,
+    "static_threshold": STATIC_THRESHOLD_SQL,
+    "rolling_zscore": ROLLING_ZSCORE_SQL,
+    "alert_cooldown": ALERT_COOLDOWN_SQL,
 }
