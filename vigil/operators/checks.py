@@ -44,7 +44,9 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     from vigil.session import materialize
 
     names = ["node_cpu_seconds_total", "http_requests_total", "http_request_duration_seconds_bucket"]
-    rates = materialize(TS.counter_rate(ser.filter(F.col("name").isin(*names)), ticks, 300), "check-rates")
+    restart_name = "kube_pod_container_status_restarts_total"
+    pts = TS.counter_points(ser.filter(F.col("name").isin(*names, restart_name)))
+    rates = materialize(TS.counter_rate(ser, ticks, 300, pts.filter(F.col("name").isin(*names))), "check-rates")
     inst = F.coalesce(F.col("labels")["instance"], F.lit(""))
 
     cpu = (rates.filter((F.col("name") == "node_cpu_seconds_total")
@@ -81,7 +83,7 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     db = inst_vals.filter(F.col("name") == "pg_stat_database_numbackends").select(
         F.lit("db_connections").alias("metric_id"), "series_key", "tick", "value")
 
-    restarts = TS.counter_increase(ser.filter(F.col("name") == "kube_pod_container_status_restarts_total"), ticks, 3600)
+    restarts = TS.counter_increase(ser, ticks, 3600, pts.filter(F.col("name") == restart_name))
     restarts = restarts.select(F.lit("pod_restarts").alias("metric_id"), "series_key", "tick",
                                F.col("increase").alias("value"))
     return cpu.unionByName(mem).unionByName(err).unionByName(p99).unionByName(disk).unionByName(db).unionByName(restarts)

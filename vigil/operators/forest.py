@@ -258,28 +258,36 @@ def rolling_fires_batch(rows: list[np.ndarray], seeds: list[int], contamination:
             u_all[:limits[i], i, :, :n] = rng.random((limits[i], n_trees, n))
     pos = np.arange(width)
     valid = (pos[None, :] < sizes[:, None])[:, None, :]                 # (R, 1, W)
-    lo = np.where(valid, 0, sizes[:, None, None]) * np.ones((1, n_trees, 1), dtype=np.int64)
-    hi = np.where(valid, sizes[:, None, None], width) * np.ones((1, n_trees, 1), dtype=np.int64)
-    vb = np.broadcast_to(v[:, None, :], (r_n, n_trees, width))
+    lo = (np.where(valid, 0, sizes[:, None, None]) * np.ones((1, n_trees, 1), dtype=np.int32)).astype(np.int32)
+    hi = (np.where(valid, sizes[:, None, None], width) * np.ones((1, n_trees, 1), dtype=np.int32)).astype(np.int32)
+    vb = v[:, None, :]
     v_flat = v.ravel()
-    v_base = (np.arange(r_n) * width)[:, None, None]
-    rt_base = ((np.arange(r_n)[:, None] * n_trees + np.arange(n_trees)[None, :]) * width)[:, :, None]
-    depth = np.zeros((r_n, n_trees, width))
+    v_base = (np.arange(r_n, dtype=np.int32) * width)[:, None, None]
+    rt = (np.arange(r_n, dtype=np.int32)[:, None] * n_trees + np.arange(n_trees, dtype=np.int32)[None, :])[:, :, None]
+    u_base = rt * width
+    c_base = rt * (width + 1)
+    cum0 = np.zeros((r_n, n_trees, width + 1), dtype=np.int32)
+    depth = np.zeros((r_n, n_trees, width), dtype=np.int32)
     with np.errstate(invalid="ignore"):
         for lev in range(levels):
             vlo = v_flat[v_base + lo]
             vhi = v_flat[v_base + hi - 1]
-            can = valid & (hi - lo > 1) & (vhi > vlo) & (lev < limits)[:, None, None]
+            # padded points sit in a node of +inf values, and a node of one point or of equal values
+            # has vhi == vlo, so this single test marks exactly the nodes that split
+            can = vhi > vlo
+            if (limits < lev + 1).any():
+                can &= (lev < limits)[:, None, None]
             if not can.any():
                 break
-            u = u_all[lev].ravel()[rt_base + lo]
+            u = u_all[lev].ravel()[u_base + lo]
             thr = vlo + u * (vhi - vlo)
             left = vb <= thr
-            cum = np.cumsum(left, axis=2).ravel()
-            before = np.where(lo > 0, cum[rt_base + np.maximum(lo - 1, 0)], 0)
-            k = lo + cum[rt_base + hi - 1] - before
-            lo = np.where(can & ~left, k, lo)
-            hi = np.where(can & left, k, hi)
+            np.cumsum(left, axis=2, dtype=np.int32, out=cum0[:, :, 1:])
+            flat = cum0.ravel()
+            k = lo + flat[c_base + hi] - flat[c_base + lo]
+            go_left = can & left
+            np.copyto(hi, k, where=go_left)
+            np.copyto(lo, k, where=can ^ go_left)
             depth += can
     h = depth + avg_path_length(hi - lo)
     out = []

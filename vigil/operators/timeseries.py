@@ -97,15 +97,20 @@ def _counter_points(ser: DataFrame) -> DataFrame:
             .withColumn("cum", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))))
 
 
-def counter_windows(ser: DataFrame, ticks: Ticks, range_s: int) -> DataFrame:
+def counter_points(ser: DataFrame) -> DataFrame:
+    """Counter samples with their running sums, written once to the shared folder."""
+    from vigil.session import materialize
+
+    return materialize(_counter_points(ser), "counter-points")
+
+
+def counter_windows(ser: DataFrame, ticks: Ticks, range_s: int, points: DataFrame | None = None) -> DataFrame:
     """Per series and tick: first and last sample in ``(t - range, t]`` and their running sums.
 
     The per-series points feed both sides of the pairing, so they are written
     once to the shared folder instead of being recomputed for each side.
     """
-    from vigil.session import materialize
-
-    pts = materialize(_counter_points(ser), "counter-points")
+    pts = points if points is not None else counter_points(ser)
     r = F.lit(range_s * MICROS)
     us = F.unix_micros("ts")
     # sample i is the last one at or before t for t in [ts_i, next_ts) (and within range)
@@ -120,16 +125,17 @@ def counter_windows(ser: DataFrame, ticks: Ticks, range_s: int) -> DataFrame:
     return j.filter(F.col("idx_last") > F.col("idx_first"))
 
 
-def counter_increase(ser: DataFrame, ticks: Ticks, range_s: int = 3600) -> DataFrame:
+def counter_increase(ser: DataFrame, ticks: Ticks, range_s: int = 3600,
+                     points: DataFrame | None = None) -> DataFrame:
     """Reset-corrected increase over ``(t - range, t]``; two samples needed."""
-    w = counter_windows(ser, ticks, range_s)
+    w = counter_windows(ser, ticks, range_s, points)
     return w.select("name", "series_key", "labels", "tick",
                     (F.col("cum_last") - F.col("cum_first")).alias("increase"))
 
 
-def counter_rate(ser: DataFrame, ticks: Ticks, range_s: int = 300) -> DataFrame:
+def counter_rate(ser: DataFrame, ticks: Ticks, range_s: int = 300, points: DataFrame | None = None) -> DataFrame:
     """Increase divided by the seconds between the first and last sample in range."""
-    w = counter_windows(ser, ticks, range_s)
+    w = counter_windows(ser, ticks, range_s, points)
     secs = (F.unix_micros("ts_last") - F.unix_micros("ts_first")) / F.lit(float(MICROS))
     return (w.filter(secs > 0)
             .select("name", "series_key", "labels", "tick",
