@@ -157,8 +157,12 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
     Returns ``seq``, the window keys, ``score``, ``anomaly_score`` (-1 or 1)
     and ``is_anomaly``.
     """
+    from vigil.session import materialize
+
     pool_size = n_trees * max_samples
-    keyed = feats.select("seq", *window, *[F.col(f).cast("double").alias(f) for f in features])
+    # the narrow feature table feeds the pool, the distinct vectors and the final labels: write it once
+    keyed = materialize(feats.select("seq", *window, *[F.col(f).cast("double").alias(f) for f in features]),
+                        "forest-features")
     wseed = F.xxhash64(*window, F.lit(seed))
     pool = top_k(keyed.withColumn("_h", F.xxhash64("seq", F.lit(seed))), window,
                  [F.col("_h"), F.col("seq")], pool_size, "_r")

@@ -168,7 +168,9 @@ def outliers_detailed(scored: DataFrame, contamination: float = 0.05) -> DataFra
 
 def labelled_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scored lines (with msg, ts_ns, source) joined with their detailed outlier labels."""
-    scored = L.scored_lines(_lines(spark, base_dir), keep=["ts_ns", "source", "msg"])
+    from vigil.session import materialize
+
+    scored = materialize(L.scored_lines(_lines(spark, base_dir), keep=["ts_ns", "source", "msg"]), "scored")
     labels = outliers_detailed(scored)
     return scored.join(labels.select("seq", "anomaly_score", "is_anomaly"), "seq")
 
