@@ -36,11 +36,9 @@ def run_detailed_report_job(lines: DataFrame, out_dir: str, csv_dir: str | None
     """Score lines, flag outliers, write the scored table, every report and the CSV export."""
     from vigil.plans.log_queries import outliers_detailed
 
-    scored = L.scored_lines(lines, keep=["ts_ns", "source", "msg", "labels"])
-    scored_path = _p(out_dir, "scored")
-    (scored.withColumn("date", F.to_date("report_hour")).repartition("host", "date")
-     .write.mode("errorifexists").partitionBy("host", "date").parquet(scored_path))
-    scored = lines.sparkSession.read.parquet(scored_path).drop("date")
+    from vigil.plans.log_queries import write_scored
+
+    scored = write_scored(L.scored_lines(lines, keep=["ts_ns", "source", "msg", "labels"]), _p(out_dir, "scored"))
     labels = outliers_detailed(scored)
     labelled = scored.join(labels.select("seq", "anomaly_score", "is_anomaly"), "seq")
     lab_path = _p(out_dir, "labelled")

@@ -27,8 +27,10 @@ def _features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each landed line once, as stored."""
-    return _lines(spark, base_dir, None).select(*tables.LOG_COLUMNS)
+    """Each landed line once, as stored, written partitioned by UTC event date."""
+    from vigil.session import run_dir
+
+    return tables.write_landed_lines(_lines(spark, base_dir, None), run_dir(spark, "landed-lines"))
 
 
 def scan_host_window(spark: SparkSession, base_dir: str, host: str | None = None, end=None,
@@ -132,8 +134,20 @@ def top_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scored_log_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every line with length, flags, severity, burst and repeat counts."""
-    return L.scored_lines(_lines(spark, base_dir))
+    """Every line with length, flags, severity, burst and repeat counts, written partitioned by host and date."""
+    from vigil.session import run_dir
+
+    return write_scored(L.scored_lines(_lines(spark, base_dir)), run_dir(spark, "scored"))
+
+
+def write_scored(scored: DataFrame, path: str) -> DataFrame:
+    """Write scored lines partitioned by host and UTC date and read them back for every report."""
+    from vigil.functions.time import utc_day
+
+    cols = scored.columns
+    (scored.withColumn("date", utc_day("report_hour")).repartition("host", "date")
+     .write.mode("errorifexists").partitionBy("host", "date").parquet(path))
+    return scored.sparkSession.read.parquet(path).select(*cols)
 
 
 # ------------------------------------------------------------------ outliers
