@@ -35,3 +35,28 @@ def test_silent_containers_stream_equals_batch(spark, sf0001):
     batch = template_queries.silent_containers(spark, sf0001).filter(
         F.col("run_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(wm))
     assert keyset(S.stream_silent_containers(spark, sf0001), cols) == keyset(batch, cols)
+
+
+def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, scratch):
+    """Samples split into four files and read one file per trigger: carried history,
+    forest seeds and cooldown state must give the batch alerts on every closed tick."""
+    import shutil
+
+    from vigil.plans.jobs import metric_alerts
+    from vigil.sources import tables
+
+    raw = spark.read.parquet(f"{sf0001}/metric_samples.parquet")
+    bounds = raw.agg(F.min("ts"), F.max("ts")).first()
+    span = (bounds[1] - bounds[0]) / 4
+    folder = f"{scratch}/metric_samples.parquet"
+    for i in range(4):
+        lo = bounds[0] + span * i
+        part = raw.filter((F.col("ts") >= F.lit(lo)) & ((F.col("ts") < F.lit(lo + span)) if i < 3 else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(folder)
+    shutil.copy(f"{sf0001}/check_catalog.parquet", f"{scratch}/check_catalog.parquet")
+    got = S.stream_metric_alerts(spark, scratch, max_files=1)
+    last_tick = (bounds[1] - dt.timedelta(hours=4)).replace(second=0, microsecond=0)
+    catalog = tables.lookup(spark, sf0001, "check_catalog")
+    want = metric_alerts(raw, catalog).filter(F.col("ts") <= F.lit(last_tick))
+    cols = ["id", "metric_id", "series_key", "ts", "detected_by"]
+    assert keyset(got, cols) == keyset(want, cols)

@@ -56,14 +56,28 @@ WEBHOOK_SCHEMA = T.StructType([
 ])
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_stream(spark: SparkSession, base_dir: str, table: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
-    """A landed table of ``base_dir`` as a file stream with a declared schema."""
+    """A landed table of ``base_dir`` as a file stream with a declared schema.
+
+    The table is either a folder of parquet files (``<table>.parquet/``), streamed
+    file by file, or a single ``<table>.parquet`` file inside ``base_dir``.
+    """
     ensure_utc(spark)
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base_dir)
+    if _is_dir(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
 
 def _sink(df: DataFrame, out: str, mode: str = "append") -> DataFrame:
@@ -247,7 +261,8 @@ def stream_template_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ metric alerts
 
-def metric_alert_stream(spark: SparkSession, base_dir: str, out: str) -> ClosedWindowLoop:
+def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
+                        max_files: int | None = None) -> ClosedWindowLoop:
     """Run the metric alert stream into ``out`` and return its loop."""
     from vigil.functions.labels import label_map, series_key
     from vigil.operators.common import top_k
@@ -285,16 +300,16 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, out: str) -> ClosedW
         return emitted.select("id", "service", "metric_id", "series_key", "value", "threshold", "severity", "ts",
                               "detected_by")
 
-    s = read_stream(spark, base_dir, "metric_samples", SAMPLE_SCHEMA)
+    s = read_stream(spark, base_dir, "metric_samples", SAMPLE_SCHEMA, max_files)
     s = s.withColumn("series_key", series_key(label_map("labels")))
     loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S, 60, closed, ["id"])
     run_available_now(s, loop, f"{out}/_checkpoint")
     return loop
 
 
-def stream_metric_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_metric_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Detect metric anomalies tick by tick and suppress repeats, carrying history and last alerts."""
-    loop = metric_alert_stream(spark, base_dir, run_dir(spark, "stream-metric-alerts"))
+    loop = metric_alert_stream(spark, base_dir, run_dir(spark, "stream-metric-alerts"), max_files)
     return _output(spark, loop)
 
 
