@@ -225,7 +225,7 @@ def _latest_state(spark: SparkSession, loop: ClosedWindowLoop, batch_id: int) ->
     return spark.read.parquet(rows[0]["path"]) if rows else None
 
 
-def stream_template_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Mine each closed run and raise new-template and spike alerts, carrying baselines forward."""
     out = run_dir(spark, "stream-templates")
     w = RUN_S * MICROS
@@ -255,7 +255,7 @@ def stream_template_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
         return n.unionByName(s)
 
     loop = ClosedWindowLoop(out, ["seq"], "ts", DELAY_S, RUN_S, closed, ["host", "run_start", "template_id"])
-    run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA), loop, f"{out}/_checkpoint")
+    run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA, max_files), loop, f"{out}/_checkpoint")
     return _output(spark, loop)
 
 
