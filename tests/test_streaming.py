@@ -62,9 +62,9 @@ def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, sc
     assert keyset(got, cols) == keyset(want, cols)
 
 
-def test_template_stream_over_several_batches_equals_batch(spark, sf0001, scratch):
+def test_template_stream_over_several_batches_equals_batch(spark, sf001, scratch):
     """Lines split into four files read one per trigger: versioned template state carries baselines."""
-    raw = spark.read.parquet(f"{sf0001}/log_lines.parquet")
+    raw = spark.read.parquet(f"{sf001}/log_lines.parquet")
     bounds = raw.agg(F.min("ts"), F.max("ts")).first()
     span = (bounds[1] - bounds[0]) / 4
     folder = f"{scratch}/log_lines.parquet"
@@ -75,8 +75,9 @@ def test_template_stream_over_several_batches_equals_batch(spark, sf0001, scratc
     got = S.stream_template_alerts(spark, scratch, max_files=1)
     wm = bounds[1] - dt.timedelta(hours=4)
     closed = F.col("run_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(wm)
-    want = (template_queries.new_template_alerts(spark, sf0001).select("host", "run_start", "template_id")
-            .unionByName(template_queries.spike_alerts(spark, sf0001).select("host", "run_start", "template_id"))
+    want = (template_queries.new_template_alerts(spark, sf001).select("host", "run_start", "template_id")
+            .unionByName(template_queries.spike_alerts(spark, sf001).select("host", "run_start", "template_id"))
             .filter(closed))
     cols = ["host", "run_start", "template_id"]
+    assert keyset(want, cols)
     assert keyset(got, cols) == keyset(want, cols)
