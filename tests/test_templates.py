@@ -93,3 +93,10 @@ def test_split_equals_whole(spark, scratch):
     both = sorted([key(r) for r in first.collect()] + [key(r) for r in second.collect()])
     assert both == sorted(key(r) for r in whole.collect())
     assert any(r["type"] == "silent_container" for r in whole.collect())
+
+
+def test_final_assignment_relabels_cluster(spark):
+    df = log_rows(spark, [(1, 1, "a", "job alpha done ok"), (2, 2, "a", "job beta done ok"),
+                          (3, 3, "b", "job alpha done ok"), (4, 4, "a", "job x y z")])
+    got = {r["seq"]: r["template"] for r in TP.mine_templates(df, assign="final").collect()}
+    assert got == {1: "job <*> <*> <*>", 2: "job <*> <*> <*>", 3: "job <*> <*> <*>", 4: "job <*> <*> <*>"}

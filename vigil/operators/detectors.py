@@ -17,14 +17,15 @@ HISTORY = 59
 SERIES = ["metric_id", "series_key"]
 
 
-def _frame() -> Window:
-    return Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(-HISTORY, -1)
+def _frame(size: int = HISTORY) -> Window:
+    return Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(-size, -1)
 
 
-def with_history(values: DataFrame, z: float = 3.0, min_history: int = 10) -> DataFrame:
-    """Non-null check values with ``history``, ``zscore`` and the static and z-score verdicts."""
+def with_history(values: DataFrame, z: float = 3.0, min_history: int = 10, size: int = HISTORY) -> DataFrame:
+    """Non-null check values with ``history`` (up to ``size`` earlier values), ``zscore`` and the
+    static and z-score verdicts."""
     kept = values.filter(F.col("value").isNotNull())
-    w = _frame()
+    w = _frame(size)
     out = kept.select(
         "*",
         F.collect_list("value").over(w).alias("history"),

@@ -56,6 +56,10 @@ class GroupMiner:
 
     def add(self, toks: list[str]) -> str:
         """Process one line's tokens; return its template right after processing."""
+        return self.add_with_cluster(toks)[1]
+
+    def add_with_cluster(self, toks: list[str]) -> tuple[int, str]:
+        """Process one line; return its cluster index (-1 if not kept) and template right after."""
         ids = []
         for t in toks:
             i = self.vocab.get(t)
@@ -75,12 +79,13 @@ class GroupMiner:
             if not np.array_equal(merged, self.cands[best]):
                 self.cands[best] = merged
                 self.texts[best] = " ".join(self.words[int(i)] for i in merged)
-            return self.texts[best]
+            return best, self.texts[best]
         text = " ".join(toks)
         if len(self.cands) < self.max_candidates:
             self.cands.append(row)
             self.texts.append(text)
-        return text
+            return len(self.cands) - 1, text
+        return -1, text
 
 
 def mine_group(token_lists: list[list[str]], sim_threshold: float = 0.4, max_candidates: int = 100) -> list[str]:
@@ -95,8 +100,13 @@ def with_runs(logs: DataFrame, run_s: int = RUN_S) -> DataFrame:
 
 
 def mine_templates(logs: DataFrame, sim_threshold: float = 0.4, max_candidates: int = 100,
-                   run_s: int = RUN_S) -> DataFrame:
-    """``seq, host, run_start, template_id, template`` for every line."""
+                   run_s: int = RUN_S, assign: str = "arrival") -> DataFrame:
+    """``seq, host, run_start, template_id, template`` for every line.
+
+    ``assign="arrival"`` gives each line its template as it stood right after
+    the line was processed; ``assign="final"`` relabels every line with its
+    cluster's last template (only the current group is buffered).
+    """
     toks = TX.mask_tokens(TX.strip_ws("message"))
     base = with_runs(logs, run_s).select("seq", "ts_ns", "host", "run_start", toks.alias("tokens"))
     empty = (base.filter(F.size("tokens") == 0)
@@ -108,6 +118,34 @@ def mine_templates(logs: DataFrame, sim_threshold: float = 0.4, max_candidates:
     keys = ["host", "run_start", "n_tokens", "first_token"]
     n_parts = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def mine_final(batches):
+        group_key, miner, buf = None, None, []
+
+        def flush():
+            if not buf:
+                return None
+            texts = [miner.texts[c] if c >= 0 else t for (_, _, _, c, t) in buf]
+            out = pd.DataFrame({"seq": [b[0] for b in buf], "host": [b[1] for b in buf],
+                                "run_start": [b[2] for b in buf], "template_id": [template_id(t) for t in texts],
+                                "template": texts})
+            buf.clear()
+            return out
+
+        for pdf in batches:
+            for seq, host, run, k, toks in zip(pdf["seq"], pdf["host"], pdf["run_start"],
+                                               zip(pdf["host"], pdf["run_start"], pdf["n_tokens"],
+                                                   pdf["first_token"]), pdf["tokens"]):
+                if k != group_key:
+                    done = flush()
+                    if done is not None:
+                        yield done
+                    group_key, miner = k, GroupMiner(sim_threshold, max_candidates)
+                c, text = miner.add_with_cluster(list(toks))
+                buf.append((seq, host, run, c, text))
+        done = flush()
+        if done is not None:
+            yield done
+
     def mine(batches):
         # rows arrive sorted by group key, then (ts_ns, seq); a group may span batches
         group_key, miner = None, None
@@ -126,7 +164,7 @@ def mine_templates(logs: DataFrame, sim_threshold: float = 0.4, max_candidates:
 
     schema = "seq bigint, host string, run_start timestamp, template_id string, template string"
     mined = (lines.repartition(n_parts, *keys).sortWithinPartitions(*keys, "ts_ns", "seq")
-             .select("seq", *keys, "tokens").mapInPandas(mine, schema))
+             .select("seq", *keys, "tokens").mapInPandas(mine_final if assign == "final" else mine, schema))
     return mined.unionByName(empty)
 
 
