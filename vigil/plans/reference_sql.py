@@ -411,6 +411,70 @@ SELECT substring(md5('check|' || f.service || '|' || f.metric_id || '|' || f.ser
 FROM firsts f JOIN chain c ON c.service = f.service AND c.metric_id = f.metric_id AND c.us = epoch_us(f.ts)
 """
 
+CONTAINER_HEALTH_SUMMARY_SQL = f"""
+WITH {FEATURES_CTE},
+vol AS (SELECT host, container, count(*) AS lines, count(*) FILTER (WHERE severity_score >= 3) AS error_lines,
+               make_timestamp(epoch_us(min(ts))) AS first_ts, make_timestamp(epoch_us(max(ts))) AS last_ts
+        FROM feat GROUP BY ALL),
+silent AS ({SILENT_CONTAINERS_SQL.strip()}),
+sc AS (SELECT host, container, count(*) AS silent_alerts FROM silent GROUP BY ALL),
+st AS (SELECT DISTINCT host, container, status FROM container_status),
+keys AS (SELECT host, container FROM vol UNION SELECT host, container FROM st)
+SELECT k.host, k.container, coalesce(v.lines, 0) AS lines, coalesce(v.error_lines, 0) AS error_lines,
+       v.first_ts, v.last_ts, coalesce(sc.silent_alerts, 0) AS silent_alerts,
+       coalesce(st.status, 'not_found') AS status
+FROM keys k LEFT JOIN vol v USING (host, container) LEFT JOIN sc USING (host, container)
+LEFT JOIN st USING (host, container)
+"""
+
+SCAN_HOST_WINDOW_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM log_lines),
+h AS (SELECT min(host) AS host FROM lines),
+e AS (SELECT h.host, (max(epoch_us(l.ts)) // 3600000000) * 3600000000 + 3600000000 AS end_us
+      FROM lines l JOIN h ON l.host = h.host GROUP BY h.host),
+w AS (SELECT l.* FROM lines l JOIN e ON l.host = e.host
+      WHERE epoch_us(l.ts) >= e.end_us - 3600000000 AND epoch_us(l.ts) < e.end_us)
+SELECT row_number() OVER (ORDER BY ts_ns, seq) AS pos, seq, make_timestamp(epoch_us(ts)) AS ts, ts_ns, host,
+       container, source, message FROM w
+"""
+
+CHECK_NO_DATA_SQL = f"""
+WITH {CHECK_VALUES_CTE},
+have AS (SELECT DISTINCT metric_id, ts FROM cv WHERE value IS NOT NULL AND NOT isnan(value)),
+tb AS (SELECT (min(epoch_us(ts)) // 60000000) * 60000000 AS lo, (max(epoch_us(ts)) // 60000000) * 60000000 AS hi
+       FROM metric_samples),
+ticks AS (SELECT unnest(generate_series(lo, hi, 60000000)) AS tick FROM tb),
+cal AS (SELECT c.metric_id, make_timestamp(ticks.tick) AS tick FROM check_catalog c CROSS JOIN ticks)
+SELECT cal.metric_id, CAST(cal.tick AS DATE) AS day, count(*) AS ticks,
+       count(*) FILTER (WHERE have.metric_id IS NULL) AS missing_ticks
+FROM cal LEFT JOIN have ON have.metric_id = cal.metric_id AND have.ts = cal.tick GROUP BY ALL
+"""
+
+METRIC_STATUS_SQL = f"""
+WITH {CHECK_VALUES_CTE},
+last_tick AS (SELECT make_timestamp((max(epoch_us(ts)) // 60000000) * 60000000) AS tick FROM metric_samples),
+cur AS (SELECT cv.metric_id, cv.series_key, cv.value FROM cv, last_tick
+        WHERE cv.ts = last_tick.tick AND cv.value IS NOT NULL AND NOT isnan(cv.value))
+SELECT c.metric_id, cur.series_key, round_even(cur.value, 4) AS value, CAST(c.threshold AS DOUBLE) AS threshold,
+       CASE WHEN cur.value IS NULL THEN 'NO DATA' WHEN cur.value > c.threshold AND cur.value <> 0 THEN 'ANOMALY'
+            ELSE 'OK' END AS status
+FROM check_catalog c LEFT JOIN cur ON cur.metric_id = c.metric_id
+"""
+
+RULE_BASED_RCA_SQL = f"""
+WITH alerts AS ({ALERT_COOLDOWN_SQL.strip().replace("WITH RECURSIVE", "WITH RECURSIVE", 1)})
+SELECT a.id, coalesce(r.root_cause, a.metric_id || ' exceeded threshold of ' || CAST(a.threshold AS VARCHAR))
+         AS root_cause,
+       a.service AS affected_component, 'unknown' AS layer, a.service || ' service degraded' AS blast_radius,
+       'low' AS confidence, 'Unknown — check recent deployments or traffic patterns' AS why_now,
+       [coalesce(r.first_fix, 'Investigate service logs and recent changes'), 'Check recent deployments',
+        'Review service logs', 'Escalate if not resolved in 15min'] AS remediation,
+       'Set up auto-scaling and resource limits' AS prevention, 'unknown' AS estimated_fix_time,
+       'Check related services for cascading issues' AS related_metrics,
+       'Check ' || a.service || ' runbook in your wiki' AS runbook_hint
+FROM alerts a LEFT JOIN rca_rules r ON r.metric_id = a.metric_id
+"""
+
 REFERENCE_SQL = {
     "log_severity": LOG_SEVERITY_SQL,
     "log_pattern_flags": LOG_PATTERN_FLAGS_SQL,
@@ -444,4 +508,9 @@ REFERENCE_SQL = {
     "static_threshold": STATIC_THRESHOLD_SQL,
     "rolling_zscore": ROLLING_ZSCORE_SQL,
     "alert_cooldown": ALERT_COOLDOWN_SQL,
+    "container_health_summary": CONTAINER_HEALTH_SUMMARY_SQL,
+    "scan_host_window": SCAN_HOST_WINDOW_SQL,
+    "check_no_data": CHECK_NO_DATA_SQL,
+    "metric_status": METRIC_STATUS_SQL,
+    "rule_based_rca": RULE_BASED_RCA_SQL,
 }
