@@ -475,6 +475,62 @@ SELECT a.id, coalesce(r.root_cause, a.metric_id || ' exceeded threshold of ' ||
 FROM alerts a LEFT JOIN rca_rules r ON r.metric_id = a.metric_id
 """
 
+def _webhook_sql(route: str, default_id: str, default_desc: str, body_is_alert: bool) -> str:
+    single = ("CASE WHEN json_type(body, '$.alerts') = 'ARRAY' THEN json_array_length(body, '$.alerts') ELSE 1 END"
+              if body_is_alert else
+              "CASE WHEN json_type(body, '$.alerts') = 'ARRAY' THEN json_array_length(body, '$.alerts') ELSE 0 END")
+    pick = ("CASE WHEN json_type(body, '$.alerts') = 'ARRAY' THEN json_extract(body, '$.alerts[' || i || ']') "
+            "ELSE json(body) END" if body_is_alert else "json_extract(body, '$.alerts[' || i || ']')")
+    return f"""
+WITH p AS (SELECT DISTINCT payload_id, received_at, route, body FROM webhook_posts
+           WHERE route = '{route}' AND json_valid(body)),
+n AS (SELECT *, {single} AS n FROM p),
+e AS (SELECT payload_id, received_at, unnest(range(CAST(n AS BIGINT))) AS i, body FROM n),
+a AS (SELECT payload_id, received_at, i, {pick} AS a FROM e)
+SELECT payload_id, CAST(i AS INTEGER) AS alert_pos,
+       coalesce(json_extract_string(a, '$.labels.service'), json_extract_string(a, '$.labels.job'), 'unknown')
+         AS service,
+       coalesce(json_extract_string(a, '$.labels.alertname'), '{default_id}') AS metric_id,
+       coalesce(json_extract_string(a, '$.annotations.summary'), '{default_desc}') AS metric_desc,
+       0.0 AS value, 0.0 AS threshold,
+       coalesce(json_extract_string(a, '$.labels.severity'), 'warning') AS severity,
+       make_timestamp(epoch_us(received_at)) AS ts, '{route}' AS detected_by
+FROM a WHERE json_extract_string(a, '$.status') = 'firing'
+"""
+
+
+NORMALIZE_GRAFANA_WEBHOOKS_SQL = _webhook_sql("grafana", "grafana_alert", "Grafana Alert", True)
+NORMALIZE_ALERTMANAGER_WEBHOOKS_SQL = _webhook_sql("alertmanager", "alert", "Alert", False)
+
+_HOOKS_CTE = f"""
+g AS ({NORMALIZE_GRAFANA_WEBHOOKS_SQL.strip()}),
+am AS ({NORMALIZE_ALERTMANAGER_WEBHOOKS_SQL.strip()}),
+hooks AS (SELECT substring(md5(detected_by || '|' || CAST(payload_id AS VARCHAR) || '|' || CAST(alert_pos AS VARCHAR)),
+                           1, 8) AS id, * FROM (SELECT * FROM g UNION ALL SELECT * FROM am))
+"""
+
+ROUTE_OWNERS_SQL = f"""
+WITH {_HOOKS_CTE},
+svc AS (SELECT service FROM check_catalog UNION SELECT service FROM hooks),
+d AS (SELECT emails FROM service_owners WHERE service = 'default'),
+o AS (SELECT s.service, coalesce(so.emails, (SELECT emails FROM d), []) AS owners
+      FROM svc s LEFT JOIN service_owners so ON so.service = s.service),
+u AS (SELECT service, unnest(list_concat(owners, ['noc@example.invalid', 'Oncall@example.invalid'])) AS e FROM o)
+SELECT service, list_sort(list(DISTINCT e)) AS recipients FROM u GROUP BY service
+"""
+
+RECENT_ANOMALIES_SQL = f"""
+WITH RECURSIVE cooled AS ({ALERT_COOLDOWN_SQL.strip().replace("WITH RECURSIVE", "WITH RECURSIVE", 1)}),
+{_HOOKS_CTE},
+allv AS (SELECT id, service, metric_id, value, threshold, severity, ts FROM cooled
+         UNION ALL SELECT id, service, metric_id, value, threshold, severity, ts FROM hooks),
+top AS (SELECT *, row_number() OVER (ORDER BY ts DESC, id) AS rank FROM allv)
+SELECT CAST(t.rank AS INTEGER) AS rank, t.id, t.service, t.metric_id, t.value, t.severity, t.ts,
+       coalesce(r.root_cause, t.metric_id || ' exceeded threshold of ' || CAST(t.threshold AS VARCHAR)) AS root_cause,
+       'low' AS confidence, 'unknown' AS fix_time
+FROM top t LEFT JOIN rca_rules r ON r.metric_id = t.metric_id WHERE t.rank <= 50
+"""
+
 REFERENCE_SQL = {
     "log_severity": LOG_SEVERITY_SQL,
     "log_pattern_flags": LOG_PATTERN_FLAGS_SQL,
@@ -513,4 +569,8 @@ REFERENCE_SQL = {
     "check_no_data": CHECK_NO_DATA_SQL,
     "metric_status": METRIC_STATUS_SQL,
     "rule_based_rca": RULE_BASED_RCA_SQL,
+    "normalize_grafana_webhooks": NORMALIZE_GRAFANA_WEBHOOKS_SQL,
+    "normalize_alertmanager_webhooks": NORMALIZE_ALERTMANAGER_WEBHOOKS_SQL,
+    "route_owners": ROUTE_OWNERS_SQL,
+    "recent_anomalies": RECENT_ANOMALIES_SQL,
 }
