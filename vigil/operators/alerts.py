@@ -37,13 +37,14 @@ RCA_RELATED = "Check related services for cascading issues"
 
 
 def _substrings(value: Column, max_len: int = 256) -> Column:
-    """All non-empty substrings of a (short) label value."""
+    """All substrings of a (short) label value, the empty one included; none for a missing label."""
     v = F.substring(value, 1, max_len)
     n = F.length(v)
     starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    return F.when(n > 0, F.flatten(F.transform(
+    subs = F.when(n > 0, F.flatten(F.transform(
         starts, lambda i: F.transform(F.sequence(F.lit(1), n - i + 1), lambda k: F.substring(v, i, k))))
     ).otherwise(F.array().cast("array<string>"))
+    return F.when(value.isNotNull(), F.concat(subs, F.array(F.lit("")))).otherwise(F.array().cast("array<string>"))
 
 
 def label_tiers(label_sets: DataFrame, services: DataFrame) -> DataFrame:

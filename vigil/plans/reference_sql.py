@@ -531,6 +531,51 @@ SELECT CAST(t.rank AS INTEGER) AS rank, t.id, t.service, t.metric_id, t.value, t
 FROM top t LEFT JOIN rca_rules r ON r.metric_id = t.metric_id WHERE t.rank <= 50
 """
 
+_CONTEXT_CTE = f"""
+alerts AS ({ALERT_COOLDOWN_SQL.strip()}),
+ll AS (SELECT DISTINCT seq, ts, ts_ns, message, labels FROM log_lines),
+lt AS (SELECT a.id, l.seq, l.ts, l.ts_ns, l.message,
+              CASE WHEN json_extract_string(l.labels, '$.service') = a.service THEN 1
+                   WHEN json_extract_string(l.labels, '$.job') = a.service THEN 2
+                   WHEN contains(json_extract_string(l.labels, '$.job'), a.service) THEN 3
+                   WHEN contains(json_extract_string(l.labels, '$.container'), a.service) THEN 4
+                   WHEN json_extract_string(l.labels, '$.app') = a.service THEN 5 END AS tier,
+              json_extract_string(l.labels, '$.job') IS NOT NULL AS has_job
+       FROM alerts a JOIN ll l ON epoch_us(l.ts) >= epoch_us(a.ts) - 900000000 AND epoch_us(l.ts) <= epoch_us(a.ts)),
+best AS (SELECT id, min(tier) AS best FROM lt GROUP BY id),
+chosen AS (SELECT lt.*, b.best FROM lt JOIN best b USING (id) WHERE lt.tier = b.best),
+fallback AS (SELECT lt.*, 6 AS best FROM lt LEFT JOIN best b USING (id)
+             WHERE (b.best IS NULL) AND lt.has_job),
+ranked AS (SELECT id, seq, best AS tier, ts, message,
+                  row_number() OVER (PARTITION BY id ORDER BY ts_ns DESC, seq DESC) AS pos FROM chosen
+           UNION ALL
+           SELECT id, seq, best AS tier, ts, message,
+                  row_number() OVER (PARTITION BY id ORDER BY ts_ns DESC, seq DESC) AS pos FROM fallback),
+ctx AS (SELECT * FROM ranked WHERE (tier < 6 AND pos <= 60) OR (tier = 6 AND pos <= 30))
+"""
+
+CONTEXT_LOGS_SQL = f"""
+WITH RECURSIVE {_CONTEXT_CTE}
+SELECT id, CAST(pos AS INTEGER) AS pos, seq, CAST(tier AS INTEGER) AS tier, make_timestamp(epoch_us(ts)) AS ts,
+       message AS line FROM ctx
+"""
+
+_KEYWORDS = " OR ".join(f"contains(lower(line), '{k}')" for k in [
+    "error", "fatal", "panic", "exception", "oomkilled", "timeout", "deadlock", "connection refused",
+    "out of memory", "segfault", "kill", "failed", "critical"])
+
+RELEVANT_LOGS_SQL = f"""
+WITH RECURSIVE {_CONTEXT_CTE},
+c AS (SELECT id, pos, message AS line FROM ctx),
+m AS (SELECT id, list(line ORDER BY pos) FILTER (WHERE {_KEYWORDS}) AS hits, list(line ORDER BY pos) AS all_lines
+      FROM c GROUP BY id)
+SELECT a.id,
+       CASE WHEN m.id IS NULL THEN []
+            WHEN len(coalesce(m.hits, [])) > 0 THEN m.hits[1:30] ELSE m.all_lines[1:10] END AS logs,
+       coalesce(len(coalesce(m.hits, [])) > 0, false) AS matched
+FROM (SELECT DISTINCT id FROM alerts) a LEFT JOIN m USING (id)
+"""
+
 REFERENCE_SQL = {
     "log_severity": LOG_SEVERITY_SQL,
     "log_pattern_flags": LOG_PATTERN_FLAGS_SQL,
@@ -573,4 +618,6 @@ REFERENCE_SQL = {
     "normalize_alertmanager_webhooks": NORMALIZE_ALERTMANAGER_WEBHOOKS_SQL,
     "route_owners": ROUTE_OWNERS_SQL,
     "recent_anomalies": RECENT_ANOMALIES_SQL,
+    "context_logs": CONTEXT_LOGS_SQL,
+    "relevant_logs": RELEVANT_LOGS_SQL,
 }
