@@ -67,32 +67,50 @@ def label_tiers(label_sets: DataFrame, services: DataFrame) -> DataFrame:
 
 def context_logs(alerts: DataFrame, logs: DataFrame, window_s: int = CONTEXT_S, limit: int = CONTEXT_LIMIT,
                  fallback_limit: int = FALLBACK_LIMIT) -> DataFrame:
-    """``id, pos, seq, tier, ts, line``: the newest context lines of each alert."""
-    bucket_s = window_s
-    lines = logs.select("seq", "ts", "ts_ns", "message", F.col("labels").alias("label_set"))
+    """``id, pos, seq, tier, ts, line``: the newest context lines of each alert.
+
+    Only the newest ``limit`` lines of each ``(label_set, minute)`` can ever be
+    chosen for a full minute inside an alert's window (the window's first
+    minute is cut at its start, which keeps its newest lines), so alerts join
+    that per-minute top-k for their full minutes and all lines only of their
+    own, partial minute. The fan-out per alert stays bounded by the window's
+    minutes times ``limit`` per matching label set, whatever the line volume.
+    """
+    from vigil.operators.common import top_k
+
+    minute_s = 60
+    keep = max(limit, fallback_limit)
+    lines = logs.select("seq", "ts", "ts_ns", "message", F.col("labels").alias("label_set"),
+                        floor_ts("ts", minute_s).alias("minute"))
     label_sets = lines.select("label_set").distinct().withColumn("lmap", label_map("label_set"))
     a = alerts.select("id", "service", "ts")
     tiers = label_tiers(label_sets, a)
     has_job = label_sets.filter(F.col("lmap")["job"].isNotNull()).select("label_set", F.lit(6).alias("tier"))
-
-    def bucketed(x: DataFrame) -> DataFrame:
-        return x.withColumn("bucket", F.explode(F.array_distinct(F.array(
-            floor_ts(F.col("ts") - F.make_interval(secs=F.lit(window_s)), bucket_s), floor_ts("ts", bucket_s)))))
-
-    lb = lines.withColumn("bucket", floor_ts("ts", bucket_s))
-    ab = bucketed(a).withColumnRenamed("ts", "ats")
+    newest = F.col("ts_ns").desc(), F.col("seq").desc()
+    recent = top_k(lines, ["label_set", "minute"], list(newest), keep, "_r").drop("_r")
+
+    step = F.expr(f"INTERVAL {minute_s} SECONDS")
+    own_minute = floor_ts("ts", minute_s)
+    full = a.select("id", "service", F.col("ts").alias("ats"), F.explode(F.sequence(
+        floor_ts(F.col("ts") - F.make_interval(secs=F.lit(window_s)), minute_s), own_minute - step, step)
+    ).alias("minute"))
+    part = a.select("id", "service", F.col("ts").alias("ats"), own_minute.alias("minute"))
     in_range = (F.col("ts") >= F.col("ats") - F.make_interval(secs=F.lit(window_s))) & (F.col("ts") <= F.col("ats"))
 
-    cand = (ab.join(tiers, "service").join(lb, ["label_set", "bucket"]).filter(in_range)
-            .select("id", "tier", "seq", "ts", "ts_ns", "message"))
+    cand = (full.join(tiers, "service").join(recent, ["label_set", "minute"])
+            .unionByName(part.join(tiers, "service").join(lines, ["label_set", "minute"]))
+            .filter(in_range).select("id", "tier", "seq", "ts", "ts_ns", "message"))
     best = cand.groupBy("id").agg(F.min("tier").alias("best"))
     chosen = cand.join(best, "id").filter(F.col("tier") == F.col("best")).drop("best")
-    w = Window.partitionBy("id").orderBy(F.col("ts_ns").desc(), F.col("seq").desc())
+    w = Window.partitionBy("id").orderBy(*newest)
     top = chosen.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= limit)
 
-    missing = ab.join(best.select("id"), "id", "left_anti")
-    fb = (missing.join(lb.join(has_job, "label_set"), "bucket").filter(in_range)
-          .select("id", "tier", "seq", "ts", "ts_ns", "message"))
+    missing_full = full.join(best.select("id"), "id", "left_anti")
+    missing_part = part.join(best.select("id"), "id", "left_anti")
+    job_recent = recent.join(has_job, "label_set")
+    job_lines = lines.join(has_job, "label_set")
+    fb = (missing_full.join(job_recent, "minute").unionByName(missing_part.join(job_lines, "minute"))
+          .filter(in_range).select("id", "tier", "seq", "ts", "ts_ns", "message"))
     fb = fb.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= fallback_limit)
     out = top.unionByName(fb)
     return out.select("id", F.col("pos").cast("int").alias("pos"), "seq", F.col("tier").cast("int").alias("tier"),
