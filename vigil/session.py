@@ -50,13 +50,21 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, which this run has made, when the application ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
 def materialize(df, name: str):
     """Write ``df`` to a new folder in the shared location and read it back.
 
     Used where a result feeds several branches of a plan: it is computed
     once, its lineage is cut, and a lost executor cannot force recomputation.
+    The folder goes when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    delete_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
