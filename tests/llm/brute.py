@@ -55,3 +55,21 @@ def near_copies(rows, n: int, percent: int):
         for g in s:
             holders[g].append(d)
     return {d: (len(s), root(d)) for d, s in sets.items()}
+
+
+def repeated_words(rows, least: int = 50):
+    """``doc_id -> set of word positions`` inside a run of ``least`` words that another document has too."""
+    words = {d: re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for d, t in rows}
+    holders = defaultdict(set)
+    for d, w in words.items():
+        for i in range(len(w) - least + 1):
+            holders[hash(tuple(w[i: i + least]))].add(d)
+    out = {}
+    for d, w in words.items():
+        covered = set()
+        for i in range(len(w) - least + 1):
+            if len(holders[hash(tuple(w[i: i + least]))]) > 1:
+                covered.update(range(i, i + least))
+        if covered:
+            out[d] = covered
+    return out

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_copies, language, packing, perspectives, secrets, tiling, warc
+from vigil.llm import exact_copies, language, metric_join, packing, perspectives, repeats, secrets, tiling, warc
 from vigil.session import table_path
 
 
@@ -20,6 +20,11 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return tiling.contaminated(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
 
 
+def near_copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that links of at least 85 % common 4-word shingles connect."""
+    return metric_join.near_copies(_table(spark, base_dir, "documents"), n=4, percent=85)
+
+
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Credentials in every document, and which of them only few owners hold."""
     return secrets.secret_report(_table(spark, base_dir, "documents"))
@@ -41,6 +46,11 @@ def conversations_by_perspective(spark: SparkSession, base_dir: str) -> DataFram
     return perspectives.perspectives(_table(spark, base_dir, "conversations"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of at least 50 words that several documents share."""
+    return repeats.repeated_passages(_table(spark, base_dir, "documents"))
+
+
 def languages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The predicted language of every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
