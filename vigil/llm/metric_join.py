@@ -9,9 +9,10 @@ a third - a pivot - bounds their own. The join uses that three times:
    which gives the window of further regions that get a copy. Two linked sets
    always meet in one; sets that share no region are farther apart than allowed.
 2. All regions with one central document become a cell around it. How many
-   shingles a set has in each of 64 hash classes moves by no more than the number
-   of shingles in which two sets differ, so those counts drop members that have
-   no possible partner before any set is sent to a cell.
+   shingles a set has in each of some hash classes moves by no more than the
+   number of shingles in which two sets differ, so those counts (the profile)
+   drop members that have no possible partner before any set is sent to a cell.
+   A larger set has more classes, or chance differences would drown in its size.
 3. Inside a cell documents are pivots: members go to the Voronoi region of the
    nearest one and, within twice the allowed distance, to others; regions are
    joined recursively, and only pairs that no pivot separates are compared.
@@ -35,10 +36,12 @@ from vigil.llm.components import components
 from vigil.llm.words import mixed, shingle_sets, slices, words
 from vigil.session import materialize
 
-#: Hash cells in which shingles are counted over all documents, and hash classes of a set's profile.
-COUNT_CELLS, CLASSES = 1 << 20, 64
+#: Hash cells in which shingles are counted over all documents.
+COUNT_CELLS = 1 << 20
+#: Hash classes of the smallest profile, and shingles for each class of larger ones.
+LEAST_CLASSES, CLASS_SHINGLES = 64, 8
 #: Members of a cell that one task joins.
-LARGEST_CELL = 4000
+LARGEST_CELL = 1500
 #: Bits of the table that tells which documents' sets are needed (1 MB).
 NEEDED_BITS = 1 << 23
 #: Members of a region that are compared without more pivots, and pivots of a larger one.
@@ -49,6 +52,37 @@ def _cell_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """Shingles in each hash class, up to 255; the classes are a power of two that follows the set's size."""
+    classes = LEAST_CLASSES
+    while classes * CLASS_SHINGLES < len(shingles):
+        classes *= 2
+    return np.minimum(np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes), 255).astype(np.uint8)
+
+
+def have_partner(profiles: list[np.ndarray], size: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets could be linked to another one, judged by their profiles.
+
+    Two profiles of different length are compared at the shorter one's classes, to which the longer one folds.
+    """
+    keep, width = np.zeros(len(size), bool), np.array([len(p) for p in profiles])
+    for classes in np.unique(width):
+        rows = np.flatnonzero(width >= classes)
+        # a folded count may pass 255 where the unfolded one did not, so both stop there
+        folded = np.stack([np.minimum(profiles[r].reshape(-1, classes).sum(0, dtype=np.int32), 255) for r in rows])
+        for i in np.flatnonzero(width[rows] == classes):
+            a, b = size[rows[i]], size[rows]
+            near = 100 * np.minimum(a, b) >= percent * np.maximum(a, b)
+            near[i] = False
+            near = np.flatnonzero(near)
+            differ = np.abs(folded[near] - folded[i]).sum(1)
+            near = near[differ * (100 + percent) <= (100 - percent) * (a + b[near])]
+            if len(near):
+                keep[rows[i]] = True
+                keep[rows[near]] = True
+    return keep
+
+
 def _batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
@@ -64,17 +98,16 @@ def shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
             for _, _, raw, bounds in slices(b.column(0)):
                 sets = shingle_sets(words(raw, bounds), n)
                 total += np.bincount(_cell_of(np.concatenate(sets)), minlength=COUNT_CELLS).astype(np.uint32)
-        used = [np.flatnonzero(total[k * width: (k + 1) * width]).astype("<u4") for k in range(parts)]
-        yield _batch(pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary())]),
-                     [range(parts), [u.tobytes() for u in used], [total[k * width + u].tobytes() for k, u in enumerate(used)]])
+        yield _batch(pa.schema([("part", pa.int32()), ("counts", pa.binary())]),
+                     [range(parts), [total[k * width: (k + 1) * width].astype("<u4").tobytes() for k in range(parts)]])
 
     def add(key, table):
         total = np.zeros(width, np.uint64)
-        for cells, counts in zip(table["cells"], table["counts"], strict=True):
-            total[np.frombuffer(cells.as_buffer(), "<u4")] += np.frombuffer(counts.as_buffer(), "<u4")
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_buffer(), "<u4")
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "total": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
-    rows = (texts.mapInArrow(count, "part int, cells binary, counts binary")
+    rows = (texts.mapInArrow(count, "part int, counts binary")
             .groupBy("part").applyInArrow(add, "part int, total binary").orderBy("part").collect())
     return np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(r.total, "<u4") for r in rows)])
 
@@ -96,8 +129,7 @@ def described_sets(docs: DataFrame, n: int, percent: int, counts: np.ndarray) ->
                     least_common = -(-size * percent // 100)
                     first = s[np.argsort(common[_cell_of(s)], kind="stable")[: size - least_common + 1]] if size else s
                     keys = np.array([s.sum(dtype=np.uint64), mixed(s ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)], np.uint64).view(np.int64)
-                    profile = np.minimum(np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES), 65535).astype("<u2")
-                    rows.append((doc_id, size, keys[0], keys[1], profile.tobytes(), first.view(np.int64)))
+                    rows.append((doc_id, size, keys[0], keys[1], profile(s).tobytes(), first.view(np.int64)))
                 yield _batch(schema, list(zip(*rows, strict=True)))
 
     return docs.mapInArrow(run, "doc_id long, size long, key1 long, key2 long, profile binary, pivots array<long>")
@@ -120,13 +152,7 @@ def with_possible_partner(placed: DataFrame, members: DataFrame, percent: int) -
 
     def run(key, t):
         ids, size = t["doc_id"].to_numpy(), t["size"].to_numpy()
-        profile = np.frombuffer(b"".join(t["profile"].to_pylist()), "<u2").reshape(len(ids), CLASSES).astype(np.int32)
-        keep = np.zeros(len(ids), bool)
-        for i in range(len(ids)):
-            differ = np.abs(profile - profile[i]).sum(1)
-            near = differ * (100 + percent) <= (100 - percent) * (size + size[i])
-            near[i] = False
-            keep[i] = near.any()
+        keep = have_partner([np.frombuffer(p.as_buffer(), np.uint8) for p in t["profile"]], size, percent)
         return pa.table({"centre": pa.array([key[0].as_py()] * int(keep.sum()), pa.int64()), "doc_id": ids[keep]})
 
     rows = placed.join(members.select("doc_id", "size", "profile"), "doc_id")
