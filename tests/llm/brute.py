@@ -23,6 +23,21 @@ def secrets(text: str | None):
     return [sum(k == kind for k, _, _ in spans) for kind in kinds], digest(spans)
 
 
+def has_luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def personal(text: str | None):
+    text, digits = text or "", lambda m: re.sub("[^0-9]", "", m[0])
+    keep = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+            "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+            "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and has_luhn(digits(m))),
+            "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    spans = [(kind, m.start(), m.end()) for kind, (pattern, test) in keep.items() for m in re.finditer(pattern, text) if test(m)]
+    return [sum(k == kind for k, _, _ in spans) for kind in keep], digest(spans)
+
+
 def copies(rows):
     """``doc_id -> (keep_id, size, digest)`` of rows ``(doc_id, text)``."""
     groups = defaultdict(list)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_copies, language, metric_join, packing, perspectives, repeats, secrets, tiling, warc
+from vigil.llm import exact_copies, language, metric_join, packing, personal, perspectives, repeats, secrets, tiling, warc
 from vigil.session import table_path
 
 
@@ -59,6 +59,12 @@ def languages_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", language.is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in every document, also in spellings that patterns miss."""
+    docs = _table(spark, base_dir, "documents")
+    return personal.personal_report(docs, personal.train(docs))
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     return warc.archive_round_trip(_table(spark, base_dir, "pages"))
