@@ -59,6 +59,14 @@ def test_spans_cross_windows_whole(spark, tagger):
     assert right >= 0.9 * len(rows)
 
 
+def test_long_addresses_are_cut_for_training():
+    text = "y" * 300 + "1" + "z" * 300 + "@host.example.org and 10.0.0.1"
+    pieces = list(personal._pieces(text))
+    assert len(pieces) == 2 and all(len(piece) == len(tags) for piece, tags in pieces)
+    x, y = personal.windows_to_learn(pieces, np.random.default_rng(1), 200)
+    assert x.shape == y.shape == (personal.WINDOW, 200)
+
+
 def test_tables_without_personal_data(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, "plain text"), (3, "1 2 3")], "doc_id long, text string")
     assert personal.train(df) is None and personal.train(df.limit(0)) is None

@@ -310,8 +310,6 @@ def _pieces(text: str) -> Iterator[tuple[str, np.ndarray]]:
         tags = tags_of(base_spans(text), len(text))
         for group in np.split(at, np.flatnonzero(np.diff(at) > WINDOW) + 1):
             a, b = max(0, group[0] - WINDOW // 2), min(len(text), group[0] + 3 * WINDOW // 2)
-            while a and tags[a] and tags[a] % 2 == 0 and group[0] - a < WINDOW:
-                a -= 1
             yield text[a:b], tags[a:b]
 
 
