@@ -288,7 +288,8 @@ def windows_to_learn(pieces: list[tuple[str, np.ndarray]], rng: np.random.Genera
         if rng.random() < 0.5:
             done, parts, marks = 0, [], []
             for kind, a, b in spans_of(tags):
-                new = respelled(kind, text[a:b], rng)
+                # one at the edge of its piece may be cut
+                new = respelled(kind, text[a:b], rng) if a and b < len(text) else text[a:b]
                 parts += [text[done:a], new]
                 marks += [np.zeros(a - done, np.uint8), tags_of([(kind, 0, len(new))], len(new))]
                 done = b
