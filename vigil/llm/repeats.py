@@ -62,8 +62,8 @@ def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, grams[at]
 
 
-def shared_anchors(docs: DataFrame) -> np.ndarray:
-    """The bit table of anchors that at least two documents have."""
+def shared_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The bit table of anchors that at least two documents have, and how often those occur."""
     schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64())])
 
     def run(batches):
@@ -75,13 +75,14 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
                 owner = ids[a + np.searchsorted(w.first, at, "right") - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owner)], schema=schema)
 
-    keys = docs.mapInArrow(run, "key long, doc_id long").groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    keys = docs.mapInArrow(run, "key long, doc_id long").groupBy("key").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
     bit = F.shiftrightunsigned("key", 64 - TABLE_BITS.bit_length() + 1)
-    rows = (keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask")).toArrow())
+    rows = (keys.select(bit.alias("bit"), "n").groupBy(F.shiftright("bit", 6).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("mask"), F.sum("n").alias("n")).toArrow())
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[rows["word"].to_numpy()] = rows["mask"].to_numpy()
-    return table
+    return table, sum(rows["n"].to_pylist())
 
 
 def entries(docs: DataFrame, table: np.ndarray) -> DataFrame:
@@ -120,10 +121,13 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def neighbour_matches(t: pa.Table) -> pa.Table:
-    """Matches of at least the least length between neighbours of different documents in suffix order."""
+    """What neighbours of different documents in suffix order share with an entry, from the least length on.
+
+    All matches of an entry hold its anchor, so their union is one stretch and one row.
+    """
     key, doc, at = (t[c].to_numpy() for c in ("key", "doc_id", "at"))
     after, before = (np.frombuffer(b"".join(t[c].to_pylist()), ">u4").reshape(len(t), SIDE) for c in ("after", "before"))
-    out = []
+    start, end, partner = np.full(len(t), np.iinfo(np.int32).max), np.zeros(len(t), np.int64), np.full(len(t), np.iinfo(np.int64).max)
     # the order of the words behind, then of those before: either may hold the best partner next to an entry
     for first, then in ((t["after"], t["before"]), (t["before"], t["after"])):
         order = pc.sort_indices(pa.table({"k": t["key"], "x": first, "y": then, "d": t["doc_id"], "a": t["at"]}),
@@ -138,9 +142,11 @@ def neighbour_matches(t: pa.Table) -> pa.Table:
             right, left = _equal_words(after[i], after[j]), _equal_words(before[i], before[j])
             long = left + right + ANCHOR >= ANCHOR + WINDOW - 1
             i, j, left, right = i[long], j[long], left[long], right[long]
-            out.append((doc[i], at[i] - left, at[i] + ANCHOR + right, doc[j]))
-    columns = [np.concatenate(c) for c in zip(*out, strict=True)]
-    return pa.table({"doc_id": columns[0], "start": pa.array(columns[1], pa.int32()), "end": pa.array(columns[2], pa.int32()), "other": columns[3]})
+            start[i] = np.minimum(start[i], at[i] - left)
+            end[i] = np.maximum(end[i], at[i] + ANCHOR + right)
+            partner[i] = np.minimum(partner[i], doc[j])
+    hit = end > 0
+    return pa.table({"doc_id": doc[hit], "start": pa.array(start[hit], pa.int32()), "end": pa.array(end[hit], pa.int32()), "other": partner[hit]})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,8 +157,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document only is not reported. Null, empty and short texts have no row; rows with one id count as one document.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = materialize(entries(docs, shared_anchors(docs)), "suffixes")
-    tasks = 1 + found.count() // TASK_ENTRIES
+    table, size = shared_anchors(docs)
+    found, tasks = entries(docs, table), 1 + size // TASK_ENTRIES
     order = ["key", "after", "before", "doc_id", "at"]
 
     def compare(batches):
