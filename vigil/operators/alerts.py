@@ -3,10 +3,8 @@ root-cause analysis, owner routing, recent-alert lists, prompts and outbox rows.
 
 Context selection resolves label tiers on distinct label sets, never on
 lines: equality tiers are equi-joins on label values, and "contains" tiers
-are equi-joins against the substrings of the (few) distinct label values.
-Lines then join alerts on ``(label_set, 15-minute bucket)`` for the alert's
-bucket and the one before, with a range filter and a per-alert top-k that
-trims each partition before the shuffle.
+are equi-joins against those substrings of the distinct label values that are
+as long as some alert's service. Lines then join alerts on label set and time slot.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from vigil.functions.ids import short_md5
 from vigil.functions.labels import label, label_map
 from vigil.functions.text import strip_ws
 from vigil.functions.time import floor_ts, utc_text
+from vigil.operators.common import top_k
+from vigil.session import materialize
 from vigil.sources.sinks import bounded_broadcast
 
 CONTEXT_S = 900
@@ -36,28 +36,29 @@ RCA_PREVENTION = "Set up auto-scaling and resource limits"
 RCA_RELATED = "Check related services for cascading issues"
 
 
-def _substrings(value: Column, max_len: int = 256) -> Column:
-    """All substrings of a (short) label value, the empty one included; none for a missing label."""
-    v = F.substring(value, 1, max_len)
-    n = F.length(v)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    subs = F.when(n > 0, F.flatten(F.transform(
-        starts, lambda i: F.transform(F.sequence(F.lit(1), n - i + 1), lambda k: F.substring(v, i, k))))
-    ).otherwise(F.array().cast("array<string>"))
-    return F.when(value.isNotNull(), F.concat(subs, F.array(F.lit("")))).otherwise(F.array().cast("array<string>"))
+def _substrings(value: Column, lengths: list[int]) -> Column:
+    """Distinct substrings of a label value that have one of ``lengths``; none for a missing label."""
+    n = F.coalesce(F.length(value), F.lit(-1))
+
+    def of(size: int) -> Column:
+        starts = F.when(n > size, F.sequence(F.lit(1), n - size + 1)).when(n == size, F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(value, i, F.lit(size)))
+
+    return F.array_distinct(F.concat(F.array().cast("array<string>"), *map(of, lengths)))
 
 
 def label_tiers(label_sets: DataFrame, services: DataFrame) -> DataFrame:
     """Best selector tier per ``(service, label_set)``: 1 service =, 2 job =,
     3 job contains, 4 container contains, 5 app =."""
     ls = label_sets.select("label_set", "lmap")
-    svc = services.select("service").distinct()
+    svc = materialize(services.select("service").distinct(), "alert-services")
+    lengths = sorted(r[0] for r in svc.where("service is not null").select(F.length("service")).distinct().collect())
     eq = []
     for tier, key in ((1, "service"), (2, "job"), (5, "app")):
         eq.append(ls.select("label_set", F.col("lmap")[key].alias("service")).filter(F.col("service").isNotNull())
                   .join(svc, "service").withColumn("tier", F.lit(tier)))
     for tier, key in ((3, "job"), (4, "container")):
-        subs = ls.select("label_set", F.explode(F.array_distinct(_substrings(F.col("lmap")[key]))).alias("service"))
+        subs = ls.select("label_set", F.explode(_substrings(F.col("lmap")[key], lengths)).alias("service"))
         eq.append(subs.join(svc, "service").withColumn("tier", F.lit(tier)))
     allp = eq[0]
     for e in eq[1:]:
@@ -69,52 +70,49 @@ def context_logs(alerts: DataFrame, logs: DataFrame, window_s: int = CONTEXT_S,
                  fallback_limit: int = FALLBACK_LIMIT) -> DataFrame:
     """``id, pos, seq, tier, ts, line``: the newest context lines of each alert.
 
-    Only the newest ``limit`` lines of each ``(label_set, minute)`` can ever be
-    chosen for a full minute inside an alert's window (the window's first
-    minute is cut at its start, which keeps its newest lines), so alerts join
-    that per-minute top-k for their full minutes and all lines only of their
-    own, partial minute. The fan-out per alert stays bounded by the window's
-    minutes times ``limit`` per matching label set, whatever the line volume.
+    An alert's window is cut into the full minutes before its own, the full
+    seconds of its own minute, and its own second. Only the newest lines of a
+    full minute or second can ever be chosen, so alerts meet a top-k of each
+    label set there, and all lines in their own second alone. Lines in minutes
+    that no alert needs are left out before anything is ranked. Alerts without
+    a matching label set meet one list of the newest lines with a job label.
     """
-    from vigil.operators.common import top_k
-
-    minute_s = 60
-    keep = max(limit, fallback_limit)
-    lines = logs.select("seq", "ts", "ts_ns", "message", F.col("labels").alias("label_set"),
-                        floor_ts("ts", minute_s).alias("minute"))
+    newest = [F.col("ts_ns").desc(), F.col("seq").desc()]
+    a = alerts.select("id", "service", F.col("ts").alias("ats"))
+    begin = F.col("ats") - F.make_interval(secs=F.lit(window_s))
+    minute, second = F.expr("INTERVAL 1 MINUTE"), F.expr("INTERVAL 1 SECOND")
+    own_minute, own_second = floor_ts("ats", 60), floor_ts("ats", 1)
+    slots = {"minute": F.sequence(floor_ts(begin, 60), own_minute - minute, minute),
+             "second": F.when(own_second > own_minute, F.sequence(own_minute, own_second - second, second)),
+             "line": F.array(own_second)}
+    asked = {unit: a.select("id", "service", "ats", F.explode(at).alias("slot")) for unit, at in slots.items()}
+    needed = a.select(F.explode(F.sequence(floor_ts(begin, 60), own_minute, minute)).alias("minute")).distinct()
+    lines = materialize(logs.select("seq", "ts", "ts_ns", "message", F.col("labels").alias("label_set"), floor_ts("ts", 60).alias("minute"))
+                        .join(bounded_broadcast(needed), "minute", "left_semi"), "lines-near-alerts")
     label_sets = lines.select("label_set").distinct().withColumn("lmap", label_map("label_set"))
-    a = alerts.select("id", "service", "ts")
     tiers = label_tiers(label_sets, a)
-    has_job = label_sets.filter(F.col("lmap")["job"].isNotNull()).select("label_set", F.lit(6).alias("tier"))
-    newest = F.col("ts_ns").desc(), F.col("seq").desc()
-    recent = top_k(lines, ["label_set", "minute"], list(newest), keep, "_r").drop("_r")
-
-    step = F.expr(f"INTERVAL {minute_s} SECONDS")
-    own_minute = floor_ts("ts", minute_s)
-    full = a.select("id", "service", F.col("ts").alias("ats"), F.explode(F.sequence(
-        floor_ts(F.col("ts") - F.make_interval(secs=F.lit(window_s)), minute_s), own_minute - step, step)
-    ).alias("minute"))
-    part = a.select("id", "service", F.col("ts").alias("ats"), own_minute.alias("minute"))
-    in_range = (F.col("ts") >= F.col("ats") - F.make_interval(secs=F.lit(window_s))) & (F.col("ts") <= F.col("ats"))
-
-    cand = (full.join(tiers, "service").join(recent, ["label_set", "minute"])
-            .unionByName(part.join(tiers, "service").join(lines, ["label_set", "minute"]))
-            .filter(in_range).select("id", "tier", "seq", "ts", "ts_ns", "message"))
-    best = cand.groupBy("id").agg(F.min("tier").alias("best"))
-    chosen = cand.join(best, "id").filter(F.col("tier") == F.col("best")).drop("best")
+    in_range = (F.col("ts") >= begin) & (F.col("ts") <= F.col("ats"))
+
+    def candidates(of: DataFrame, wanted: dict[str, DataFrame], keys: list[str], keep: int) -> DataFrame:
+        parts = []
+        for unit, w in wanted.items():
+            found = of.withColumn("slot", floor_ts("ts", 60 if unit == "minute" else 1))
+            if unit != "line":
+                found = top_k(found, [*keys, "slot"], newest, keep, "_r").drop("_r")
+            parts.append(w.join(found, [*keys, "slot"]).where(in_range).select("id", "tier", "seq", "ts", "ts_ns", "message"))
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    cand = candidates(lines, {unit: w.join(tiers, "service") for unit, w in asked.items()}, ["label_set"], limit)
+    best = materialize(cand.groupBy("id").agg(F.min("tier").alias("tier")), "best-tiers")
     w = Window.partitionBy("id").orderBy(*newest)
-    top = chosen.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= limit)
+    top = cand.join(best, ["id", "tier"]).withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= limit)
 
-    missing_full = full.join(best.select("id"), "id", "left_anti")
-    missing_part = part.join(best.select("id"), "id", "left_anti")
-    job_recent = recent.join(has_job, "label_set")
-    job_lines = lines.join(has_job, "label_set")
-    fb = (missing_full.join(job_recent, "minute").unionByName(missing_part.join(job_lines, "minute"))
-          .filter(in_range).select("id", "tier", "seq", "ts", "ts_ns", "message"))
-    fb = fb.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= fallback_limit)
-    out = top.unionByName(fb)
-    return out.select("id", F.col("pos").cast("int").alias("pos"), "seq", F.col("tier").cast("int").alias("tier"),
-                      "ts", F.col("message").alias("line"))
+    with_job = lines.join(label_sets.where(F.col("lmap")["job"].isNotNull()).select("label_set"), "label_set", "left_semi").withColumn("tier", F.lit(6))
+    unmatched = {unit: w.join(best, "id", "left_anti") for unit, w in asked.items()}
+    rest = (candidates(with_job, unmatched, [], fallback_limit)
+            .withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= fallback_limit))
+    return top.unionByName(rest).select("id", F.col("pos").cast("int").alias("pos"), "seq", F.col("tier").cast("int").alias("tier"),
+                                        "ts", F.col("message").alias("line"))
 
 
 def relevant_logs(alerts: DataFrame, context: DataFrame, keep: int = 30, fallback: int = 10,
@@ -343,49 +341,40 @@ def _alert_order() -> Column:
         F.coalesce(F.col("template_id"), F.lit("")), F.array_join("containers", ","))
 
 
+def _per_run(alerts: DataFrame, entry: Column, order: Column) -> DataFrame:
+    """``host, run_start, alerts, entries`` with one entry for each alert of a run."""
+    return (alerts.select("host", "run_start", order.alias("o"), entry.alias("e")).groupBy("host", "run_start")
+            .agg(F.count("*").alias("alerts"), F.array_sort(F.collect_list(F.struct("o", "e"))).alias("sorted"))
+            .select("host", "run_start", "alerts", F.col("sorted.e").alias("entries")))
+
+
 def digest_prompts(alerts: DataFrame) -> DataFrame:
-    """One explanation prompt per host and run with alerts."""
-    block = F.concat_ws(
-        "\n",
-        F.format_string("- Type: %s", F.col("type")),
-        F.format_string("  Containers: %s", F.array_join("containers", ", ")),
-        F.format_string("  Severity: %s", F.col("severity")),
-        F.format_string("  Message: %s", F.col("message")),
-        F.format_string("  Sample: %s", F.coalesce(F.substring("sample", 1, 200), F.lit(""))))
-    g = (alerts.select("host", "run_start", _alert_order().alias("o"), block.alias("b"))
-         .groupBy("host", "run_start").agg(F.array_sort(F.collect_list(F.struct("o", "b"))).alias("bs")))
-    prompt = F.concat(
-        F.format_string("Log alerts on host %s for the 5 minutes from %s UTC:\n", F.col("host"), utc_text("run_start")),
-        F.array_join(F.transform("bs", lambda x: x["b"]), "\n"),
-        F.lit("\n\nExplain the likely root cause, the impact and the immediate action to take."))
-    return g.select("host", "run_start", prompt.alias("prompt"))
+    """One explanation prompt per host and run with alerts; the alerts are JSON objects, one a line."""
+    runs = _per_run(alerts, F.to_json(F.struct("type", "severity", "containers", "message", "sample")), _alert_order())
+    task = ("These alerts come from one machine and one five-minute window, so they may have a common cause. "
+            "State that cause, which users notice it, and the first command to run. Say so if the lines do not show a cause.")
+    return runs.select("host", "run_start", F.concat_ws(
+        "\n", F.lit(task), F.lit(""), F.concat(F.lit("machine: "), "host"), F.concat(F.lit("window start (UTC): "), utc_text("run_start")),
+        F.array_join("entries", "\n")).alias("prompt"))
 
 
 def chat_digests(alerts: DataFrame, explanations: DataFrame | None = None) -> DataFrame:
-    """One chat message per host and run with alerts, a block per alert."""
-    icon = (F.when(F.col("severity") == "CRITICAL", F.lit("🔴")).when(F.col("severity") == "ERROR", F.lit("🟠"))
-            .when(F.col("severity") == "WARNING", F.lit("🟡")).otherwise(F.lit("🔵")))
-    title = F.initcap(F.replace(F.col("type"), F.lit("_"), F.lit(" ")))
-    block = F.concat_ws(
-        "\n",
-        F.concat(icon, F.lit(" <b>"), title, F.lit("</b> ("), F.col("severity"), F.lit(")")),
-        F.concat(F.lit("Containers: "), _html_escape(F.array_join("containers", ", "))),
-        F.when(F.col("template").isNotNull(),
-               F.concat(F.lit("Pattern: <code>"), _html_escape(F.substring("template", 1, 120)), F.lit("</code>"))),
-        F.concat(F.lit("Message: "), _html_escape(F.col("message"))),
-        F.when(F.col("sample").isNotNull(),
-               F.concat(F.lit("Sample: <code>"), _html_escape(F.substring("sample", 1, 150)), F.lit("</code>"))))
-    g = (alerts.select("host", "run_start", _alert_order().alias("o"), block.alias("b"))
-         .groupBy("host", "run_start").agg(F.array_sort(F.collect_list(F.struct("o", "b"))).alias("bs"),
-                                           F.count(F.lit(1)).alias("alerts")))
-    if explanations is not None:
-        g = g.join(explanations.select("host", "run_start", "reply"), ["host", "run_start"], "left")
+    """One chat message per host and run with alerts: what happened where, the most severe first, then any explanation.
+
+    Every alert is one sentence about its containers, with the line in question below it.
+    """
+    happened = (F.when(F.col("type") == "silent_container", F.lit("stopped logging"))
+                .when(F.col("type") == "new_template", F.concat(F.lit("logged something new, "), F.col("count").cast("string"), F.lit(" times")))
+                .otherwise(F.concat(F.lit("repeats a line "), F.col("count").cast("string"), F.lit(" times instead of about "),
+                                    F.col("avg_count").cast("string"))))
+    rank = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, ["CRITICAL", "ERROR", "WARNING"])), F.col("severity")), F.lit(0)), F.lit(9))
+    entry = F.concat_ws("\n", F.concat(F.lit("• "), _html_escape(F.array_join("containers", ", ")), F.lit(" "), happened, F.lit(" ["), F.lower("severity"), F.lit("]")),
+                        F.concat(F.lit("<pre>"), _html_escape(F.substring(F.coalesce("sample", "template"), 1, 200)), F.lit("</pre>")))
+    runs = _per_run(alerts, entry, F.struct(rank, _alert_order()))
+    if explanations is None:
+        runs = runs.withColumn("reply", F.lit(None).cast("string"))
     else:
-        g = g.withColumn("reply", F.lit(None).cast("string"))
-    text = F.concat_ws(
-        "\n\n",
-        F.format_string("🚨 <b>Log alerts on %s</b> (%d) at %s UTC", F.col("host"), F.col("alerts"),
-                        utc_text("run_start")),
-        F.array_join(F.transform("bs", lambda x: x["b"]), "\n\n"),
-        F.when(F.col("reply").isNotNull(), F.concat(F.lit("🤖 <b>Analysis</b>\n"), _html_escape(F.col("reply")))))
-    return g.select("host", "run_start", "alerts", text.alias("message"))
+        runs = runs.join(explanations.select("host", "run_start", "reply"), ["host", "run_start"], "left")
+    text = F.concat_ws("\n", F.concat(F.lit("<b>"), _html_escape(F.col("host")), F.lit("</b>, five minutes from "), utc_text("run_start"), F.lit(" UTC")),
+                       F.array_join("entries", "\n"), F.concat(F.lit("\nLikely cause: "), _html_escape(F.col("reply"))))
+    return runs.select("host", "run_start", "alerts", text.alias("message"))
