@@ -29,11 +29,6 @@ BUILTIN_CHECKS = [
 CHECK_COLUMNS = ["metric_id", "series_key", "ts", "value", "threshold", "severity", "service", "metric_desc"]
 
 
-def _by_instance(df: DataFrame, value: F.Column) -> DataFrame:
-    return df.select(F.concat(F.lit("instance="), F.coalesce(F.col("labels")["instance"], F.lit(""))).alias("series_key"),
-                     "tick", value.alias("value"))
-
-
 def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     """``(metric_id, series_key, tick, value)`` of the seven built-in checks.
 
@@ -65,7 +60,7 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     mem = mem.select(F.lit("memory_high").alias("metric_id"), "series_key", "tick", "value")
 
     http = rates.filter(F.col("name") == "http_requests_total")
-    is5xx = F.coalesce(F.col("labels")["status"], F.lit("")).rlike("^5..$")
+    is5xx = F.coalesce(F.col("labels")["status"], F.lit("")).rlike(r"^5..\z")
     err = (http.groupBy(inst.alias("instance"), "tick")
            .agg(F.sum(F.when(is5xx, F.col("rate"))).alias("bad"), F.sum("rate").alias("all"))
            .select(F.lit("http_error_rate").alias("metric_id"),

@@ -45,8 +45,3 @@ def top_k(df: DataFrame, by: list[str], order: list[Column], k: int, name: str =
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
-
-
-def unpivot_sums(df: DataFrame, ids: list[str], cols: list[str], name: str, value: str) -> DataFrame:
-    """Turn one column per measure into one row per measure."""
-    return df.unpivot(ids, cols, name, value)

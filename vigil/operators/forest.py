@@ -129,20 +129,6 @@ def score_forest(forest: dict, x: np.ndarray) -> np.ndarray:
     return np.power(2.0, -(total / n_trees) / c)
 
 
-def weighted_quantile(values: np.ndarray, weights: np.ndarray, q: float) -> float:
-    """Linear-interpolation quantile of values repeated ``weights`` times."""
-    order = np.argsort(values, kind="stable")
-    v, w = values[order], weights[order]
-    cum = np.cumsum(w)
-    total = cum[-1]
-    pos = q * (total - 1)
-    lo = int(math.floor(pos))
-    frac = pos - lo
-    i_lo = int(np.searchsorted(cum, lo + 1))
-    i_hi = int(np.searchsorted(cum, min(lo + 2, total)))
-    return float(v[i_lo] + frac * (v[i_hi] - v[i_lo]))
-
-
 # ---------------------------------------------------------------- log windows
 
 def _window_seed(keys: pd.Series) -> int:

@@ -124,9 +124,9 @@ def match_labels(logs: DataFrame, matchers: list[tuple[str, str, str]] | None =
         elif op == "!=":
             c = v != F.lit(value)
         elif op == "=~":
-            c = v.rlike("(?Ud)^(?:" + value + ")$")
+            c = v.rlike("(?Ud)^(?:" + value + r")\z")
         elif op == "!~":
-            c = ~v.rlike("(?Ud)^(?:" + value + ")$")
+            c = ~v.rlike("(?Ud)^(?:" + value + r")\z")
         else:
             raise ValueError(f"unknown matcher op {op!r}")
         cond = cond & c

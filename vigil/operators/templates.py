@@ -294,10 +294,6 @@ def template_state(fold: DataFrame, stats: DataFrame, state: DataFrame | None =
     return out.select("host", "template_id", "template", "avg_count", "last_alert", "runs_used")
 
 
-NEW_MESSAGE = "New log pattern never seen before appeared {count}x"
-SPIKE_MESSAGE = "Log pattern spiked to {count}x (normal: ~{avg_count}x)"
-
-
 def new_template_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
     """``WARNING`` rows for templates first seen at least three times in a run."""
     ev = fold.filter(F.col("event") == "new").select("host", "template_id", "run_start")

@@ -21,7 +21,7 @@ from vigil.operators import logs as L
 from vigil.operators import reports as R
 from vigil.operators import templates as TP
 from vigil.sources import payloads as P
-from vigil.sources.sinks import append_new, export_csv
+from vigil.sources.sinks import append_new, export_csv, write_once
 
 GLOBAL_TO = "noc@example.invalid, Oncall@example.invalid ,"
 
@@ -97,7 +97,7 @@ def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_d
     """Log alerts over the given lines, continuing from ``state_dir`` when given.
 
     Writes ``alerts`` (idempotent), ``template_state``, ``container_state``
-    (containers of each host's last run), ``chat_digests`` and
+    (containers of the last run), ``chat_digests`` and
     ``remediation_plan`` under ``out_dir``.
     """
     from vigil.plans.template_queries import alerts_of
@@ -113,12 +113,13 @@ def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_d
                                                    F.array_join("containers", ","))),
                apath, ["host", "run_start", "_k"])
     alerts = spark.read.parquet(apath).drop("_k")
-    TP.template_state(fold, stats, state).write.mode("errorifexists").parquet(_p(out_dir, "template_state"))
+    write_once(TP.template_state(fold, stats, state), _p(out_dir, "template_state"))
     runs = TP.with_runs(lines).select("host", "container", "run_start")
-    last = runs.groupBy("host").agg(F.max("run_start").alias("run_start"))
-    runs.join(last, ["host", "run_start"]).distinct().write.mode("errorifexists").parquet(_p(out_dir, "container_state"))
-    A.chat_digests(alerts).write.mode("errorifexists").parquet(_p(out_dir, "chat_digests"))
-    A.remediation_plan(alerts, status).write.mode("errorifexists").parquet(_p(out_dir, "remediation_plan"))
+    # a container that is missing from the last run has been reported by this call
+    last_run = last_run or runs.agg(F.max("run_start")).first()[0]
+    write_once(runs.where(F.col("run_start") == F.lit(last_run)).distinct(), _p(out_dir, "container_state"))
+    write_once(A.chat_digests(alerts), _p(out_dir, "chat_digests"))
+    write_once(A.remediation_plan(alerts, status), _p(out_dir, "remediation_plan"))
     return alerts.select(*TP.LOG_ALERT_COLUMNS)
 
 
@@ -170,7 +171,7 @@ def run_metric_check_job(samples: DataFrame, catalog: DataFrame, logs: DataFrame
     recent = (stored.orderBy(F.col("ts").desc(), F.col("id")).limit(50)
               .select("id", "service", "metric_id", "value", "severity", "ts", F.col("rca.root_cause").alias("root_cause"),
                       F.col("rca.confidence").alias("confidence"), F.col("rca.estimated_fix_time").alias("fix_time")))
-    recent.write.mode("errorifexists").parquet(_p(out_dir, "recent_anomalies"))
+    write_once(recent, _p(out_dir, "recent_anomalies"))
     return stored.select(*[c for c in ENRICHED if c not in ("root_cause", "confidence")],
                          F.col("rca.root_cause").alias("root_cause"), F.col("rca.confidence").alias("confidence")
                          ).select(*ENRICHED)
@@ -182,7 +183,7 @@ def run_webhook_alert_job(posts: DataFrame, logs: DataFrame, rules: DataFrame, o
     spark = posts.sparkSession
     g, qg = P.normalize_webhooks(posts, "grafana")
     a, qa = P.normalize_webhooks(posts, "alertmanager")
-    qg.unionByName(qa).write.mode("errorifexists").parquet(_p(out_dir, "webhook_quarantine"))
+    write_once(qg.unionByName(qa), _p(out_dir, "webhook_quarantine"))
     from vigil.session import materialize
 
     alerts = materialize(P.webhook_alerts(posts).withColumn("series_key", F.lit(None).cast("string")), "webhooks")

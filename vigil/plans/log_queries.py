@@ -145,7 +145,7 @@ def write_scored(scored: DataFrame, path: str) -> DataFrame:
     from vigil.functions.time import utc_day
 
     cols = scored.columns
-    (scored.withColumn("date", utc_day("report_hour")).repartition("host", "date")
+    (scored.withColumn("date", utc_day("report_hour")).hint("rebalance", "host", "date")
      .write.mode("errorifexists").partitionBy("host", "date").parquet(path))
     return scored.sparkSession.read.parquet(path).select(*cols)
 

@@ -17,11 +17,6 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.log_lines(spark, base_dir, LINE_COLUMNS)
 
 
-def mined_lines(lines: DataFrame) -> DataFrame:
-    """Lines with their run and mined template."""
-    return TP.mine_templates(lines)
-
-
 def stats_of(lines: DataFrame) -> DataFrame:
     return TP.template_stats(lines, TP.mine_templates(lines))
 

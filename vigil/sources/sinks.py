@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -46,16 +44,36 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     return fresh
 
 
-def export_csv(df: DataFrame, path: str | None) -> int:
-    """Write every row with a header; an empty path writes nothing. Returns files' folder count."""
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` unless the table at ``path`` is complete already, and read it.
+
+    A run that was stopped leaves either a complete table or no visible file, so a job can start again in its folder.
+    """
+    if not _exists(df, f"{path}/_SUCCESS"):
+        df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def iso_text(ts: str) -> Column:
+    """A timestamp as ISO-8601 UTC text with microseconds."""
+    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
+#: Unquoted mark of a null, so that an empty text stays a text.
+CSV_NULL = "\\N"
+
+
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write every row to CSV files with a header in ``path`` and return the rows that the files hold.
+
+    White space, line breaks, quotes and empty texts stay as they are; timestamps are ISO-8601 UTC text. Only a text
+    that equals ``CSV_NULL`` comes back as null. An empty path writes nothing and returns no rows.
+    """
     if not path:
-        return 0
-    out = df
-    for f in df.schema.fields:
-        t = f.dataType.typeName()
-        if t in ("map", "struct", "array"):
-            out = out.withColumn(f.name, F.to_json(f.name))
-        elif t == "timestamp":
-            out = out.withColumn(f.name, F.date_format(f.name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"))
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-    return len([p for p in os.listdir(path) if p.endswith(".csv")]) if os.path.isdir(path) else 1
+        return df.limit(0)
+    options = {"header": True, "escape": '"', "nullValue": CSV_NULL, "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    times = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"]
+    out = df.withColumns({c: iso_text(c) for c in times})
+    out.write.mode("errorifexists").options(**options | {"emptyValue": '""'}).csv(path)
+    back = df.sparkSession.read.options(**options, multiLine=True).schema(out.schema).csv(path)
+    return back.withColumns({c: F.col(c).cast("timestamp") for c in times})

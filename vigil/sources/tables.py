@@ -53,16 +53,6 @@ def raw_metric_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "metric_samples")
 
 
-def dedupe_samples(raw: DataFrame) -> DataFrame:
-    """One row per ``(name, labels, ts)``; copies are identical rows."""
-    return raw.select("name", "labels", "ts", "value").distinct()
-
-
-def payloads(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A raw payload table with each ``payload_id`` once."""
-    return read_table(spark, base_dir, name).distinct()
-
-
 def lookup(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A fixed lookup table (check catalog, owners, rules, container status)."""
     return read_table(spark, base_dir, name)
@@ -73,23 +63,13 @@ def write_landed_lines(lines: DataFrame, path: str) -> DataFrame:
     from vigil.functions.time import utc_day
 
     (lines.withColumn("event_date", utc_day("ts"))
-     .repartition("event_date")
+     .hint("rebalance", "event_date")
      .write.mode("errorifexists").partitionBy("event_date").parquet(path))
     spark = lines.sparkSession
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder in the shared location and read it back.
-
-    Cuts lineage so later stages never recompute upstream work, and survives
-    executor loss because the data lives in shared storage.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 __all__ = [
-    "LOG_COLUMNS", "checkpoint_table", "dedupe_lines", "dedupe_samples", "log_lines", "lookup",
-    "payloads", "raw_log_lines", "raw_metric_samples", "read_table", "write_landed_lines",
+    "LOG_COLUMNS", "dedupe_lines", "log_lines", "lookup",
+    "raw_log_lines", "raw_metric_samples", "read_table", "write_landed_lines",
 ]

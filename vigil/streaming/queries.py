@@ -294,7 +294,8 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
         opath = loop.path("output")
         carried = None
         if _exists(values, opath):
-            carried = (spark_.read.parquet(opath).groupBy("service", "metric_id").agg(F.max("ts").alias("ts")))
+            # a stopped batch may have written alerts of its own ticks, which must not silence themselves
+            carried = (spark_.read.parquet(opath).where(F.col("ts") < _ts(lo_tick)).groupBy("service", "metric_id").agg(F.max("ts").alias("ts")))
         emitted = D.cooldown(detected, carried=carried)
         append_new(values.filter(F.col("value").isNotNull()), vpath, ["metric_id", "series_key", "ts"])
         return emitted.select("id", "service", "metric_id", "series_key", "value", "threshold", "severity", "ts",
@@ -343,8 +344,8 @@ def stream_enriched_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     if _exists(spark.range(1), hook_dir):
         h = spark.readStream.schema(spark.read.parquet(hook_dir).schema).parquet(hook_dir)
         streams.append(h.select("id", "service", "metric_id", "metric_desc",
-                                F.lit(None).cast("string").alias("series_key"), F.lit(None).cast("double").alias("value"),
-                                F.lit(None).cast("double").alias("threshold"), "severity", "ts", "detected_by"))
+                                F.lit(None).cast("string").alias("series_key"), F.lit(0.0).alias("value"),
+                                F.lit(0.0).alias("threshold"), "severity", "ts", "detected_by"))
     out = f"{root}/enriched"
     if not streams:
         return spark.createDataFrame([], schema)
