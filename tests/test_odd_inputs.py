@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vigil.operators import alerts, logs, templates
 from vigil.plans import jobs
 from vigil.sources import payloads, sinks
+from vigil.streaming import queries
 
 T0 = dt.datetime(2026, 3, 2, 12, 30, 30)
 LINES = "seq long, ts timestamp, ts_ns long, message string, labels string"
@@ -98,3 +99,11 @@ def test_messages_name_every_alert(spark):
     assert "<pre>GET /a &amp; b</pre>" in message.message and "h&lt;1&gt;" in message.message
     prompt, = alerts.digest_prompts(df).collect()
     assert [json.loads(x)["containers"] for x in prompt.prompt.split("\n") if x.startswith("{")] == [["db"], ["api"]]
+
+
+def test_a_stream_without_closed_runs_gives_an_empty_table(spark, scratch):
+    schema = "seq long, ts timestamp, ts_ns long, received_at timestamp, host string, container string, source string, compose_service string, message string, labels string"
+    row = (1, T0, 0, T0, "h", "c", "stdout", None, "hello", "{}")
+    spark.createDataFrame([row], schema).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    out = queries.stream_template_alerts(spark, scratch)
+    assert out.count() == 0 and "template_id" in out.columns

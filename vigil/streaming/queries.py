@@ -166,14 +166,14 @@ def stream_webhook_intake(spark: SparkSession, base_dir: str, out: str | None =
     loop = ClosedWindowLoop(out, ["payload_id"], "received_at", DELAY_S, on_closed=each,
                             output_keys=["payload_id", "alert_pos"], every_batch=True)
     run_available_now(read_stream(spark, base_dir, "webhook_posts", WEBHOOK_SCHEMA), loop, f"{out}/_checkpoint")
-    return _output(spark, loop)
+    return _output(spark, loop, "id string, payload_id long, alert_pos int, service string, metric_id string, metric_desc string, severity string, "
+                   "ts timestamp, detected_by string")
 
 
-def _output(spark: SparkSession, loop: ClosedWindowLoop) -> DataFrame:
+def _output(spark: SparkSession, loop: ClosedWindowLoop, schema: str) -> DataFrame:
+    """The rows a stream has put out so far; an empty table before the first."""
     p = loop.path("output")
-    if not _exists(spark.range(1), p):
-        return None
-    return spark.read.parquet(p)
+    return spark.read.parquet(p) if _exists(spark.range(1), p) else spark.createDataFrame([], schema)
 
 
 # ------------------------------------------------------------------ closed runs
@@ -211,9 +211,7 @@ def stream_silent_containers(spark: SparkSession, base_dir: str) -> DataFrame:
 
     loop = ClosedWindowLoop(out, ["seq"], "ts", DELAY_S, RUN_S, closed, ["host", "run_start", "container"])
     run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA), loop, f"{out}/_checkpoint")
-    res = _output(spark, loop)
-    return res if res is not None else spark.createDataFrame(
-        [], "host string, run_start timestamp, container string, severity string, message string")
+    return _output(spark, loop, "host string, run_start timestamp, container string, severity string, message string")
 
 
 def _latest_state(spark: SparkSession, loop: ClosedWindowLoop, batch_id: int) -> DataFrame | None:
@@ -256,7 +254,8 @@ def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int |
 
     loop = ClosedWindowLoop(out, ["seq"], "ts", DELAY_S, RUN_S, closed, ["host", "run_start", "template_id"])
     run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA, max_files), loop, f"{out}/_checkpoint")
-    return _output(spark, loop)
+    return _output(spark, loop, "host string, run_start timestamp, type string, template_id string, template string, containers array<string>, "
+                   "count long, avg_count long, sample string, severity string, message string")
 
 
 # ------------------------------------------------------------------ metric alerts
@@ -311,7 +310,8 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
 def stream_metric_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Detect metric anomalies tick by tick and suppress repeats, carrying history and last alerts."""
     loop = metric_alert_stream(spark, base_dir, run_dir(spark, "stream-metric-alerts"), max_files)
-    return _output(spark, loop)
+    return _output(spark, loop, "id string, service string, metric_id string, series_key string, value double, threshold double, severity string, "
+                   "ts timestamp, detected_by string")
 
 
 # ------------------------------------------------------------------ enrichment
