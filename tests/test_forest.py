@@ -36,3 +36,27 @@ def test_log_outliers_laws(spark):
     assert all(len(v) == 1 for v in by_vec.values())
     again = FO.log_outliers(df.repartition(3, F.col("seq")), ["host", "report_hour"], ["a", "b"])
     assert {r["seq"]: r["is_anomaly"] for r in again.collect()} == got
+
+
+def test_each_tree_samples_the_whole_of_a_large_window(spark):
+    n = 30_000
+    keys = np.arange(n) * 7919
+    order = FO.tree_order(keys)
+    first = np.argsort(order, axis=0)[:FO.MAX_SAMPLES]
+    kept = FO.near_the_front(keys, np.full(n, n))
+    assert kept[first].all() and len(np.unique(first)) > 15_000
+    assert FO.near_the_front(keys[:500], np.full(500, 500)).all()
+    # an extreme line among more lines than all trees together can hold
+    df = spark.range(n).selectExpr("id as seq", "'h' as host", "0 as report_hour", "if(id = 77, 9000D, 40D + id % 400) as a")
+    got = FO.log_outliers(df, ["host", "report_hour"], ["a"])
+    assert got.count() == n and got.where("seq = 77").first()["is_anomaly"]
+    assert got.where("is_anomaly").count() <= 0.05 * n + 1
+
+
+def test_cutoff_equals_the_quantile_of_all_lines(spark):
+    scores = [(0.1, 3), (0.2, 1), (0.5, 4), (0.9, 2)]
+    scored = spark.createDataFrame([("h", s, n) for s, n in scores], "host string, score double, _n long")
+    lines = spark.createDataFrame([("h", 10)], "host string, _lines long")
+    for q in (0.0, 0.3, 0.75, 0.95, 1.0):
+        want = np.percentile(np.repeat(*map(np.array, zip(*scores))), 100 * q)
+        assert abs(FO.weighted_quantile(scored, lines, ["host"], q).first()["_cut"] - want) < 1e-12

@@ -9,13 +9,13 @@ path length is its leaf depth plus ``c(leaf size)`` and its score is
 strictly above the ``1 - contamination`` quantile (linear interpolation) of
 the scores of all points, so ties can flag fewer.
 
-Log windows (:func:`log_outliers`) are fitted on a bounded training pool:
-the lines of a window with the smallest seeded hash of ``seq``, at most
-``trees * psi`` of them. A uniform subsample of a uniform sample is uniform,
-so every tree still sees a uniform subsample of the window. Only distinct
-feature vectors are scored, with their line counts as weights for the
-cutoff; identical lines therefore always share a label, and the work grows
-with the number of distinct vectors, not lines.
+Log windows (:func:`log_outliers`) may hold any number of lines. Each tree takes
+the ``psi`` lines of the window with the smallest hash of ``seq`` and tree, so it
+samples the whole window whatever its size; lines that are too high up for every
+tree are left out before anything is shuffled. Only distinct feature vectors are
+scored, with their line counts as weights for the cutoff; identical lines
+therefore always share a label, and the work grows with the number of distinct
+vectors, not lines.
 
 Metric histories (:func:`rolling_outliers`) are one-dimensional and short
 (at most 60 points), so each row is refitted independently inside
@@ -28,11 +28,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.operators.common import top_k
-
 EULER_GAMMA = 0.5772156649015329
 N_TREES = 100
 MAX_SAMPLES = 256
@@ -51,15 +50,32 @@ def avg_path_length(n):
     return out
 
 
-def fit_forest(x: np.ndarray, seed: int, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES) -> dict:
-    """Grow a forest on ``x`` (n points, d features), level by level over all trees."""
-    n, d = x.shape
-    psi = min(max_samples, n)
+def tree_order(keys: np.ndarray, n_trees: int = N_TREES) -> np.ndarray:
+    """For every line key (rows) and tree (columns) a 64-bit hash: the place of the line in the tree's order."""
+    z = keys.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, n_trees + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        z = (z ^ (z >> np.uint64(shift))) * np.uint64(factor)
+    return z ^ (z >> np.uint64(31))
+
+
+def near_the_front(keys: np.ndarray, lines: np.ndarray, n_trees: int = N_TREES, psi: int = MAX_SAMPLES) -> np.ndarray:
+    """Which lines may be among the first ``psi`` of some tree, given how many lines their windows have.
+
+    Twice ``psi`` lines a tree are expected to pass, so that fewer than ``psi`` do has a chance below 1e-30.
+    """
+    share = np.minimum(2.0 * psi / lines, 1.0)
+    keep = share == 1.0
+    rest = np.flatnonzero(~keep)
+    keep[rest] = tree_order(keys[rest], n_trees).min(axis=1) < share[rest] * 2.0**64
+    return keep
+
+
+def fit_forest(pts: np.ndarray, seed: int) -> dict:
+    """Grow a forest on ``pts`` (trees, points of each, features), level by level over all trees."""
+    n_trees, psi, d = pts.shape
     depth_limit = int(math.ceil(math.log2(psi))) if psi > 1 else 0
     n_nodes = 2 ** (depth_limit + 1) - 1
     rng = np.random.default_rng(seed)
-    sample = np.stack([rng.choice(n, psi, replace=False) for _ in range(n_trees)])
-    pts = x[sample]                                   # (T, psi, d)
     feat = np.full((n_trees, n_nodes), -1, dtype=np.int64)
     thr = np.zeros((n_trees, n_nodes))
     size = np.zeros((n_trees, n_nodes), dtype=np.int64)
@@ -135,29 +151,43 @@ def _window_seed(keys: pd.Series) -> int:
     return int(keys.iloc[0]) & 0x7FFFFFFF
 
 
+def weighted_quantile(scored: DataFrame, lines: DataFrame, window: list[str], q: float) -> DataFrame:
+    """``_cut``: the ``q`` quantile of each window's scores, every score counted ``_n`` times, by linear interpolation.
+
+    Running totals over the distinct scores find the two lines next to the quantile; no window's scores are held at once.
+    """
+    upto = F.sum("_n").over(Window.partitionBy(*window).orderBy("score").rowsBetween(Window.unboundedPreceding, 0))
+    at = (F.col("_lines") - 1) * F.lit(q)
+    totals = scored.groupBy(*window, "score").agg(F.sum("_n").alias("_n")).withColumn("_upto", upto).join(lines, window)
+    below, above = F.min(F.when(F.col("_upto") > F.floor(at), F.col("score"))), F.min(F.when(F.col("_upto") > F.ceil(at), F.col("score")))
+    part = F.first(at - F.floor(at))
+    return totals.groupBy(*window).agg((below + (above - below) * part).alias("_cut"))
+
+
 def log_outliers(feats: DataFrame, window: list[str], features: list[str], contamination: float = 0.05,
                  seed: int = SEED, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
                  vectors_per_task: int = 50_000) -> DataFrame:
     """Label every line of ``feats`` per ``window`` group.
 
-    Returns ``seq``, the window keys, ``score``, ``anomaly_score`` (-1 or 1)
-    and ``is_anomaly``.
+    ``seq`` tells the lines apart. Returns ``seq``, the window keys, ``score``,
+    ``anomaly_score`` (-1 or 1) and ``is_anomaly``.
     """
     from vigil.session import materialize
 
-    pool_size = n_trees * max_samples
-    # the narrow feature table feeds the pool, the distinct vectors and the final labels: write it once
+    # the narrow feature table feeds the samples, the distinct vectors and the final labels: write it once
     keyed = materialize(feats.select("seq", *window, *[F.col(f).cast("double").alias(f) for f in features]),
                         "forest-features")
-    wseed = F.xxhash64(*window, F.lit(seed))
-    pool = top_k(keyed.withColumn("_h", F.xxhash64("seq", F.lit(seed))), window,
-                 [F.col("_h"), F.col("seq")], pool_size, "_r")
+    lines = keyed.groupBy(*window).agg(F.count(F.lit(1)).alias("_lines"))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in keyed.schema.fields if f.name in window)
 
+    def front(batches):
+        for b in batches:
+            yield b.filter(pa.array(near_the_front(b["_key"].to_numpy(), b["_lines"].to_numpy(), n_trees, max_samples)))
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_h", "seq"], kind="stable")
-        x = pdf[features].to_numpy(dtype=float)
-        forest = fit_forest(x, _window_seed(pdf["_ws"]), n_trees, max_samples)
+        pdf = pdf.sort_values("_key")
+        first = np.argpartition(tree_order(pdf["_key"].to_numpy(), n_trees), min(max_samples, len(pdf)) - 1, axis=0)
+        forest = fit_forest(pdf[features].to_numpy(dtype=float)[first[:max_samples].T], _window_seed(pdf["_ws"]))
         out = {k: [pdf[k].iloc[0]] for k in window}
         out.update(feat=[forest["feat"].ravel().tolist()], thr=[forest["thr"].ravel().tolist()],
                    size=[forest["size"].ravel().tolist()], psi=[forest["psi"]],
@@ -167,7 +197,9 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
     forest_schema = (f"{key_schema}, feat array<bigint>, thr array<double>, size array<bigint>, "
                      "psi int, depth_limit int")
     n_parts = int(feats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forests = (pool.withColumn("_ws", wseed).repartition(n_parts, *window)
+    tagged = keyed.join(lines, window).select(*window, *features, "_lines", F.xxhash64("seq", F.lit(seed)).alias("_key"),
+                                              F.xxhash64(*window, F.lit(seed)).alias("_ws"))
+    forests = (tagged.mapInArrow(front, tagged.schema).repartition(n_parts, *window)
                .groupBy(*window).applyInPandas(fit, forest_schema))
 
     vectors = keyed.groupBy(*window, *features).agg(F.count(F.lit(1)).alias("_n"))
@@ -198,8 +230,8 @@ def log_outliers(feats: DataFrame, window: list[str], features: list[str], conta
     scored = (vectors.repartition(n_parts, *window, "_salt").groupBy(*window, "_salt")
               .cogroup(forests.repartition(n_parts, *window, "_salt").groupBy(*window, "_salt"))
               .applyInPandas(score, score_schema))
-    cut = scored.groupBy(*window).agg(
-        F.percentile("score", F.lit(1.0 - contamination), F.col("_n")).alias("_cut"))
+    scored = materialize(scored, "forest-scores")
+    cut = weighted_quantile(scored, lines, window, 1.0 - contamination)
     labelled = (scored.join(cut, window)
                 .withColumn("is_anomaly", F.col("score") > F.col("_cut"))
                 .select(*window, *features, "score", "is_anomaly"))
