@@ -108,3 +108,18 @@ def test_metric_status(spark):
     catalog = spark.createDataFrame([("m", -1.0), ("n", 5.0)], "metric_id string, threshold double")
     got = {r["metric_id"]: r["status"] for r in D.metric_status(values, catalog, T0).collect()}
     assert got == {"m": "OK", "n": "NO DATA"}
+
+
+def test_gauge_checks_select_series_by_label(spark):
+    from vigil.operators import checks as C
+
+    raw = (samples(spark, "queue_messages", '{"queue": "orders"}', [5, 7]).union(samples(spark, "queue_messages", '{"queue": "mail"}', [90, 90]))
+           .union(samples(spark, "unused", "{}", [1])))
+    catalog = spark.createDataFrame(
+        [("orders", "gauge", 'queue_messages{queue="orders"}'), ("any", "gauge", "queue_messages"), ("none", "gauge", None)],
+        "metric_id string, kind string, source_metric string")
+    catalog = catalog.selectExpr("*", "6D as threshold", "'warning' as severity", "'queue' as service", "'d' as metric_desc")
+    last = C.evaluate_checks(raw, catalog).where(F.col("ts") == F.lit(T0 + dt.timedelta(minutes=1)))
+    assert sorted((r["metric_id"], r["series_key"], r["value"]) for r in last.collect()) == [
+        ("any", "queue=mail", 90.0), ("any", "queue=orders", 7.0), ("orders", "queue=orders", 7.0)]
+    assert {r["name"] for r in C.needed_samples(raw, catalog).select("name").distinct().collect()} == {"queue_messages"}

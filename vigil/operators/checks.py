@@ -26,6 +26,13 @@ BUILTIN_CHECKS = [
     "pod_restarts",      # 1 h increase of kube_pod_container_status_restarts_total
 ]
 
+# Metrics that the built-in checks read.
+BUILTIN_METRICS = [
+    "node_cpu_seconds_total", "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes", "http_requests_total",
+    "http_request_duration_seconds_bucket", "node_filesystem_free_bytes", "node_filesystem_size_bytes",
+    "pg_stat_database_numbackends", "kube_pod_container_status_restarts_total",
+]
+
 CHECK_COLUMNS = ["metric_id", "series_key", "ts", "value", "threshold", "severity", "service", "metric_desc"]
 
 
@@ -84,21 +91,41 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     return cpu.unionByName(mem).unionByName(err).unionByName(p99).unionByName(disk).unionByName(db).unionByName(restarts)
 
 
+def gauge_sources(catalog: DataFrame) -> DataFrame:
+    """``metric_id, name, wanted`` of every ``gauge`` check.
+
+    A check's source metric is a name, or a name with label values as in ``queue_messages{queue="orders"}``; ``wanted``
+    holds those labels as pairs.
+    """
+    source = F.col("source_metric")
+    pairs = [F.regexp_extract_all(source, F.lit(r'(\w+)\s*=\s*"([^"]*)"'), F.lit(i)) for i in (1, 2)]
+    return catalog.filter(F.col("kind") == "gauge").select(
+        "metric_id", F.trim(F.substring_index(source, "{", 1)).alias("name"), F.arrays_zip(pairs[0].alias("label"), pairs[1].alias("text")).alias("wanted"))
+
+
 def gauge_values(ser: DataFrame, ticks: TS.Ticks, catalog: DataFrame) -> DataFrame:
-    """Instant values of every ``gauge`` check's source metric."""
-    gauges = catalog.filter(F.col("kind") == "gauge").select("metric_id", F.col("source_metric").alias("name"))
-    src = ser.join(bounded_broadcast(gauges.select("name").distinct()), "name", "left_semi")
-    vals = TS.instant_value(src, ticks)
-    return vals.join(bounded_broadcast(gauges), "name").select("metric_id", "series_key", "tick", "value")
+    """Instant values of every ``gauge`` check's source metric, of the series that have the check's label values."""
+    gauges = bounded_broadcast(gauge_sources(catalog))
+    has_labels = F.forall("wanted", lambda w: F.coalesce(F.col("labels")[w["label"]], F.lit("")) == w["text"])
+    checked = ser.join(gauges, "name").filter(has_labels)
+    # the check takes the place of the metric's name, so that two checks may read one metric
+    vals = TS.instant_value(checked.select(F.col("metric_id").alias("name"), "series_key", "ts", "value"), ticks)
+    return vals.select(F.col("name").alias("metric_id"), "series_key", "tick", "value")
+
+
+def needed_samples(samples: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The samples of metrics that some check reads; the names (one a check at most) are pushed down to the scan."""
+    gauges = [r["name"] for r in gauge_sources(catalog).select("name").distinct().collect()]
+    return samples.filter(F.col("name").isin(*BUILTIN_METRICS, *gauges))
 
 
 def evaluate_checks(samples: DataFrame, catalog: DataFrame, ticks: TS.Ticks | None = None) -> DataFrame:
     """Every catalog check's value per series and tick, tagged from the catalog."""
     from vigil.session import materialize
 
-    ser = materialize(TS.series(samples), "series")
     if ticks is None:
-        ticks = TS.tick_bounds(ser)
+        ticks = TS.tick_bounds(samples)
+    ser = materialize(TS.series(needed_samples(samples, catalog)), "series")
     vals = builtin_values(ser, ticks).unionByName(gauge_values(ser, ticks, catalog))
     cat = bounded_broadcast(catalog.select("metric_id", "kind", "threshold", "severity", "service", "metric_desc"))
     builtin = F.col("kind") == "builtin"
