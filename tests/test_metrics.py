@@ -122,4 +122,14 @@ def test_gauge_checks_select_series_by_label(spark):
     last = C.evaluate_checks(raw, catalog).where(F.col("ts") == F.lit(T0 + dt.timedelta(minutes=1)))
     assert sorted((r["metric_id"], r["series_key"], r["value"]) for r in last.collect()) == [
         ("any", "queue=mail", 90.0), ("any", "queue=orders", 7.0), ("orders", "queue=orders", 7.0)]
-    assert {r["name"] for r in C.needed_samples(raw, catalog).select("name").distinct().collect()} == {"queue_messages"}
+
+
+def test_selector():
+    from vigil.functions.labels import selector
+
+    assert selector("up") == ("up", []) and selector(" up { } ") == ("up", [])
+    assert selector('q{a="x,}{", b!="t" ,c=~"o|p.*"}') == ("q", [("a", "=", "x,}{"), ("b", "!=", "t"), ("c", "=~", "o|p.*")])
+    assert selector(r'q{a="say \"hi\""}')[1] == [("a", "=", 'say "hi"')]
+    for bad in ("", "q{", 'q{a="x"', "q{a=x}", 'q{a="x" b="y"}', 'q{a="x"}z', '{a="x"}'):
+        with pytest.raises(ValueError):
+            selector(bad)

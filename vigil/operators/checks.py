@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.labels import matches, selector
 from vigil.operators import timeseries as TS
 from vigil.sources.sinks import bounded_broadcast
 
@@ -91,32 +92,25 @@ def builtin_values(ser: DataFrame, ticks: TS.Ticks) -> DataFrame:
     return cpu.unionByName(mem).unionByName(err).unionByName(p99).unionByName(disk).unionByName(db).unionByName(restarts)
 
 
-def gauge_sources(catalog: DataFrame) -> DataFrame:
-    """``metric_id, name, wanted`` of every ``gauge`` check.
+def gauge_selectors(catalog: DataFrame) -> list[tuple[str, str]]:
+    """``(metric_id, selector)`` of the catalog's ``gauge`` checks; the catalog is a short list kept by people."""
+    rows = catalog.filter("kind = 'gauge' and source_metric is not null").select("metric_id", "source_metric").distinct().collect()
+    return sorted((r["metric_id"], r["source_metric"]) for r in rows)
 
-    A check's source metric is a name, or a name with label values as in ``queue_messages{queue="orders"}``; ``wanted``
-    holds those labels as pairs.
-    """
-    source = F.col("source_metric")
-    pairs = [F.regexp_extract_all(source, F.lit(r'(\w+)\s*=\s*"([^"]*)"'), F.lit(i)) for i in (1, 2)]
-    return catalog.filter(F.col("kind") == "gauge").select(
-        "metric_id", F.trim(F.substring_index(source, "{", 1)).alias("name"), F.arrays_zip(pairs[0].alias("label"), pairs[1].alias("text")).alias("wanted"))
-
-
-def gauge_values(ser: DataFrame, ticks: TS.Ticks, catalog: DataFrame) -> DataFrame:
-    """Instant values of every ``gauge`` check's source metric, of the series that have the check's label values."""
-    gauges = bounded_broadcast(gauge_sources(catalog))
-    has_labels = F.forall("wanted", lambda w: F.coalesce(F.col("labels")[w["label"]], F.lit("")) == w["text"])
-    checked = ser.join(gauges, "name").filter(has_labels)
-    # the check takes the place of the metric's name, so that two checks may read one metric
-    vals = TS.instant_value(checked.select(F.col("metric_id").alias("name"), "series_key", "ts", "value"), ticks)
-    return vals.select(F.col("name").alias("metric_id"), "series_key", "tick", "value")
 
+def selected_values(ser: DataFrame, ticks: TS.Ticks, selectors: list[tuple[str, str]]) -> DataFrame:
+    """Instant values of every series that a check selects, as ``(metric_id, series_key, tick, value)``.
 
-def needed_samples(samples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The samples of metrics that some check reads; the names (one a check at most) are pushed down to the scan."""
-    gauges = [r["name"] for r in gauge_sources(catalog).select("name").distinct().collect()]
-    return samples.filter(F.col("name").isin(*BUILTIN_METRICS, *gauges))
+    Selectors are a metric name with optional label matchers; two checks may select one series.
+    """
+    chosen = []
+    for metric_id, text in selectors:
+        name, matchers = selector(text)
+        chosen.append(F.when((F.col("name") == name) & matches(F.col("labels"), matchers), F.lit(metric_id)))
+    checks = F.array_compact(F.array(*chosen)) if chosen else F.array().cast("array<string>")
+    # the check takes the place of the metric's name
+    vals = TS.instant_value(ser.select(F.explode(checks).alias("name"), "series_key", "ts", "value"), ticks)
+    return vals.select(F.col("name").alias("metric_id"), "series_key", "tick", "value")
 
 
 def evaluate_checks(samples: DataFrame, catalog: DataFrame, ticks: TS.Ticks | None = None) -> DataFrame:
@@ -125,8 +119,10 @@ def evaluate_checks(samples: DataFrame, catalog: DataFrame, ticks: TS.Ticks | No
 
     if ticks is None:
         ticks = TS.tick_bounds(samples)
-    ser = materialize(TS.series(needed_samples(samples, catalog)), "series")
-    vals = builtin_values(ser, ticks).unionByName(gauge_values(ser, ticks, catalog))
+    gauges = gauge_selectors(catalog)
+    needed = F.col("name").isin(*BUILTIN_METRICS, *[selector(text)[0] for _, text in gauges])
+    ser = materialize(TS.series(samples.filter(needed)), "series")
+    vals = builtin_values(ser, ticks).unionByName(selected_values(ser, ticks, gauges))
     cat = bounded_broadcast(catalog.select("metric_id", "kind", "threshold", "severity", "service", "metric_desc"))
     builtin = F.col("kind") == "builtin"
     out = vals.join(cat, "metric_id").filter(builtin & F.col("metric_id").isin(*BUILTIN_CHECKS) | (F.col("kind") == "gauge"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import text as T
-from vigil.functions.labels import label, label_map
+from vigil.functions.labels import label_map, matches
 from vigil.functions.time import floor_ts
 
 HOUR = 3600
@@ -115,22 +115,7 @@ def match_labels(logs: DataFrame, matchers: list[tuple[str, str, str]] | None =
     """
     if matchers is None:
         matchers = [("job", "=", "docker"), ("service", "=~", "api|payments")]
-    m = label_map("labels")
-    cond = F.lit(True)
-    for key, op, value in matchers:
-        v = label(m, key, "")
-        if op == "=":
-            c = v == F.lit(value)
-        elif op == "!=":
-            c = v != F.lit(value)
-        elif op == "=~":
-            c = v.rlike("(?Ud)^(?:" + value + r")\z")
-        elif op == "!~":
-            c = ~v.rlike("(?Ud)^(?:" + value + r")\z")
-        else:
-            raise ValueError(f"unknown matcher op {op!r}")
-        cond = cond & c
-    return logs.filter(cond).select("seq", "ts", "host", "container", "message")
+    return logs.filter(matches(label_map("labels"), matchers)).select("seq", "ts", "host", "container", "message")
 
 
 def log_rate(logs: DataFrame, range_s: int = 300, step_s: int = 60) -> DataFrame:
