@@ -39,7 +39,7 @@ def test_silent_containers_stream_equals_batch(spark, sf0001):
 
 def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, scratch):
     """Samples split into four files and read one file per trigger: carried history,
-    forest seeds and cooldown state must give the batch alerts on every closed tick."""
+    forest seeds and cooldown state must give the batch alerts on every tick; a restart adds none."""
     import shutil
 
     from vigil.plans.jobs import metric_alerts
@@ -54,12 +54,13 @@ def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, sc
         part = raw.filter((F.col("ts") >= F.lit(lo)) & ((F.col("ts") < F.lit(lo + span)) if i < 3 else F.lit(True)))
         part.coalesce(1).write.mode("append").parquet(folder)
     shutil.copy(f"{sf0001}/check_catalog.parquet", f"{scratch}/check_catalog.parquet")
-    got = S.stream_metric_alerts(spark, scratch, max_files=1)
-    last_tick = (bounds[1] - dt.timedelta(hours=4)).replace(second=0, microsecond=0)
+    got = S.stream_metric_alerts(spark, scratch, max_files=1, out=f"{scratch}/out")
     catalog = tables.lookup(spark, sf0001, "check_catalog")
-    want = metric_alerts(raw, catalog).filter(F.col("ts") <= F.lit(last_tick))
+    want = metric_alerts(raw, catalog)
     cols = ["id", "metric_id", "series_key", "ts", "detected_by"]
-    assert keyset(got, cols) == keyset(want, cols)
+    expected = keyset(want, cols)
+    assert keyset(got, cols) == expected
+    assert keyset(S.stream_metric_alerts(spark, scratch, max_files=1, out=f"{scratch}/out"), cols) == expected
 
 
 def test_template_stream_over_several_batches_equals_batch(spark, sf001, scratch):

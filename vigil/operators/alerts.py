@@ -170,30 +170,31 @@ def rule_based_rca(alerts: DataFrame, rules: DataFrame) -> DataFrame:
     return j.select("id", s).select("id", "rca.*")
 
 
+def with_analysis(rows: DataFrame) -> DataFrame:
+    """Add ``source`` and ``rca``: the fields of the JSON object in ``reply``, or the struct ``rules`` where there is none.
+
+    A field that the object lacks is null.
+    """
+    obj = F.regexp_extract(strip_ws(F.col("reply")), r"(?s)\{.*\}", 0)
+    v = F.col("_v")
+    rows = rows.withColumn("_v", F.try_parse_json(F.when(F.col("reply").isNotNull() & (obj != ""), obj)))
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    steps = F.when(F.schema_of_variant(F.try_variant_get(v, "$.remediation", "variant")).isin("ARRAY<STRING>", "ARRAY<VOID>"),
+                   F.try_variant_get(v, "$.remediation", "array<string>"))
+    read = {c: steps if c == "remediation" else F.try_variant_get(v, f"$.{c}", "string") for c in RCA_FIELDS}
+    rca = F.struct(*[F.when(is_obj, read[c]).otherwise(F.col("rules")[c]).alias(c) for c in RCA_FIELDS])
+    return rows.withColumns({"source": F.when(is_obj, F.lit("model")).otherwise(F.lit("rules")), "rca": rca}).drop("_v")
+
+
 def parse_rca(replies: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Model replies read into RCA fields, or the rule-based analysis when unreadable."""
-    text = strip_ws(F.col("reply"))
-    obj = F.regexp_extract(text, r"(?s)\{.*\}", 0)
-    v = F.try_parse_json(F.when(F.col("reply").isNotNull() & (obj != ""), obj))
-    base = replies.select("reply_id", "metric_id", "service", v.alias("v"))
-    is_obj = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
-    rem_v = F.try_variant_get(F.col("v"), "$.remediation", "variant")
-    rem_ok = F.schema_of_variant(rem_v).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    rem = F.when(rem_ok, F.try_variant_get(F.col("v"), "$.remediation", "array<string>"))
-
-    def field(name: str) -> Column:
-        return F.try_variant_get(F.col("v"), f"$.{name}", "string")
-
     cat = bounded_broadcast(catalog.select("metric_id", "threshold"))
-    r = bounded_broadcast(rules.select("metric_id", "root_cause", "first_fix").withColumnRenamed(
-        "root_cause", "rule_cause"))
-    j = base.join(cat, "metric_id", "left").join(r, "metric_id", "left")
-    fb = rule_rca_struct(F.col("metric_id"), F.col("service"), F.coalesce(F.col("threshold"), F.lit(0.0)),
-                         F.col("rule_cause"), F.col("first_fix"))
-    cols = ["root_cause", "affected_component", "layer", "confidence", "estimated_fix_time"]
-    out = [F.when(is_obj, field(c)).otherwise(fb[c]).alias(c) for c in cols]
-    return j.select("reply_id", F.when(is_obj, F.lit("model")).otherwise(F.lit("rules")).alias("source"),
-                    *out[:4], F.when(is_obj, rem).otherwise(fb["remediation"]).alias("remediation"), out[4])
+    r = bounded_broadcast(rules.select("metric_id", F.col("root_cause").alias("rule_cause"), "first_fix"))
+    j = replies.select("reply_id", "metric_id", "service", "reply").join(cat, "metric_id", "left").join(r, "metric_id", "left")
+    fallback = rule_rca_struct(F.col("metric_id"), F.col("service"), F.coalesce(F.col("threshold"), F.lit(0.0)),
+                               F.col("rule_cause"), F.col("first_fix"))
+    fields = ["root_cause", "affected_component", "layer", "confidence", "remediation", "estimated_fix_time"]
+    return with_analysis(j.withColumn("rules", fallback)).select("reply_id", "source", *[F.col("rca")[c].alias(c) for c in fields])
 
 
 def split_global(global_to: str) -> list[str]:
@@ -277,6 +278,29 @@ SEVERITY_ICON = {"critical": "🔴", "warning": "🟡", "info": "🔵"}
 SEVERITY_COLOR = {"critical": "#dc3545", "warning": "#ffc107", "info": "#17a2b8"}
 
 
+# The analysis as a reader of an e-mail meets it; the remediation steps follow it.
+ANALYSIS_TITLES = {"root_cause": "Root cause", "confidence": "Confidence", "affected_component": "Affected component", "layer": "Layer",
+                   "blast_radius": "Impact", "why_now": "Why now", "prevention": "Prevention", "estimated_fix_time": "Time to fix",
+                   "related_metrics": "Related metrics", "runbook_hint": "Runbook"}
+
+
+def _last_lines() -> Column:
+    lines = F.coalesce(F.col("logs"), F.array().cast("array<string>"))
+    return F.slice(lines, F.greatest(F.size(lines) - 9, F.lit(1)), 10)
+
+
+def email_text() -> Column:
+    """The plain text of an alert's e-mail: what was measured, the whole analysis, the steps and the last log lines."""
+    steps = F.transform(F.col("rca.remediation"), lambda s, i: F.concat((i + 1).cast("string"), F.lit(". "), s))
+    return F.concat_ws(
+        "\n",
+        F.concat(F.lit("Alert "), "id", F.lit(": "), "metric_id", F.lit(" on "), "service"), F.col("metric_desc"),
+        F.format_string("Value: %.4f (threshold %.4f)", F.coalesce("value", F.lit(0.0)), F.coalesce("threshold", F.lit(0.0))),
+        F.concat(F.lit("Time: "), utc_text("ts"), F.lit(" UTC, detected by "), "detected_by"),
+        *[F.concat(F.lit(f"{title}: "), F.col("rca")[c]) for c, title in ANALYSIS_TITLES.items()],
+        F.lit("Remediation:"), F.array_join(steps, "\n"), F.lit("Recent logs:"), F.array_join(_last_lines(), "\n"))
+
+
 def email_outbox(alerts: DataFrame) -> DataFrame:
     """One outbox row per alert with recipients: subject, text and HTML body.
 
@@ -287,32 +311,20 @@ def email_outbox(alerts: DataFrame) -> DataFrame:
     icon = F.coalesce(*[F.when(sev == k, F.lit(v)) for k, v in SEVERITY_ICON.items()], F.lit("⚪"))
     color = F.coalesce(*[F.when(sev == k, F.lit(v)) for k, v in SEVERITY_COLOR.items()], F.lit("#6c757d"))
     steps = F.coalesce(F.col("rca.remediation"), F.array().cast("array<string>"))
-    numbered = F.transform(steps, lambda s, i: F.concat((i + 1).cast("string"), F.lit(". "), s))
-    n = F.coalesce(F.size("logs"), F.lit(0))
-    last10 = F.slice(F.coalesce(F.col("logs"), F.array().cast("array<string>")), F.greatest(n - 9, F.lit(1)), 10)
     subject = F.format_string("%s [%s] %s on %s", icon, F.upper(F.col("severity")), F.col("metric_id"),
                               F.col("service"))
-    text = F.concat_ws(
-        "\n",
-        F.format_string("Alert %s: %s", F.col("id"), F.coalesce(F.col("metric_desc"), F.col("metric_id"))),
-        F.format_string("Service: %s", F.col("service")),
-        F.format_string("Value: %.4f (threshold %.4f)", F.coalesce(F.col("value"), F.lit(0.0)),
-                        F.coalesce(F.col("threshold"), F.lit(0.0))),
-        F.format_string("Time: %s UTC, detected by %s", utc_text("ts"), F.col("detected_by")),
-        F.format_string("Root cause: %s (confidence %s)", F.col("rca.root_cause"), F.col("rca.confidence")),
-        F.lit("Remediation:"), F.array_join(numbered, "\n"),
-        F.lit("Recent logs:"), F.array_join(last10, "\n"))
-    log_items = F.array_join(F.transform(last10, lambda x: F.concat(
+    log_items = F.array_join(F.transform(_last_lines(), lambda x: F.concat(
         F.lit("<li><code>"), _html_escape(F.substring(x, 1, 200)), F.lit("</code></li>"))), "")
     step_items = F.array_join(F.transform(steps, lambda s: F.concat(F.lit("<li>"), _html_escape(s), F.lit("</li>"))), "")
     html = F.concat(
         F.lit('<html><body><div style="border-left:6px solid '), color, F.lit('">'),
         F.lit("<h2>"), icon, F.lit(" "), _html_escape(F.col("metric_id")), F.lit(" on "),
         _html_escape(F.col("service")), F.lit("</h2>"),
-        F.lit("<p>"), _html_escape(F.coalesce(F.col("rca.root_cause"), F.lit(""))), F.lit("</p>"),
+        F.lit("<dl>"), F.concat_ws("", *[F.concat(F.lit(f"<dt>{title}</dt><dd>"), _html_escape(F.col("rca")[c]), F.lit("</dd>"))
+                                         for c, title in ANALYSIS_TITLES.items()]), F.lit("</dl>"),
         F.lit("<ol>"), step_items, F.lit("</ol><ul>"), log_items, F.lit("</ul></div></body></html>"))
     return (alerts.filter(F.size(F.coalesce(F.col("recipients"), F.array().cast("array<string>"))) > 0)
-            .select("id", "recipients", subject.alias("subject"), text.alias("text_body"), html.alias("html_body")))
+            .select("id", "recipients", subject.alias("subject"), email_text().alias("text_body"), html.alias("html_body")))
 
 
 def remediation_plan(alerts: DataFrame, status: DataFrame) -> DataFrame:

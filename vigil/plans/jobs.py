@@ -8,18 +8,21 @@ stop adds no alert twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.functions.labels import matches, selector
 from vigil.functions.text import strip_ws
-
+from vigil.functions.time import utc_text
 from vigil.operators import alerts as A
 from vigil.operators import checks as C
 from vigil.operators import detectors as D
 from vigil.operators import logs as L
 from vigil.operators import reports as R
 from vigil.operators import templates as TP
+from vigil.operators import timeseries as TS
 from vigil.sources import payloads as P
 from vigil.sources.sinks import append_new, export_csv, write_once
 
@@ -92,13 +95,10 @@ def run_basic_report_job(lines: DataFrame, out_dir: str, csv_dir: str | None = "
 
 # ------------------------------------------------------------------ log alerts
 
-def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_dir: str | None = None,
-                      last_run=None) -> DataFrame:
-    """Log alerts over the given lines, continuing from ``state_dir`` when given.
+def write_log_alerts(lines: DataFrame, out_dir: str, state_dir: str | None = None, last_run=None) -> DataFrame:
+    """Write the log alerts of ``lines`` and the state for a later call, continuing from ``state_dir`` when given.
 
-    Writes ``alerts`` (idempotent), ``template_state``, ``container_state``
-    (containers of the last run), ``chat_digests`` and
-    ``remediation_plan`` under ``out_dir``.
+    ``alerts`` is appended to by key; ``template_state`` and ``container_state`` (containers of the last run) are the state.
     """
     from vigil.plans.template_queries import alerts_of
 
@@ -112,31 +112,75 @@ def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_d
     append_new(alerts.withColumn("_k", F.concat_ws("|", "type", F.coalesce("template_id", F.lit("")),
                                                    F.array_join("containers", ","))),
                apath, ["host", "run_start", "_k"])
-    alerts = spark.read.parquet(apath).drop("_k")
     write_once(TP.template_state(fold, stats, state), _p(out_dir, "template_state"))
     runs = TP.with_runs(lines).select("host", "container", "run_start")
     # a container that is missing from the last run has been reported by this call
     last_run = last_run or runs.agg(F.max("run_start")).first()[0]
     write_once(runs.where(F.col("run_start") == F.lit(last_run)).distinct(), _p(out_dir, "container_state"))
+    return spark.read.parquet(apath).drop("_k")
+
+
+def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_dir: str | None = None,
+                      last_run=None) -> DataFrame:
+    """Log alerts over the given lines, with their state, ``chat_digests`` and ``remediation_plan`` under ``out_dir``."""
+    alerts = write_log_alerts(lines, out_dir, state_dir, last_run)
     write_once(A.chat_digests(alerts), _p(out_dir, "chat_digests"))
     write_once(A.remediation_plan(alerts, status), _p(out_dir, "remediation_plan"))
     return alerts.select(*TP.LOG_ALERT_COLUMNS)
 
 
+def run_explained_log_alert_job(lines: DataFrame, ask: Ask, out_dir: str, state_dir: str | None = None, last_run=None) -> DataFrame:
+    """Log alerts with one plain chat message per host and run, which a model explains if it answers.
+
+    The model is not asked about a run in which the host has no lines. Its answers are stored before they are used.
+    """
+    alerts = write_log_alerts(lines, out_dir, state_dir, last_run)
+    key = ["host", "run_start"]
+    heard = TP.with_runs(lines).select(*key).distinct()
+    replies = write_once(ask(A.digest_prompts(alerts).join(heard, key, "left_semi")).select(*key, "reply"), _p(out_dir, "model_replies"))
+    kinds = {"silent_containers": "silent_container", "new_templates": "new_template", "spikes": "spike"}
+    runs = alerts.groupBy(*key).agg(*[F.count_if(F.col("type") == kind).alias(name) for name, kind in kinds.items()],
+                                    F.array_sort(F.collect_list(F.concat(F.lower("severity"), F.lit(": "), "message"))).alias("said"))
+    answer = F.nullif(strip_ws("reply"), F.lit(""))
+    message = F.concat_ws("\n", F.concat("host", F.lit(", five minutes from "), utc_text("run_start"), F.lit(" UTC")), F.array_join("said", "\n"),
+                          F.concat(F.lit("Likely cause: "), F.col("explanation")))
+    digests = runs.join(replies, key, "left").withColumn("explanation", answer).withColumn("message", message)
+    return write_once(digests.select(*key, *kinds, "explanation", "message"), _p(out_dir, "explained_digests"))
+
+
 # ------------------------------------------------------------------ metric and webhook alerts
 
-def enrich(alerts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFrame,
-           global_to: str = GLOBAL_TO) -> DataFrame:
-    """Attach relevant context lines, the rule-based analysis and recipients to alerts."""
-    from vigil.session import materialize
+#: What tells two alerts apart. Ids are short, so among very many alerts two may share one.
+ALERT_KEY = ["id", "service", "metric_id", "series_key", "ts", "detected_by"]
+
+#: Answers prompts: takes alerts with a ``prompt`` and returns them with a ``reply``, null where there is no answer.
+Ask = Callable[[DataFrame], DataFrame]
 
+
+def enrich(alerts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFrame, global_to: str = GLOBAL_TO,
+           ask: Ask | None = None, replies_path: str | None = None) -> DataFrame:
+    """Attach relevant context lines, the analysis (``source``, ``rca``) and recipients to alerts.
+
+    With ``ask``, a model is asked about every alert; its answers are stored in ``replies_path`` (a new shared folder by
+    default) before they are used, and a later run with that folder asks nothing again. An alert without a readable
+    answer, and every alert without ``ask``, gets the rule-based analysis. ``ask`` for a plain function of a prompt is
+    ``lambda prompts: explain_with_model(prompts, function)``.
+    """
+    from vigil.session import materialize, run_dir
+
+    alerts = alerts.withColumn("short_id", F.col("id")).withColumn("id", F.sha2(F.to_json(F.struct(*ALERT_KEY)), 256))
     ctx = materialize(A.context_logs(alerts, logs), "context")
     rel = A.relevant_logs(alerts, ctx)
-    rca = A.rule_based_rca(alerts, rules)
-    rca_s = rca.select("id", F.struct(*[F.col(c) for c in A.RCA_FIELDS]).alias("rca"))
+    rca = A.rule_based_rca(alerts, rules).select("id", F.struct(*[F.col(c) for c in A.RCA_FIELDS]).alias("rules"))
     rec = A.route_owners(alerts.select("service"), owners, global_to)
-    return (alerts.join(rel.select("id", "logs"), "id", "left").join(rca_s, "id", "left")
-            .join(rec, "service", "left"))
+    out = alerts.join(rel.select("id", "logs"), "id", "left").join(rca, "id", "left").join(rec, "service", "left")
+    if ask is None:
+        out = out.withColumn("source", F.lit("rules")).withColumnRenamed("rules", "rca")
+    else:
+        prompts = alerts.join(A.rca_prompts(alerts, ctx).select("id", "prompt"), "id")
+        replies = write_once(ask(prompts).select("id", "reply"), replies_path or run_dir(alerts.sparkSession, "model-replies"))
+        out = A.with_analysis(out.join(replies, "id", "left")).drop("reply", "rules")
+    return out.withColumn("id", F.col("short_id")).drop("short_id")
 
 
 def metric_alerts(samples: DataFrame, catalog: DataFrame, minutes: int = 15, with_forest: bool = True) -> DataFrame:
@@ -153,20 +197,20 @@ ENRICHED = ["id", "service", "metric_id", "series_key", "value", "threshold", "s
 def _write_outputs(enriched: DataFrame, out_dir: str, prefix: str) -> DataFrame:
     spark = enriched.sparkSession
     apath = _p(out_dir, f"{prefix}_anomalies")
-    append_new(enriched, apath, ["id"])
+    append_new(enriched, apath, ALERT_KEY)
     stored = spark.read.parquet(apath)
-    append_new(A.email_outbox(stored), _p(out_dir, f"{prefix}_outbox"), ["id"])
+    append_new(A.email_outbox(stored), _p(out_dir, f"{prefix}_outbox"), ["id", "text_body"])
     return stored
 
 
 def run_metric_check_job(samples: DataFrame, catalog: DataFrame, logs: DataFrame, rules: DataFrame,
-                         owners: DataFrame, out_dir: str, global_to: str = GLOBAL_TO) -> DataFrame:
-    """Evaluate checks, detect, suppress repeats, enrich, and write anomalies, outbox and recent alerts."""
+                         owners: DataFrame, out_dir: str, global_to: str = GLOBAL_TO, ask: Ask | None = None) -> DataFrame:
+    """Evaluate checks, detect, suppress repeats, enrich (with a model if given), and write anomalies, outbox and recent alerts."""
     alerts = metric_alerts(samples, catalog)
     apath = _p(out_dir, "emitted")
-    append_new(alerts, apath, ["id"])
+    append_new(alerts, apath, ALERT_KEY)
     alerts = samples.sparkSession.read.parquet(apath)
-    enriched = enrich(alerts, logs, rules, owners, global_to)
+    enriched = enrich(alerts, logs, rules, owners, global_to, ask, _p(out_dir, "metric_replies"))
     stored = _write_outputs(enriched, out_dir, "metric")
     recent = (stored.orderBy(F.col("ts").desc(), F.col("id")).limit(50)
               .select("id", "service", "metric_id", "value", "severity", "ts", F.col("rca.root_cause").alias("root_cause"),
@@ -178,8 +222,8 @@ def run_metric_check_job(samples: DataFrame, catalog: DataFrame, logs: DataFrame
 
 
 def run_webhook_alert_job(posts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFrame,
-                          out_dir: str, global_to: str = GLOBAL_TO) -> DataFrame:
-    """Firing webhook alerts enriched with context, rule-based cause and recipients; no cooldown."""
+                          out_dir: str, global_to: str = GLOBAL_TO, ask: Ask | None = None) -> DataFrame:
+    """Firing webhook alerts enriched with context, cause (from a model if given) and recipients; no cooldown."""
     spark = posts.sparkSession
     g, qg = P.normalize_webhooks(posts, "grafana")
     a, qa = P.normalize_webhooks(posts, "alertmanager")
@@ -187,8 +231,46 @@ def run_webhook_alert_job(posts: DataFrame, logs: DataFrame, rules: DataFrame, o
     from vigil.session import materialize
 
     alerts = materialize(P.webhook_alerts(posts).withColumn("series_key", F.lit(None).cast("string")), "webhooks")
-    enriched = enrich(alerts, logs, rules, owners, global_to)
+    enriched = enrich(alerts, logs, rules, owners, global_to, ask, _p(out_dir, "webhook_replies"))
     stored = _write_outputs(enriched, out_dir, "webhook")
     return stored.select("id", "service", "metric_id", "severity", "ts", "detected_by", "logs",
                          F.col("rca.root_cause").alias("root_cause"), F.col("rca.confidence").alias("confidence"),
                          "recipients")
+
+
+def run_model_analysis_job(alerts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFrame, ask: Ask, out_dir: str,
+                           global_to: str = GLOBAL_TO) -> DataFrame:
+    """Have a model analyse alerts of any kind, and write the anomalies and an e-mail with the whole analysis for each."""
+    stored = _write_outputs(enrich(alerts, logs, rules, owners, global_to, ask, _p(out_dir, "model_replies")), out_dir, "analysed")
+    return stored.select("id", "service", "metric_id", "severity", "ts", "source", "rca.*", "recipients", A.email_text().alias("body"))
+
+
+#: A check made by a user: metric_id, series selector, threshold, severity, service and description.
+CUSTOM_CHECKS = [
+    ("reports_queue", 'app_queue_depth{queue="reports"}', 500.0, "warning", "api", "Reports queue depth"),
+    ("shop_sessions", 'pg_stat_database_numbackends{datname=~"orders|pay.*",job!="test"}', 80.0, "warning", "database", "Shop database sessions"),
+]
+
+
+def run_custom_check_job(samples: DataFrame, owners: DataFrame, out_dir: str, checks: list[tuple] = CUSTOM_CHECKS,
+                         global_to: str = GLOBAL_TO) -> DataFrame:
+    """Alerts of user-defined checks after the cooldown, with recipients, written to ``custom_anomalies``.
+
+    A malformed selector raises an error before anything is written.
+    """
+    spark = samples.sparkSession
+    selectors = [(c[0], c[1]) for c in checks]
+    names = [selector(text)[0] for _, text in selectors]
+    for _, text in selectors:  # a regular expression that cannot be compiled fails here
+        spark.range(1).select(matches(F.create_map(F.lit(""), F.lit("")), selector(text)[1])).collect()
+    catalog = spark.createDataFrame(checks, "metric_id string, selector string, threshold double, severity string, service string, metric_desc string")
+    values = C.selected_values(TS.series(samples.filter(F.col("name").isin(names))), TS.tick_bounds(samples), selectors)
+    values = values.withColumn("value", TS.finite_or_null(F.col("value"))).withColumnRenamed("tick", "ts").join(F.broadcast(catalog.drop("selector")), "metric_id")
+    alerts = D.cooldown(D.detect(D.with_history(values), with_forest=False))
+    out = alerts.join(A.route_owners(alerts.select("service"), owners, global_to), "service", "left").select(*CUSTOM_COLUMNS)
+    path = _p(out_dir, "custom_anomalies")
+    append_new(out, path, ALERT_KEY)
+    return spark.read.schema(out.schema).parquet(path)
+
+
+CUSTOM_COLUMNS = ["id", "service", "metric_id", "series_key", "metric_desc", "value", "threshold", "severity", "ts", "detected_by", "recipients"]

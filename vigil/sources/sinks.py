@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +29,21 @@ def _exists(df: DataFrame, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> DataFrame:
+def new_rows(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys`` that is not yet in the table at ``path``; nulls count as equal."""
+    fresh = df.dropDuplicates(keys)
+    if not _exists(df, path):
+        return fresh
+    stored = df.sparkSession.read.parquet(path).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    return fresh.join(stored, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]), "left_anti")
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append only rows whose ``keys`` are not yet in the table at ``path``.
 
-    Rerunning with the same input, or a restart after a partial run, adds
-    nothing twice. Returns the rows that were appended.
+    Rerunning with the same input, or a restart after a partial run, adds nothing twice.
     """
-    spark = df.sparkSession
-    fresh = df.dropDuplicates(keys)
-    if _exists(df, path):
-        existing = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(existing, keys, "left_anti")
-    writer = fresh.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return fresh
+    new_rows(df, path, keys).write.mode("append").parquet(path)
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:

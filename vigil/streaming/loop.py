@@ -19,6 +19,7 @@ output folder, so it can:
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -91,9 +92,39 @@ class ClosedWindowLoop:
         append_new(spark.createDataFrame([(batch_id, new_max)], "batch_id long, max_us long"),
                    self.path("progress"), ["batch_id"])
 
-    def landed(self, spark) -> DataFrame | None:
-        p = self.path("landed")
-        return spark.read.parquet(p) if _exists(spark.range(1), p) else None
+    def landed(self, spark, since_us: int | None = None, before_us: int | None = None) -> DataFrame | None:
+        """The landed rows, or those with an event time in ``[since, before)``: only their days' files are opened."""
+        if not _exists(spark.range(1), self.path("landed")):
+            return None
+        rows, us, day = spark.read.parquet(self.path("landed")), F.unix_micros(self.ts_col), 86400 * MICROS
+        if since_us is not None:
+            rows = rows.where((F.col("event_date") >= F.date_from_unix_date(F.lit(since_us // day))) & (us >= since_us))
+        if before_us is not None:
+            rows = rows.where((F.col("event_date") <= F.date_from_unix_date(F.lit(before_us // day))) & (us < before_us))
+        return rows
+
+    def save_state(self, state: DataFrame, batch_id: int) -> None:
+        """Store what the batches after ``batch_id`` start from; a repeated batch leaves the first version in place."""
+        path = self.path(f"state/v={batch_id}-{uuid.uuid4().hex[:8]}")
+        state.write.parquet(path)
+        append_new(state.sparkSession.createDataFrame([(batch_id, path)], "batch_id long, path string"), self.path("state_index"), ["batch_id"])
+
+    def state_before(self, spark, batch_id: int | None) -> DataFrame | None:
+        """The state that the last batch before ``batch_id`` (default: the last of all) has stored."""
+        if not _exists(spark.range(1), self.path("state_index")):
+            return None
+        index = spark.read.parquet(self.path("state_index"))
+        last = (index if batch_id is None else index.where(F.col("batch_id") < batch_id)).orderBy(F.desc("batch_id")).first()
+        return spark.read.parquet(last["path"]) if last else None
+
+    def end(self, spark) -> None:
+        """Hand over what the watermark has not passed when the input has ended for good. Calling it again adds nothing."""
+        progress = self._progress(spark)
+        last = progress.agg(F.max("max_us")).first()[0] if progress is not None else None
+        if last is not None:
+            out = self.on_closed(self, spark, last - self.delay_us, last + 1, None, None)
+            if out is not None:
+                append_new(out, self.path("output"), self.output_keys)
 
 
 def run_available_now(stream: DataFrame, loop: ClosedWindowLoop, checkpoint: str) -> None:

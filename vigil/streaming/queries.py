@@ -29,15 +29,18 @@ from vigil.operators import detectors as D
 from vigil.operators import logs as L
 from vigil.operators import templates as TP
 from vigil.operators import timeseries as TS
-from vigil.session import ensure_utc, run_dir
+from vigil.session import ensure_utc, materialize, run_dir
 from vigil.sources import payloads as P
 from vigil.sources import tables
-from vigil.sources.sinks import _exists, append_new
+from vigil.sources.sinks import _exists, append_new, new_rows
 from vigil.streaming.loop import ClosedWindowLoop, run_available_now
 
 DELAY = "4 hours"
 DELAY_S = 4 * 3600
 RUN_S = 300
+COOLDOWN_MIN = 15
+#: Micro-batches of one run whose late lines are counted.
+MAX_BATCHES = 100_000
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -80,12 +83,19 @@ def read_stream(spark: SparkSession, base_dir: str, table: str, schema: T.Struct
     return r.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
 
-def _sink(df: DataFrame, out: str, mode: str = "append") -> DataFrame:
-    """Run a native stream to a parquet folder with availableNow and read the result."""
+def _sink(df: DataFrame, out: str) -> DataFrame:
+    """Run a native stream to a parquet folder with availableNow and read the result.
+
+    ``late`` gets the number of lines behind the watermark of each micro-batch, as the first stateful operator counts them.
+    """
     spark = df.sparkSession
-    q = (df.writeStream.format("parquet").outputMode(mode).option("checkpointLocation", f"{out}/_checkpoint")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", MAX_BATCHES)
+    q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start(f"{out}/data"))
     q.awaitTermination()
+    late = [(p["batchId"], sum(o["numRowsDroppedByWatermark"] for o in p["stateOperators"] if o["operatorName"].startswith("dedupe"))) for p in q.recentProgress]
+    counted = spark.createDataFrame(late, "batch_id long, late_rows long").groupBy("batch_id").agg(F.max("late_rows").alias("late_rows"))
+    append_new(counted, f"{out}/late", ["batch_id"])
     return spark.read.schema(df.schema).parquet(f"{out}/data")
 
 
@@ -96,33 +106,33 @@ def _deduped_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ native aggregations
 
-def stream_log_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_log_rate(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Lines per second per container over sliding 5-minute windows, emitted as windows close."""
     lines = _deduped_lines(spark, base_dir)
     agg = (lines.groupBy("host", "container", F.window("ts", "300 seconds", "60 seconds").alias("w"))
            .agg(F.count(F.lit(1)).alias("lines"))
            .select("host", "container", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "lines", (F.col("lines") / F.lit(300.0)).alias("rate")))
-    return _sink(agg, run_dir(spark, "stream-log-rate"))
+    return _sink(agg, out or run_dir(spark, "stream-log-rate"))
 
 
-def stream_severity_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_severity_counts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Lines per host, 300-second run and severity, emitted as runs close."""
     lines = L.line_features(_deduped_lines(spark, base_dir))
     agg = (lines.groupBy("host", F.window("ts", "300 seconds").alias("w"), "severity")
            .agg(F.count(F.lit(1)).alias("lines"))
            .select("host", F.col("w.start").alias("run_start"), "severity", "lines"))
-    return _sink(agg, run_dir(spark, "stream-severity"))
+    return _sink(agg, out or run_dir(spark, "stream-severity"))
 
 
-def stream_burst_alerts(spark: SparkSession, base_dir: str, over: int = 50) -> DataFrame:
+def stream_burst_alerts(spark: SparkSession, base_dir: str, over: int = 50, out: str | None = None) -> DataFrame:
     """Every container 10-second bucket holding more than ``over`` lines."""
     lines = _deduped_lines(spark, base_dir)
     agg = (lines.groupBy("host", "container", F.window("ts", "10 seconds").alias("w"))
            .agg(F.count(F.lit(1)).alias("burst_count"))
            .filter(F.col("burst_count") > over)
            .select("host", "container", F.col("w.start").alias("time_bucket"), "burst_count"))
-    return _sink(agg, run_dir(spark, "stream-bursts"))
+    return _sink(agg, out or run_dir(spark, "stream-bursts"))
 
 
 # ------------------------------------------------------------------ landing
@@ -133,17 +143,17 @@ def land_log_stream(spark: SparkSession, base_dir: str, out: str) -> ClosedWindo
     return loop
 
 
-def stream_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Land each log line once, counting rows already behind the watermark."""
-    loop = land_log_stream(spark, base_dir, run_dir(spark, "stream-log-ingest"))
+    loop = land_log_stream(spark, base_dir, out or run_dir(spark, "stream-log-ingest"))
     return loop.landed(spark).select(*[f.name for f in LOG_SCHEMA.fields])
 
 
-def stream_metric_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_metric_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Merge scraped samples once per series and time."""
     from vigil.functions.labels import label_map, series_key
 
-    out = run_dir(spark, "stream-metric-ingest")
+    out = out or run_dir(spark, "stream-metric-ingest")
     s = read_stream(spark, base_dir, "metric_samples", SAMPLE_SCHEMA)
     s = s.withColumn("series_key", series_key(label_map("labels")))
     loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S)
@@ -190,20 +200,16 @@ def _ts(us: int):
     return F.timestamp_micros(F.lit(us))
 
 
-def stream_silent_containers(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_silent_containers(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """One alert when a run closes with no line from a container active in the host's run before."""
-    out = run_dir(spark, "stream-silent")
+    out = out or run_dir(spark, "stream-silent")
     w = RUN_S * MICROS
 
     def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
         first, last = _closed_runs(prev_wm, new_wm)
         if first is not None and first > last:
             return None
-        lines = loop.landed(spark_)
-        lo = None if first is None else first - w
-        if lo is not None:
-            lines = lines.filter(F.col("ts") >= _ts(lo))
-        lines = lines.filter(F.col("ts") < _ts(last + w))
+        lines = loop.landed(spark_, None if first is None else first - w, last + w)
         silent = TP.silent_containers(lines, last_run=_ts(last))
         if first is not None:
             silent = silent.filter(F.col("run_start") >= _ts(first))
@@ -214,36 +220,20 @@ def stream_silent_containers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _output(spark, loop, "host string, run_start timestamp, container string, severity string, message string")
 
 
-def _latest_state(spark: SparkSession, loop: ClosedWindowLoop, batch_id: int) -> DataFrame | None:
-    idx = loop.path("state_index")
-    if not _exists(spark.range(1), idx):
-        return None
-    rows = (spark.read.parquet(idx).filter(F.col("batch_id") < batch_id)
-            .orderBy(F.col("batch_id").desc()).limit(1).collect())
-    return spark.read.parquet(rows[0]["path"]) if rows else None
-
-
-def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Mine each closed run and raise new-template and spike alerts, carrying baselines forward."""
-    out = run_dir(spark, "stream-templates")
+    out = out or run_dir(spark, "stream-templates")
     w = RUN_S * MICROS
 
     def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
         first, last = _closed_runs(prev_wm, new_wm)
         if first is not None and first > last:
             return None
-        lines = loop.landed(spark_)
-        if first is not None:
-            lines = lines.filter(F.col("ts") >= _ts(first))
-        lines = lines.filter(F.col("ts") < _ts(last + w))
-        state = _latest_state(spark_, loop, batch_id)
+        lines = loop.landed(spark_, first, last + w)
+        state = loop.state_before(spark_, batch_id)
         stats = TP.template_stats(lines, TP.mine_templates(lines))
         fold = TP.template_fold(stats, state)
-        new_state = TP.template_state(fold, stats, state)
-        path = loop.path(f"state/v={batch_id}-{uuid.uuid4().hex[:8]}")
-        new_state.write.parquet(path)
-        append_new(spark_.createDataFrame([(batch_id, path)], "batch_id long, path string"),
-                   loop.path("state_index"), ["batch_id"])
+        loop.save_state(TP.template_state(fold, stats, state), batch_id)
         n = TP.new_template_alerts(fold, stats).select(
             "host", "run_start", F.lit("new_template").alias("type"), "template_id", "template", "containers",
             "count", F.lit(None).cast("long").alias("avg_count"), "sample", "severity", "message")
@@ -261,8 +251,13 @@ def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int |
 # ------------------------------------------------------------------ metric alerts
 
 def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
-                        max_files: int | None = None) -> ClosedWindowLoop:
-    """Run the metric alert stream into ``out`` and return its loop."""
+                        max_files: int | None = None, end_of_input: bool = True) -> ClosedWindowLoop:
+    """Run the metric alert stream into ``out`` and return its loop.
+
+    A tick is evaluated when the watermark has passed it. The ticks then left are evaluated at the end of the input; a run
+    that more input will follow passes ``end_of_input=False``. State is the last values of each series; alerts before the
+    cooldown cannot silence any more and are not read.
+    """
     from vigil.functions.labels import label_map, series_key
     from vigil.operators.common import top_k
 
@@ -271,63 +266,59 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
     lookback = (3600 + 300 + 60) * MICROS
 
     def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
-        last_tick = (new_wm // step) * step
-        samples = loop.landed(spark_)
-        first_tick = samples.agg(F.min(F.unix_micros("ts"))).first()[0]
-        first_tick = (first_tick // step) * step
-        lo_tick = first_tick if prev_wm is None else max(first_tick, (prev_wm // step) * step + step)
+        last_tick = (new_wm - 1) // step * step
+        if prev_wm is None:
+            lo_tick = loop.landed(spark_).agg(F.min(F.unix_micros("ts"))).first()[0] // step * step
+        else:
+            lo_tick = -(-prev_wm // step) * step
         if lo_tick > last_tick:
             return None
-        window = samples.filter((F.col("ts") > _ts(lo_tick - lookback)) & (F.col("ts") <= _ts(last_tick)))
-        values = C.evaluate_checks(window.select("name", "labels", "ts", "value"), catalog,
-                                   TS.Ticks(lo_tick, last_tick))
-        vpath = loop.path("values")
-        if _exists(values, vpath):
-            prior = spark_.read.parquet(vpath).filter(F.col("ts") < _ts(lo_tick))
-            prior = top_k(prior, ["metric_id", "series_key"], [F.col("ts").desc()], D.HISTORY, "_r").drop("_r")
-            allv = prior.unionByName(values.filter(F.col("value").isNotNull()))
-        else:
-            allv = values.filter(F.col("value").isNotNull())
-        hist = D.with_history(allv).filter(F.col("ts") >= _ts(lo_tick))
-        detected = D.detect(hist, with_forest=True)
+        window = loop.landed(spark_, lo_tick - lookback, last_tick + 1)
+        values = materialize(C.evaluate_checks(window.select("name", "labels", "ts", "value"), catalog, TS.Ticks(lo_tick, last_tick))
+                             .where("value is not null"), "tick-values")
+        prior = loop.state_before(spark_, batch_id)
+        known = values if prior is None else prior.unionByName(values)
+        if batch_id is not None:
+            loop.save_state(top_k(known, D.SERIES, [F.col("ts").desc()], D.HISTORY, "_r").drop("_r"), batch_id)
+        detected = D.detect(D.with_history(known).filter(F.col("ts") >= _ts(lo_tick)), with_forest=True)
         opath = loop.path("output")
         carried = None
         if _exists(values, opath):
             # a stopped batch may have written alerts of its own ticks, which must not silence themselves
-            carried = (spark_.read.parquet(opath).where(F.col("ts") < _ts(lo_tick)).groupBy("service", "metric_id").agg(F.max("ts").alias("ts")))
-        emitted = D.cooldown(detected, carried=carried)
-        append_new(values.filter(F.col("value").isNotNull()), vpath, ["metric_id", "series_key", "ts"])
+            recent = spark_.read.parquet(opath).where((F.col("ts") < _ts(lo_tick)) & (F.col("ts") > _ts(lo_tick - COOLDOWN_MIN * 60 * MICROS)))
+            carried = recent.groupBy("service", "metric_id").agg(F.max("ts").alias("ts"))
+        emitted = D.cooldown(detected, COOLDOWN_MIN, carried=carried)
         return emitted.select("id", "service", "metric_id", "series_key", "value", "threshold", "severity", "ts",
                               "detected_by")
 
     s = read_stream(spark, base_dir, "metric_samples", SAMPLE_SCHEMA, max_files)
     s = s.withColumn("series_key", series_key(label_map("labels")))
-    loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S, 60, closed, ["id"])
+    loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S, 60, closed, ["id", "service", "metric_id", "series_key", "ts"])
     run_available_now(s, loop, f"{out}/_checkpoint")
+    if end_of_input:
+        loop.end(spark)
     return loop
 
 
-def stream_metric_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_metric_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Detect metric anomalies tick by tick and suppress repeats, carrying history and last alerts."""
-    loop = metric_alert_stream(spark, base_dir, run_dir(spark, "stream-metric-alerts"), max_files)
+    loop = metric_alert_stream(spark, base_dir, out or run_dir(spark, "stream-metric-alerts"), max_files)
     return _output(spark, loop, "id string, service string, metric_id string, series_key string, value double, threshold double, severity string, "
                    "ts timestamp, detected_by string")
 
 
 # ------------------------------------------------------------------ enrichment
 
-def stream_enriched_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_enriched_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Detector and webhook alerts enriched with context, rule-based cause and recipients, once per id."""
-    from vigil.plans.jobs import GLOBAL_TO
+    from vigil.plans.jobs import ALERT_KEY, GLOBAL_TO, enrich
 
-    root = run_dir(spark, "stream-enriched")
+    root = out or run_dir(spark, "stream-enriched")
     logs_loop = land_log_stream(spark, base_dir, f"{root}/logs")
     metric_loop = metric_alert_stream(spark, base_dir, f"{root}/metric")
     stream_webhook_intake(spark, base_dir, f"{root}/webhooks")
     rules = tables.lookup(spark, base_dir, "rca_rules")
     owners = tables.lookup(spark, base_dir, "service_owners")
-    cols = ["id", "service", "metric_id", "metric_desc", "series_key", "value", "threshold", "severity", "ts",
-            "detected_by"]
     schema = T.StructType([
         T.StructField("id", T.StringType()), T.StructField("service", T.StringType()),
         T.StructField("metric_id", T.StringType()), T.StructField("metric_desc", T.StringType()),
@@ -356,17 +347,13 @@ def stream_enriched_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     def each(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         logs = logs_loop.landed(sp).select("seq", "ts", "ts_ns", "message", "labels")
-        fresh = batch.dropDuplicates(["id"])
-        if _exists(batch, f"{out}/anomalies"):
-            fresh = fresh.join(sp.read.parquet(f"{out}/anomalies").select("id"), "id", "left_anti")
-        from vigil.plans.jobs import enrich
-
+        fresh = new_rows(batch, f"{out}/anomalies", ALERT_KEY)
         enriched = enrich(fresh, logs, rules, owners, GLOBAL_TO)
         path = f"{out}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
         enriched.write.parquet(path)
         stored = sp.read.parquet(path)
-        append_new(stored, f"{out}/anomalies", ["id"])
-        append_new(A.email_outbox(stored), f"{out}/outbox", ["id"])
+        append_new(stored, f"{out}/anomalies", ALERT_KEY)
+        append_new(A.email_outbox(stored), f"{out}/outbox", ["id", "text_body"])
 
     q = (union.writeStream.foreachBatch(each).option("checkpointLocation", f"{out}/_checkpoint")
          .trigger(availableNow=True).start())
