@@ -84,6 +84,8 @@ def run_basic_report_job(lines: DataFrame, out_dir: str, csv_dir: str | None = "
                                                "container", F.substring(strip_ws("message"), 1, 80).alias("message"))
     per_container = (full.filter("is_anomaly").groupBy("host", "report_hour", "container")
                      .agg(F.count(F.lit(1)).alias("anomalies")))
+    most_first = Window.partitionBy("host", "report_hour").orderBy(F.desc("anomalies"), "container")
+    per_container = per_container.withColumn("rank", F.row_number().over(most_first))
     summary.write.mode("errorifexists").parquet(_p(out_dir, "summary"))
     flagged.write.mode("errorifexists").parquet(_p(out_dir, "flagged_lines"))
     per_container.write.mode("errorifexists").parquet(_p(out_dir, "anomalies_per_container"))

@@ -183,7 +183,6 @@ def land_metric_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = landed_samples(raw)
     path = run_dir(spark, "samples")
     append_new(landed, path, ["name", "series_key", "ts"])
-    append_new(landed, path, ["name", "series_key", "ts"])
     return spark.read.parquet(path).select("name", "series_key", "labels", "ts", "value")
 
 
