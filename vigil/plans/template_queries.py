@@ -4,7 +4,6 @@ over a data folder: each takes ``(spark, base_dir)``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
 from vigil.operators import templates as TP

@@ -10,7 +10,6 @@ copies before the exchange.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vigil.session import ensure_utc, table_path
 
