@@ -3,6 +3,7 @@
 import random
 
 import brute
+import pytest
 
 from vigil.llm import repeats
 
@@ -34,3 +35,19 @@ def test_passages_at_odd_places(spark, monkeypatch):
     want = brute.repeated_words(rows)
     assert set(want) == {*range(30), 100, 101, 102} and covered(df) == want
     assert covered(df.limit(0)) == {}
+
+
+@pytest.mark.parametrize("entries_per_task", [40, 150_000])
+def test_whole_copies_among_shortened_ones(spark, monkeypatch, entries_per_task):
+    monkeypatch.setattr(repeats, "TASK_ENTRIES", entries_per_task)
+    rng, rows = random.Random(3), []
+    word = lambda: f"w{rng.randrange(10**9)}"
+    for size in (50, 50, 50, 50, 55, 55, 60, 70):
+        notice = [word() for _ in range(size)]
+        for k in range(150):
+            cut = rng.randrange(1, size - 30)
+            kept = notice if k < 3 else notice[cut:] if k % 2 else notice[:-cut]
+            rows.append((len(rows), " ".join([word() for _ in range(30)] + kept + [word() for _ in range(30)])))
+    rng.shuffle(rows)
+    want = brute.repeated_words(rows)
+    assert covered(spark.createDataFrame(rows, "doc_id long, text string")) == want

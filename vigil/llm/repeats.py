@@ -12,30 +12,39 @@ a third of all documents still spreads over tasks. Neighbours in that order are
 compared and their match is extended to the right and to the left. As long
 passages keep a suffix every few words, a bounded stretch on either side is all
 that an entry carries.
+
+The longest match of an entry need not be with a neighbour. Where neighbours leave
+it open, each run of ``LEAST`` words around the anchor is looked up among all
+entries with that anchor. Anchors at the ends of a task's range can go on in other
+tasks; their runs are counted over all tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.words import ngrams, slices, words
+from vigil.llm.words import mixed, ngrams, slices, words
 from vigil.session import materialize
 
 #: Words of an anchor, and neighbouring anchors of which the smallest stays: passages from 50 words on are found.
 ANCHOR, WINDOW = 25, 26
+LEAST = ANCHOR + WINDOW - 1
 #: Words on either side of an anchor that an entry carries.
 SIDE = 25
 #: Bits of the table of shared anchors (8 MB), and entries that one task sorts and compares.
 TABLE_BITS, TASK_ENTRIES = 1 << 26, 150_000
 ENTRY = "key long, after binary, before binary, doc_id long, at int"
 _ENTRY = pa.schema([("key", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("doc_id", pa.int64()), ("at", pa.int32())])
-MATCH = "doc_id long, start int, end int, other long"
-_MATCH_OR_ENTRY = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other", pa.int64()),
-                             ("key", pa.int64()), ("after", pa.binary()), ("before", pa.binary()), ("at", pa.int32())])
+#: Matches have no ``run``; runs that other tasks may hold have no ``other``, and no ``start`` where they are matched already.
+MATCH_OR_RUN = "doc_id long, start int, end int, other long, run long"
+_MATCH_OR_RUN = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("other", pa.int64()), ("run", pa.int64())])
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _sliding(x: np.ndarray, width: int, smaller) -> np.ndarray:
@@ -120,8 +129,22 @@ def _equal_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(1)
 
 
-def neighbour_matches(t: pa.Table) -> pa.Table:
-    """What neighbours of different documents in suffix order share with an entry, from the least length on.
+def _runs(key: np.ndarray, after: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every run of ``LEAST`` words that holds the anchor: words before it, entries that have such a run, and its hashes."""
+    sums = []
+    for side in (after, before):
+        total = np.zeros((len(key), SIDE + 1), np.uint64)
+        for k in range(SIDE):
+            total[:, k + 1] = (total[:, k] + side[:, k]) * _FACTOR
+        sums.append(total)
+    for left in range(LEAST - ANCHOR + 1):
+        right = LEAST - ANCHOR - left
+        whole = np.flatnonzero((after[:, right - 1] != 0 if right else True) & (before[:, left - 1] != 0 if left else np.ones(len(key), bool)))
+        yield left, whole, mixed(mixed(key[whole].view(np.uint64) + sums[0][whole, right]) + sums[1][whole, left] + np.uint64(left))
+
+
+def matches(t: pa.Table, ranged: bool) -> pa.Table:
+    """What entries of different documents share, from the least length on, and the runs that other tasks may hold if ``ranged``.
 
     All matches of an entry hold its anchor, so their union is one stretch and one row.
     """
@@ -140,13 +163,42 @@ def neighbour_matches(t: pa.Table) -> pa.Table:
             real[real] = k[other[real]] == k[real]
             i, j = order[real], order[other[real]]
             right, left = _equal_words(after[i], after[j]), _equal_words(before[i], before[j])
-            long = left + right + ANCHOR >= ANCHOR + WINDOW - 1
+            long = left + right + ANCHOR >= LEAST
             i, j, left, right = i[long], j[long], left[long], right[long]
             start[i] = np.minimum(start[i], at[i] - left)
             end[i] = np.maximum(end[i], at[i] + ANCHOR + right)
             partner[i] = np.minimum(partner[i], doc[j])
+    _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+    at_edge = ((key == key.min()) | (key == key.max())) & ranged
+    unsure = (start > at - SIDE) | (end < at + ANCHOR + SIDE)
+    # two entries are neighbours, so that their comparison decides
+    chosen = np.flatnonzero(at_edge | (np.bincount(group, unsure)[group] > 0) & (size[group] > 2))
+    chosen = chosen[np.argsort(doc[chosen], kind="stable")]
+    found = []
+    for left, whole, run in _runs(key[chosen], after[chosen].astype(np.uint64), before[chosen].astype(np.uint64)):
+        if not len(whole):
+            continue
+        order = np.argsort(run, kind="stable")
+        i, run = chosen[whole[order]], run[order]
+        first = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1])))
+        length = np.diff(np.append(first, len(run)))
+        low, high = doc[i[first]], doc[i[first + length - 1]]
+        shared = np.repeat(low < high, length)
+        j, other = i[shared], np.where(doc[i] == np.repeat(low, length), np.repeat(high, length), np.repeat(low, length))[shared]
+        start[j] = np.minimum(start[j], at[j] - left)
+        end[j] = np.maximum(end[j], at[j] - left + LEAST)
+        partner[j] = np.minimum(partner[j], other)
+        alone, both = ~shared & at_edge[i], first[(low < high) & at_edge[i[first]]]
+        found.append((doc[i[alone]], at[i[alone]] - left, run[alone], np.ones(alone.sum(), bool)))
+        for ends in (low, high):
+            found.append((ends[np.searchsorted(first, both)], np.zeros(len(both), np.int64), run[both], np.zeros(len(both), bool)))
     hit = end > 0
-    return pa.table({"doc_id": doc[hit], "start": pa.array(start[hit], pa.int32()), "end": pa.array(end[hit], pa.int32()), "other": partner[hit]})
+    out = [pa.table([doc[hit], start[hit], end[hit], partner[hit], pa.nulls(hit.sum(), pa.int64())], names=_MATCH_OR_RUN.names).cast(_MATCH_OR_RUN)]
+    if ranged and found:
+        docs, begin, run, is_open = map(np.concatenate, zip(*found, strict=True))
+        none = pa.nulls(len(docs), pa.int32())
+        out.append(pa.table([pa.array(docs), pa.array(begin, pa.int32(), mask=~is_open), none, none.cast(pa.int64()), run.view(np.int64)], schema=_MATCH_OR_RUN))
+    return pa.concat_tables(out)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,31 +210,24 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     table, size = shared_anchors(docs)
-    found, tasks = entries(docs, table), 1 + size // TASK_ENTRIES
+    suffixes, tasks = entries(docs, table), 1 + size // TASK_ENTRIES
     order = ["key", "after", "before", "doc_id", "at"]
 
     def compare(batches):
         rows = [b for b in batches if b.num_rows]
         if rows:
-            t = pa.Table.from_batches(rows)
-            # the first and last entry also go on, to meet their neighbours in the next task's range
-            ends = pa.concat_tables([t.slice(0, 1), t.slice(len(t) - 1, 1)])
-            both = pa.concat_tables([neighbour_matches(t), ends], promote_options="default")
-            yield from both.select(_MATCH_OR_ENTRY.names).cast(_MATCH_OR_ENTRY).to_batches()
-
-    ranged = found.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks > 1 else found.coalesce(1).sortWithinPartitions(*order)
-    compared = materialize(ranged.mapInArrow(compare, f"{MATCH}, key long, after binary, before binary, at int"), "suffix-matches")
-    ends = compared.where("key is not null").select(*order).repartition(1)
-
-    def compare_ends(batches):
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            yield from neighbour_matches(pa.Table.from_batches(rows)).to_batches()
-
-    matches = compared.where("key is null").select("doc_id", "start", "end", "other").union(ends.mapInArrow(compare_ends, MATCH)).distinct()
+            yield from matches(pa.Table.from_batches(rows), tasks > 1).to_batches()
+
+    ranged = (suffixes.repartitionByRange(tasks, *order) if tasks > 1 else suffixes.coalesce(1)).sortWithinPartitions(*order)
+    compared = materialize(ranged.mapInArrow(compare, MATCH_OR_RUN), "suffix-matches")
+    runs = compared.where("run is not null")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    across = runs.where("start is not null").join(shared, "run").select(
+        "doc_id", "start", (F.col("start") + LEAST).alias("end"), F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other"))
+    found = compared.where("run is null").select("doc_id", "start", "end", "other").union(across).distinct()
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (matches.withColumn("opens", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
+    return (found.withColumn("opens", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
             .withColumn("stretch", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "stretch").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other").alias("other_doc_id"))
             .select("doc_id", "start_word", "end_word", (F.col("end_word") - F.col("start_word")).alias("n_words"), "other_doc_id"))
