@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.llm import exact_copies, language, metric_join, packing, tiling
 from vigil.session import materialize, table_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in which a language can be recognised; texts without any letter go."""
-    model = language.train(docs)
-    return language.with_language(docs, model).where("lang_pred <> 'und'").select(*docs.columns)
+    """Documents with a letter in their text; none goes because nothing could be learned about its language."""
+    named = language.with_language(docs, language.train(docs))
+    return named.where((F.col("lang_pred") != "und") | F.rlike("text", F.lit(r"\p{L}"))).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

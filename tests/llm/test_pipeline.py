@@ -21,3 +21,10 @@ def test_stages_keep_clean_documents(spark, scratch):
         assert after.columns == docs.columns and sorted(r.doc_id for r in after.collect()) == kept, name
         docs = after
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == {2, 3, 8}
+
+
+def test_documents_without_labels_stay(spark, scratch):
+    rows = [(1, "the cat and the dog", None), (2, "12 345", None), (3, None, None), (4, "Ж", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_known_language(spark, docs, scratch)
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
