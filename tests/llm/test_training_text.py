@@ -28,6 +28,18 @@ def test_reordered_passages_are_caught(spark):
     assert tiling.contaminated(docs, benchmark.limit(0)).count() == 0 == tiling.contaminated(docs.limit(0), benchmark).count()
 
 
+def test_common_phrases_are_no_leak(spark):
+    parts = [" ".join(f"{name}{k}" for k in range(5)) for name in "abcdefgh"]
+    apart = (" " + "filler " * 500).join(parts[:5])
+    benchmark = spark.createDataFrame([(1, "what is the capital of Spain"), (2, " ".join(parts))], "item_id long, text string")
+    rows = [(1, "What is the capital of France?"), (2, "so what is the capital of spain then"), (3, apart), (4, " and then ".join(parts[4::-1])),
+            (5, apart + " " + " so ".join(parts[:4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.cover, r.tiles) for r in tiling.contaminated(docs, benchmark).collect()}
+    assert got == {(2, 1): (1.0, 1), (4, 2): (0.625, 5), (5, 2): (0.625, 5)}
+    assert sorted(r.doc_id for r in tiling.without_contaminated(docs, benchmark).collect()) == [1, 3]
+
+
 def test_tiles_are_greedy_and_disjoint():
     rng = np.random.default_rng(5)
     for _ in range(60):

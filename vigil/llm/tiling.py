@@ -10,7 +10,9 @@ happens against one bounded block of the benchmark at a time: the block goes to
 every task and no document is shuffled. A pair whose seeds cannot reach the
 threshold is dropped; for the others, running Karp-Rabin matching marks the
 longest unmarked common runs, again and again with shorter runs, and the marked
-share of the item decides.
+share of the item decides. Only tiles that lie near each other in the document
+count together, and a few common words are never enough: a short item has to be
+there whole.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from vigil.llm.words import mixed, ngrams, slices, words
 
 #: Words of the shortest tile, and the share of an item's words that tiles must cover.
 LEAST_TILE, LEAST_COVER = 5, 0.4
+#: Words that tiles must cover at least (all words of a shorter item), and the longest stretch of a document, in lengths of
+#: the item, whose tiles count together.
+LEAST_WORDS, STRETCH = 8, 3
 #: Bytes of benchmark text (by its sum) that one block may hold.
 BLOCK_BYTES = 8 << 20
 
@@ -121,23 +126,38 @@ class Block:
         distinct = np.unique(grams)
         lo, hi = np.searchsorted(self.seeds, distinct, "left"), np.searchsorted(self.seeds, distinct, "right")
         index = np.concatenate([np.arange(a, b) for a, b in zip(lo, hi, strict=True)])
-        near = np.zeros(end - begin, bool)
-        for k in range(self.seed):
-            near[hits - begin + k] = True
-        text = hashes[begin:end][near]
-        gaps = np.flatnonzero(np.diff(np.flatnonzero(near)) > 1) + 1
-        text = np.insert(text, gaps, 0)  # a word that no item has, so that no tile crosses what was left out
         for item in np.unique(self.owners[index]):
             h = self.items[item]
             could = np.zeros(len(h), bool)
-            places = self.places[index[self.owners[index] == item]]
+            mine = index[self.owners[index] == item]
+            places, need = self.places[mine], max(least_cover * len(h), min(len(h), LEAST_WORDS))
             for k in range(self.seed):
                 could[places + k] = True
-            if could.sum() >= least_cover * len(h):
-                found = tiles(h, text, self.seed)
-                cover = sum(t[2] for t in found) / len(h)
-                if cover >= least_cover:
-                    yield row, item, cover, len(found), max(t[2] for t in found)
+            if could.sum() >= need:
+                found = self._best_stretch(h, hashes[begin:end], hits[np.isin(grams, self.seeds[mine])] - begin, need)
+                if found:
+                    yield row, item, sum(found) / len(h), len(found), max(found)
+
+    def _best_stretch(self, item, text, hits, need) -> list[int]:
+        """Lengths of the tiles in the stretch of a text that covers most of an item; none when no stretch covers ``need`` words."""
+        last = np.searchsorted(hits, hits + STRETCH * len(item) - self.seed, "right")
+        words_to = np.cumsum(np.minimum(self.seed, np.diff(hits, prepend=hits[0] - self.seed)))
+        most = np.minimum(len(item), words_to[last - 1] - words_to + self.seed)
+        # a stretch that ends where the one before it does holds nothing new
+        starts = np.flatnonzero((np.diff(last, prepend=0) > 0) & (most >= need))
+        best, seen = [], set()
+        for k in starts[np.argsort(-most[starts], kind="stable")].tolist():
+            if most[k] <= sum(best):
+                break
+            near = np.unique(hits[k: last[k], None] + np.arange(self.seed))
+            # between the parts goes a word that no item has, so that no tile crosses what was left out
+            part = np.insert(text[near], np.flatnonzero(np.diff(near) > 1) + 1, 0)
+            if part.tobytes() not in seen:
+                seen.add(part.tobytes())
+                found = [t[2] for t in tiles(item, part, self.seed)]
+                if sum(found) >= max(need, sum(best) + 1):
+                    best = found
+        return best
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Block]:
