@@ -110,6 +110,16 @@ def test_each_participant_is_the_assistant_once(spark):
     assert sum(len(got[4, "a", p].learned) for p in range(4)) == 100
 
 
+def test_crowded_turns_are_split(spark):
+    rows = [(None, None if k % 2 else 3, "ab"[k % 3 % 2], f"text {k:04}") for k in range(1000)] + [(1, 500 * k, "a", str(k)) for k in range(3)]
+    got = perspectives.perspectives(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(7)).collect()
+    assert sorted((r.part, r.turns) for r in got if r.conv_id is None and r.perspective == "a") == [(p, 64) for p in range(15)] + [(15, 40)]
+    said = "".join(r.rendered for r in sorted(got, key=lambda r: r.part) if r.conv_id is None and r.perspective == "b")
+    order = sorted(rows[:1000], key=lambda r: (r[1] or -1, r[2], r[3]))
+    assert [line.removesuffix("<|im_end|>") for line in said.split("\n") if line.startswith("text")] == [r[3] for r in order]
+    assert [(r.part, r.turns) for r in got if r.conv_id == 1] == [(0, 3)]
+
+
 def test_archives_round_trip(spark, data_root):
     big = "<p>é</p>" * 400_000
     rows = [(1, "http://a", big), (2, "http://b\r\nX: y", big), (3, None, "small"), (4, "u", "small"), (5, "u", None), (6, "u", "z" * 1000), (7, "u", "z" * 1000),
