@@ -18,9 +18,13 @@ from vigil.session import materialize, table_path
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with a letter in their text; none goes because nothing could be learned about its language."""
+    """Documents with a letter in their text; those without a language label get the predicted one, if any was learned.
+
+    No document goes for its language or for a doubtful prediction.
+    """
     named = language.with_language(docs, language.train(docs))
-    return named.where((F.col("lang_pred") != "und") | F.rlike("text", F.lit(r"\p{L}"))).select(*docs.columns)
+    named = named.where((F.col("lang_pred") != "und") | F.rlike("text", F.lit(r"\p{L}")))
+    return named.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(*docs.columns)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -28,3 +28,10 @@ def test_documents_without_labels_stay(spark, scratch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.with_known_language(spark, docs, scratch)
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
+def test_missing_labels_are_predicted(spark, scratch):
+    rows = [(1, "the cat and the dog", "en"), (2, "ein Hund und eine Katze", "de"), (3, "the dog and the cat", None), (4, "eine Katze und ein Hund", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.with_known_language(spark, docs, scratch)
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
