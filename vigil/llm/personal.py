@@ -11,8 +11,8 @@ people write to get around patterns.
 Texts are tagged in overlapping windows, and all spans of a text are reconciled: one
 that lies whole inside some window wins over those that an edge cuts, a longer one
 over a shorter one, and cut ones that overlap are joined. A window with neither a
-digit nor an at sign holds no personal data of these kinds and is skipped. An added
-span has to pass the checks of its kind (parts up to 255, check digit, number of
+digit nor an at sign is skipped, so an address spelled with the words "at" and "dot"
+is not found. An added span has to pass the checks of its kind (parts up to 255, check digit, number of
 digits).
 """
 
