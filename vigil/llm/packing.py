@@ -27,8 +27,8 @@ from vigil.session import materialize
 
 #: Open sequences a task keeps, and leftovers merged by one task of the second pass.
 OPEN_SEQUENCES, MERGED_TOGETHER = 64, 20_000
-#: Chunks of text whose ids a worker remembers.
-REMEMBERED = 600_000
+#: Chunks of text whose ids a worker remembers, and the length from which a chunk is not remembered.
+REMEMBERED, LONG_CHUNK = 600_000, 10_000
 PIECE_FIELDS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                           ("doc_tokens", pa.int64()), ("bin", pa.int64()), ("offset", pa.int64()), ("open", pa.bool_())])
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, bin long, offset long, open boolean"
@@ -39,7 +39,8 @@ class TokenIds(dict):
 
     A byte-level BPE with the usual split pattern never joins a word with the white space behind it, so the ids
     of a text are those of its chunks in a row. The same vocabulary drives ``tiktoken``, which is several times
-    faster; a chunk that may hold a special token goes to ``tokenizers`` itself.
+    faster. A chunk that may hold a special token goes to ``tokenizers`` itself, as does a long one: ``tiktoken`` ends
+    with a stack overflow on a million spaces in a row.
     """
 
     PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,11 +60,13 @@ class TokenIds(dict):
         self.fast = tiktoken.Encoding("vocabulary", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
-        if any(s in chunk for s in self.special):
+        if len(chunk) >= LONG_CHUNK or any(s in chunk for s in self.special):
             ids = self.exact.encode(chunk, add_special_tokens=False).ids
         else:
             ids = self.fast.encode_ordinary(chunk)
         out = np.array(ids, "<u4").tobytes()
+        if len(chunk) >= LONG_CHUNK:
+            return out
         if len(self) >= REMEMBERED:
             self.clear()
         self[chunk] = out
