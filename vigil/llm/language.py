@@ -134,7 +134,7 @@ class Model:
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", id_col: str = "doc_id") -> Model | None:
     """A model from a bounded, reproducible sample of rows with a label; None when no row has one."""
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
+    rows = labelled.select(id_col, text_col, label_col).where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
     chosen = rows.select(id_col, label_col).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= SAMPLE_PER_LANGUAGE)
     chosen = chosen.orderBy("_rank", label_col).limit(SAMPLE_ROWS).select(F.col(id_col).alias("_id"))
@@ -166,7 +166,9 @@ def with_language(docs: DataFrame, model: Model | None, text_col: str = "text")
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
 
     A null text or one without any letter is ``und`` with score 0, as is every text when nothing could be learned.
+    Columns of ``docs`` that have one of the two names are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
     fields = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])

@@ -57,9 +57,9 @@ def with_record_types(pages: DataFrame) -> DataFrame:
 
     Of pages with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes the one with the largest id is the holder;
     rows repeated with that id are all stored. The groups are combined before the shuffle and only those with several
-    pages are joined back.
+    pages are joined back. Other columns of ``pages`` than ``page_id``, ``url`` and ``html`` are left out.
     """
-    keyed = (pages.withColumn("payload", F.encode(F.coalesce("html", F.lit("")), "UTF-8"))
+    keyed = (pages.select("page_id", "url", "html").withColumn("payload", F.encode(F.coalesce("html", F.lit("")), "UTF-8"))
              .withColumns({"full_bytes": F.length("payload").cast("long"), "full_digest": F.sha1("payload")}))
     groups = (keyed.where(F.col("full_bytes") >= LEAST_SHARED_BYTES).groupBy("full_digest")
               .agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"))
