@@ -30,6 +30,13 @@ def test_documents_without_labels_stay(spark, scratch):
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
 
 
+def test_columns_with_names_of_the_prediction_stay(spark, scratch):
+    rows = [(1, "the cat and the dog", "en", 5, "x", True), (2, "ein Hund und eine Katze", "de", 6, "y", None), (3, "12", None, 7, "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, lang_pred string, row boolean")
+    kept = corpus_pipeline.with_known_language(spark, docs, scratch)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [tuple(r) for r in rows[:2]]
+
+
 def test_missing_labels_are_predicted(spark, scratch):
     rows = [(1, "the cat and the dog", "en"), (2, "ein Hund und eine Katze", "de"), (3, "the dog and the cat", None), (4, "eine Katze und ein Hund", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

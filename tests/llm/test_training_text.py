@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -18,13 +19,14 @@ def test_reordered_passages_are_caught(spark):
     words = item.split()
     moved = " ".join(["and", *words[8:], "then", *words[:8], "end"])
     rows = [(1, "clean text " * 50, "a", 1), (2, moved.upper(), None, None), (3, None, None, None), (4, "", "b", 2),
-            (5, " ".join(words[:6]) + " and nothing else", "c", 3), (6, "x " * 30_000 + item + " y" * 30_000, "d", 4), (6, item, "d", 4)]
+            (5, " ".join(words[:6]) + " and nothing else", "c", 3), (6, "x " * 30_000 + item + " y" * 30_000, "d", 4), (6, item, "d", 4),
+            (7, " Too\nshort ", None, None), (8, "this is too short", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (7, item)], "item_id long, text string")
     got = sorted((r.doc_id, r.item_id, round(r.cover, 2), r.tiles) for r in tiling.contaminated(docs, benchmark).collect())
-    assert got == [(2, 7, 1.0, 2), (6, 7, 1.0, 1), (6, 7, 1.0, 1)]
+    assert got == [(2, 7, 1.0, 2), (6, 7, 1.0, 1), (6, 7, 1.0, 1), (7, 9, 1.0, 1)]
     kept = tiling.without_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 8]
     assert tiling.contaminated(docs, benchmark.limit(0)).count() == 0 == tiling.contaminated(docs.limit(0), benchmark).count()
 
 
@@ -56,12 +58,48 @@ def test_tiles_are_greedy_and_disjoint():
                 assert (a[i: i + 3] != b[j: j + 3]).any() or used_a[i: i + 3].any() or used_b[j: j + 3].any()
 
 
+def greedy_tiles(a, b, least):
+    """Lengths of the tiles by the textbook rule: mark the longest free common run, the first of equals, until none is left."""
+    free_a, free_b, out = [True] * len(a), [True] * len(b), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(a)):
+            for j in range(len(b)):
+                n = 0
+                while i + n < len(a) and j + n < len(b) and free_a[i + n] and free_b[j + n] and a[i + n] == b[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return out
+        free_a[i: i + n] = free_b[j: j + n] = [False] * n
+        out.append((i, j, n))
+
+
+def test_tiles_equal_the_textbook_rule():
+    rng = np.random.default_rng(6)
+    for _ in range(80):
+        a, b = (rng.integers(0, 3, rng.integers(0, 22)).astype(np.uint64) for _ in range(2))
+        assert tiling.tiles(a, b, 3) == greedy_tiles(a.tolist(), b.tolist(), 3)
+
+
+def test_repeated_words_cost_no_more_than_others():
+    def seconds(n):
+        began = time.process_time()
+        assert tiling.tiles(np.full(n, 7, np.uint64), np.full(3 * n, 7, np.uint64)) == [(0, 0, n)]
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(16_000) < 64 * max(seconds(1000), 0.002)
+
+
 def test_packed_pieces_hold_every_token_once(spark, documents):
     from tokenizers import Tokenizer
 
     df, rows = documents
     exact = Tokenizer.from_file(VOCABULARY)
-    odd = [(-1, "a  b\n\n <|endoftext|>x don't  "), (-2, None), (-3, "\u3000\x1c x\x85y  z"), (-4, "é" * 5000)]
+    odd = [(-1, "a  b\n\n <|endoftext|>x don't  "), (-2, None), (-3, "\u3000\x1c x\x85y  z"), (-4, "é" * 5000),
+           (-5, "a" + " " * 1_200_000 + "b"), (-6, "\n" * 1_200_000), (-7, "x" * 1_200_000)]
     df = df.select("doc_id", "text").unionByName(spark.createDataFrame(odd, "doc_id long, text string"))
     want = {d: [*exact.encode(t or "", add_special_tokens=False).ids, 1] for d, t in [*rows, *odd]}
     pieces, used = defaultdict(list), defaultdict(list)
@@ -138,6 +176,8 @@ def test_archives_round_trip(spark, data_root):
     got = warc.archive_round_trip(df).collect()
     assert len(got) == len(want) and {r[0]: tuple(r[1:]) for r in got} == want
     assert warc.archive_round_trip(df.limit(0)).count() == 0
+    clashing = df.limit(3).selectExpr("*", "1 as holder", "2 as payload", "3 as full_digest", "4 as full_bytes", "5 as n")
+    assert warc.archive_round_trip(clashing).count() == 3
 
 
 def test_chunks_carry_running_digests(spark, scratch):

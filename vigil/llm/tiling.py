@@ -12,7 +12,8 @@ threshold is dropped; for the others, running Karp-Rabin matching marks the
 longest unmarked common runs, again and again with shorter runs, and the marked
 share of the item decides. Only tiles that lie near each other in the document
 count together, and a few common words are never enough: a short item has to be
-there whole.
+there whole. An item too short for any tile is found where it is all that a
+document says.
 """
 
 from __future__ import annotations
@@ -51,37 +52,45 @@ def _windows(hashes: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarra
     return mixed((sums[at + size] - sums[at]) * down[at]), at
 
 
+def _longest_common(item: np.ndarray, text: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, least: int, most: int) -> int:
+    """Length of the longest unmarked run, up to ``most`` words, that both sequences have; 0 when it is under ``least``."""
+    low, high = least - 1, most
+    while low < high:
+        size = (low + high + 1) // 2
+        if len(np.intersect1d(_windows(item, free_a, size)[0], _windows(text, free_b, size)[0])):
+            low = size
+        else:
+            high = size - 1
+    return low if low >= least else 0
+
+
 def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST_TILE) -> list[tuple[int, int, int]]:
-    """Greedy string tiling of two sequences of word hashes: ``(start in item, start in text, length)`` of each tile."""
+    """Greedy string tiling of two sequences of word hashes: ``(start in item, start in text, length)`` of each tile.
+
+    Each round marks the longest runs that are left, from the front. Of the places in the text that hold a run, the first
+    free one is taken and those before it are never looked at again, so repeated words do not multiply the work.
+    """
     free_a, free_b = np.ones(len(item), bool), np.ones(len(text), bool)
     out: list[tuple[int, int, int]] = []
-    size = max(least, min(len(item), len(text)) // 2)
-    while True:
+    size = min(len(item), len(text))
+    while size := _longest_common(item, text, free_a, free_b, least, size):
         ha, at_a = _windows(item, free_a, size)
         hb, at_b = _windows(text, free_b, size)
         order = np.argsort(hb, kind="stable")
         lo, hi = np.searchsorted(hb[order], ha, "left"), np.searchsorted(hb[order], ha, "right")
-        found, reached = [], {}
-        for k in np.flatnonzero(hi > lo):
-            i = int(at_a[k])
-            for j in at_b[order[lo[k]: hi[k]]].tolist():
-                if reached.get(i - j, -1) >= i + size:  # inside a longer match on the same diagonal
-                    continue
-                n = size
-                while i + n < len(item) and j + n < len(text) and free_a[i + n] and free_b[j + n] and item[i + n] == text[j + n]:
-                    n += 1
-                reached[i - j] = i + n
-                found.append((-n, i, j))
-        marked = False
-        for n, i, j in sorted(found):
-            if free_a[i: i - n].all() and free_b[j: j - n].all():
-                free_a[i: i - n] = free_b[j: j - n] = False
-                out.append((i, j, -n))
-                marked = True
-        if not marked:
-            if size == least:
-                return out
-            size = max(least, size // 2)
+        places, following = at_b[order], {}
+        for k in np.flatnonzero(hi > lo).tolist():
+            i, p = int(at_a[k]), following.get(lo[k], int(lo[k]))
+            # tiles of one round are equally long, so one that overlaps a run covers one of its ends
+            if free_a[i] and free_a[i + size - 1]:
+                while p < hi[k] and not (free_b[places[p]] and free_b[places[p] + size - 1]):
+                    p += 1
+                if p < hi[k]:
+                    j = int(places[p])
+                    free_a[i: i + size] = free_b[j: j + size] = False
+                    out.append((i, j, size))
+                following[lo[k]] = p
+    return out
 
 
 class Block:
@@ -89,10 +98,13 @@ class Block:
 
     def __init__(self, ids: list, texts: list[str], seed: int = LEAST_TILE):
         self.ids, self.items, seeds, owners, places = [], [], [], [], []
+        self.whole: dict[bytes, list[int]] = {}  # items without a seed, by their words
         for item_id, text in zip(ids, texts, strict=True):
             for _, _, raw, bounds in slices(pa.array([text], pa.large_string())):
                 h = words(raw, bounds).hashes
-                if len(h) >= seed:
+                if len(h):
+                    if len(h) < seed:
+                        self.whole.setdefault(h.tobytes(), []).append(len(self.ids))
                     g = ngrams(h, seed)
                     seeds.append(g)
                     owners.append(np.full(len(g), len(self.ids)))
@@ -108,10 +120,15 @@ class Block:
 
     def matches(self, column: pa.Array, least_cover: float) -> Iterator[tuple[int, int, float, int, int]]:
         """``(row, item, share covered, tiles, longest tile)`` of each contaminated text in a column."""
-        if not len(self.seeds):
-            return
         for at, _, raw, bounds in slices(column):
             w = words(raw, bounds)
+            if self.whole:
+                n = np.diff(w.first)
+                for r in np.flatnonzero((n > 0) & (n < self.seed)).tolist():
+                    for item in self.whole.get(w.hashes[w.first[r]: w.first[r + 1]].tobytes(), []):
+                        yield at + r, item, 1.0, 1, int(n[r])
+            if not len(self.seeds):
+                continue
             grams = ngrams(w.hashes, self.seed)
             lo = np.searchsorted(self.seeds, grams)
             hits = np.flatnonzero(self.seeds[np.minimum(lo, len(self.seeds) - 1)] == grams)
@@ -161,7 +178,7 @@ class Block:
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Block]:
-    """The benchmark in blocks of bounded size; null texts and texts under ``LEAST_TILE`` words hold no tile."""
+    """The benchmark in blocks of bounded size, without null texts."""
     items = benchmark.where(F.col(text_col).isNotNull()).select(id_col, text_col).distinct()
     size = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = 1 + size // BLOCK_BYTES
