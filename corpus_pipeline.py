@@ -22,9 +22,11 @@ def with_known_language(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     No document goes for its language or for a doubtful prediction.
     """
-    named = language.with_language(docs, language.train(docs))
+    # the row travels as one column, so that no name in it can clash with the prediction's
+    named = language.with_language(docs.select(F.struct("*").alias("row"), "text"), language.train(docs))
     named = named.where((F.col("lang_pred") != "und") | F.rlike("text", F.lit(r"\p{L}")))
-    return named.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit("und")))).select(*docs.columns)
+    label = F.coalesce("row.lang", F.nullif("lang_pred", F.lit("und")))
+    return named.select(F.col("row").withField("lang", label).alias("row")).select("row.*")
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
