@@ -117,7 +117,8 @@ def write_log_alerts(lines: DataFrame, out_dir: str, state_dir: str | None = Non
     write_once(TP.template_state(fold, stats, state), _p(out_dir, "template_state"))
     runs = TP.with_runs(lines).select("host", "container", "run_start")
     # a container that is missing from the last run has been reported by this call
-    last_run = last_run or runs.agg(F.max("run_start")).first()[0]
+    if last_run is None:
+        last_run = runs.agg(F.max("run_start")).first()[0]
     write_once(runs.where(F.col("run_start") == F.lit(last_run)).distinct(), _p(out_dir, "container_state"))
     return spark.read.parquet(apath).drop("_k")
 
