@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import exact_copies, language, metric_join, packing, personal, perspectives, repeats, secrets, tiling, warc
+from vigil.llm import (
+    exact_copies, fingerprints, importance, language, metric_join, packing, personal, perspectives, repeats, secrets, tiling, warc,
+)
 from vigil.session import table_path
 
 
@@ -68,3 +70,13 @@ def personal_data_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     return warc.archive_round_trip(_table(spark, base_dir, "pages"))
+
+
+def fingerprint_copies_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits from link to link."""
+    return fingerprints.near_copies(_table(spark, base_dir, "documents"), n=3, budget=3)
+
+
+def documents_like_the_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the word distribution of the benchmark, among all documents with their scores."""
+    return importance.resampled(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=10, least_words=20)
