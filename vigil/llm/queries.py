@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm import (
-    exact_copies, fingerprints, importance, language, metric_join, packing, personal, perspectives, repeats, secrets, tiling, warc,
+    exact_copies, fingerprints, importance, language, metric_join, packing, personal, perspectives, phrases, repeats, secrets, tiling, warc,
 )
 from vigil.session import table_path
 
@@ -80,3 +80,8 @@ def fingerprint_copies_of_documents(spark: SparkSession, base_dir: str) -> DataF
 def documents_like_the_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """A tenth of the documents, drawn towards the word distribution of the benchmark, among all documents with their scores."""
     return importance.resampled(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), percent=10, least_words=20)
+
+
+def collocations_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of up to four words in each language whose words belong together most."""
+    return phrases.collocations(_table(spark, base_dir, "documents"), most_words=4, least=30, top=2000)
