@@ -7,11 +7,11 @@ interval in each. Extending all intervals by the word before, or by the word beh
 is one pass over a transform and gives every longer phrase with its count; counts
 are then summed across shards.
 
-Most word pairs are rare, and a phrase cannot be more frequent than the pairs in it.
-So pairs are first counted over all shards in hashed cells, and phrases with a pair
-from a cell below the threshold are never extended. The table of cells grows with the
-text up to ``MOST_CELLS``; beyond that it fills up, more phrases are counted and the
-result stays the same.
+Most word pairs are rare, and a phrase cannot be more frequent than the shorter ones
+in it. So pairs, then triples and so on are first counted over all shards in hashed
+cells, and phrases with a part from a cell below the threshold are never extended. A
+table of cells grows with the text up to ``MOST_CELLS``; beyond that it fills up, more
+phrases are counted and the result stays the same.
 """
 
 from __future__ import annotations
@@ -113,28 +113,66 @@ def _word_hashes(lang: str, vocabulary: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), *(mixed(h ^ salt) for h in found)])
 
 
-def _cells(first: np.ndarray, second: np.ndarray | None, cells: int) -> np.ndarray:
-    """The cell of each word, or of each pair of words."""
-    key = mixed(first) if second is None else mixed(first * np.uint64(0xD6E8FEB86659FD93) + second)
+def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
+    """The cell of each phrase, given as a row of word hashes."""
+    key = np.zeros(len(hashes), np.uint64)
+    for column in hashes.T:
+        key = mixed(key * np.uint64(0xD6E8FEB86659FD93) + column)
     return (key & np.uint64(cells - 1)).astype(np.int64)
 
 
-def _rows(b: pa.RecordBatch):
+class Tables:
+    """Which cells hold ``least`` occurrences or more: one table for words and pairs, then one for each greater length."""
+
+    def __init__(self, cells: int):
+        self.cells, self.bits = cells, []
+
+    def may_be_frequent(self, hashes: np.ndarray) -> np.ndarray:
+        """False for phrases (rows of word hashes) of which a part is too rare."""
+        n = hashes.shape[1]
+        known = min(n, len(self.bits) + 1)
+        table, out = self.bits[max(0, known - 2)], np.ones(len(hashes), bool)
+        for k in range(n - known + 1):
+            cell = _cells(hashes[:, k: k + known], self.cells)
+            out &= (table[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+        return out
+
+    def phrases(self, lang: str, vocabulary: pa.Array, ids: np.ndarray, most_words: int):
+        """Phrases of a shard that may be frequent, by length: ``(word numbers, word hashes, counts)``."""
+        h = _word_hashes(lang, vocabulary)
+        known = self.may_be_frequent(h[:, None])
+        known[0] = False
+        ids = np.where(known[ids], ids, 0)
+        ids = ids[np.append(True, (ids[1:] > 0) | (ids[:-1] > 0))]
+        for phrase, count in shard_phrases(ids, most_words, lambda rows: self.may_be_frequent(h[rows])):
+            yield phrase, h[phrase], count
+
+
+def _shards_in(b: pa.RecordBatch):
     for lang, vocabulary, ids in zip(b.column("lang").to_pylist(), b.column("words"), b.column("ids"), strict=True):
         yield lang, vocabulary.values, np.frombuffer(ids.as_buffer(), "<u4").astype(np.int64)
 
 
-def frequent_cells(shard_rows: DataFrame, cells: int, least: int) -> np.ndarray:
-    """A bit for each cell: whether its words and word pairs occur ``least`` times or more over all shards."""
-    kind, width = np.min_scalar_type(least), min(cells, PART_CELLS)
+def with_next_table(shard_rows: DataFrame, tables: Tables, least: int) -> Tables:
+    """``tables`` and one more: for words and pairs if it has none yet, else for phrases with one word more."""
+    cells, kind, width = tables.cells, np.min_scalar_type(least), min(tables.cells, PART_CELLS)
+    shared = shard_rows.sparkSession.sparkContext.broadcast(tables)
+
+    def counted(lang, vocabulary, ids):
+        if shared.value.bits:
+            *_, (_, hashes, count) = shared.value.phrases(lang, vocabulary, ids, len(shared.value.bits) + 2)
+            return _cells(hashes, cells), count
+        h = _word_hashes(lang, vocabulary)
+        pair = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        found = np.concatenate([_cells(h[ids[ids > 0], None], cells), _cells(h[np.column_stack([ids[pair], ids[pair + 1]])], cells)])
+        return found, np.ones(len(found), np.int64)
 
     def count(batches):
         for b in batches:
-            for lang, vocabulary, ids in _rows(b):
-                h = _word_hashes(lang, vocabulary)
-                pair = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-                at, n = np.unique(np.concatenate([_cells(h[ids[ids > 0]], None, cells), _cells(h[ids[pair]], h[ids[pair + 1]], cells)]), return_counts=True)
-                n = np.minimum(n, least).astype(kind)
+            for shard in _shards_in(b):
+                found, n = counted(*shard)
+                at, inverse = np.unique(found, return_inverse=True)
+                n = np.minimum(np.bincount(inverse, n, len(at)), least).astype(kind)
                 part = at // width
                 edges = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(at))
                 inner = (at % width).astype("<u2")
@@ -161,10 +199,12 @@ def frequent_cells(shard_rows: DataFrame, cells: int, least: int) -> np.ndarray:
     tasks = int(shard_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (shard_rows.mapInArrow(count, "part long, cells binary, counts binary").repartition(tasks, "part").sortWithinPartitions("part")
              .mapInArrow(add, "part long, bits binary").toArrow())
-    out = np.zeros((cells // width, width // 8), np.uint8)
+    table = np.zeros((cells // width, width // 8), np.uint8)
     for part, bits in zip(found["part"].to_pylist(), found["bits"], strict=True):
-        out[part] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return out.ravel()
+        table[part] = np.frombuffer(bits.as_buffer(), np.uint8)
+    out = Tables(cells)
+    out.bits = [*tables.bits, table.ravel()]
+    return out
 
 
 class Side:
@@ -203,10 +243,10 @@ class Side:
         return parent, self.words[edges], edges, count, smaller
 
 
-def shard_phrases(ids: np.ndarray, most_words: int, may_follow):
+def shard_phrases(ids: np.ndarray, most_words: int, wanted):
     """Phrases of 1 to ``most_words`` words as ``(word numbers, counts)`` for each length.
 
-    ``may_follow(a, b)`` tells which pairs of words are worth a phrase. Phrases grow to the left and to the right in turn.
+    ``wanted`` tells which of some phrases (rows of word numbers) to keep and extend. They grow to the left and to the right in turn.
     """
     depth = max(1, most_words - 1)
     sides = Side(ids, depth), Side(ids[::-1], depth)
@@ -218,13 +258,14 @@ def shard_phrases(ids: np.ndarray, most_words: int, may_follow):
     for n in range(2, most_words + 1):
         side = n % 2
         parent, word, new, count, smaller = sides[side].extended(at[side], size)
-        ahead, behind = (word, phrase[parent, 0]) if side == 0 else (phrase[parent, -1], word)
-        good = np.flatnonzero(word > 0)
-        good = good[may_follow(ahead[good], behind[good])]
-        parent, word, size = parent[good], word[good], count[good]
-        other = at[1 - side][parent] + smaller[good]
-        at = [new[good], other] if side == 0 else [other, new[good]]
-        phrase = np.column_stack([word, phrase[parent]] if side == 0 else [phrase[parent], word])
+        real = np.flatnonzero(word > 0)
+        word, before = word[real, None], phrase[parent[real]]
+        phrase = np.concatenate([word, before] if side == 0 else [before, word], 1)
+        good = wanted(phrase)
+        phrase, real = phrase[good], real[good]
+        other = at[1 - side][parent[real]] + smaller[real]
+        at = [new[real], other] if side == 0 else [other, new[real]]
+        size = count[real]
         yield phrase, size
 
 
@@ -234,22 +275,15 @@ def phrase_counts(shard_rows: DataFrame, most_words: int, least: int) -> DataFra
     cells = 1 << 10
     while cells < min(MOST_CELLS, total // WORDS_PER_CELL):
         cells *= 2
-    shared = shard_rows.sparkSession.sparkContext.broadcast(frequent_cells(shard_rows, cells, least))
+    tables = Tables(cells)
+    for _ in range(max(1, most_words - 2)):
+        tables = with_next_table(shard_rows, tables, least)
+    shared = shard_rows.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches):
-        table = shared.value
-
-        def frequent(cell):
-            return (table[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
-
         for b in batches:
-            for lang, vocabulary, ids in _rows(b):
-                h = _word_hashes(lang, vocabulary)
-                known = frequent(_cells(h, None, cells))
-                known[0] = False
-                ids = np.where(known[ids], ids, 0)
-                ids = ids[np.append(True, (ids[1:] > 0) | (ids[:-1] > 0))]
-                for phrase, count in shard_phrases(ids, most_words, lambda x, y, h=h: frequent(_cells(h[x], h[y], cells))):
+            for lang, vocabulary, ids in _shards_in(b):
+                for phrase, _, count in shared.value.phrases(lang, vocabulary, ids, most_words):
                     for k in range(0, len(count), 100_000):
                         columns = [vocabulary.take(pa.array(c - 1)) for c in phrase[k: k + 100_000].T]
                         texts = pc.binary_join_element_wise(*columns, " ") if len(columns) > 1 else columns[0]
