@@ -138,6 +138,11 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?U)[^\s\x1c-\x1f]+"), 0)
 
 
+def has_token(msg: Column) -> Column:
+    """Whether a line has any token: masks never remove text, so one character that is no white space is enough."""
+    return msg.rlike(r"(?U)[^\s\x1c-\x1f]")
+
+
 def mask_tokens(msg: Column) -> Column:
     """Masked tokens of an already stripped line."""
     return tokens(mask_text(msg))

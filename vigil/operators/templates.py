@@ -4,7 +4,7 @@ Mining follows the Drain idea (He et al., ICWS 2017) per host and 300 s run:
 lines are masked and tokenised, and only earlier templates with the same
 token count and first token are candidates. Those groups are independent,
 so ``(host, run_start, n_tokens, first_token)`` is the shuffle key and each
-group is replayed in ``(ts_ns, seq)`` order inside ``applyInPandas``. The
+group is replayed in ``(ts_ns, seq)`` order inside ``mapInArrow``. The
 order dependence is inherent: a template widens as lines arrive and a line
 keeps the template as it stood right after it was processed.
 
@@ -17,9 +17,13 @@ previous call so split runs equal one whole run.
 from __future__ import annotations
 
 import hashlib
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,8 @@ RUN_S = 300
 WILDCARD = "<*>"
 EMPTY_ID = "empty"
 EMPTY_TEMPLATE = "<empty>"
+#: Different lines of one candidate group that a miner remembers.
+REMEMBERED_LINES = 100_000
 
 
 def template_id(template: str) -> str:
@@ -41,57 +47,70 @@ def template_id(template: str) -> str:
 class GroupMiner:
     """Incremental miner for one candidate group (same run, token count and first token).
 
-    Tokens are interned to integers (the wildcard is 0) so each line is
-    compared with all candidates in one vectorised step; the earliest of
-    equally similar candidates wins.
+    Candidates are rows of one table of token numbers (the wildcard is 0), which is
+    written in place, so each line is compared with all of them in one vectorised
+    step; the earliest of equally similar candidates wins. Lines are remembered with
+    their candidate: it fits them fully from then on, so a repeated line needs no
+    comparison unless an earlier candidate has widened since.
     """
 
     def __init__(self, sim_threshold: float = 0.4, max_candidates: int = 100):
-        self.sim_threshold = sim_threshold
-        self.max_candidates = max_candidates
-        self.vocab: dict[str, int] = {WILDCARD: 0}
-        self.words: list[str] = [WILDCARD]
-        self.cands: list[np.ndarray] = []
-        self.texts: list[str] = []
-
-    def add(self, toks: list[str]) -> str:
-        """Process one line's tokens; return its template right after processing."""
-        return self.add_with_cluster(toks)[1]
-
-    def add_with_cluster(self, toks: list[str]) -> tuple[int, str]:
-        """Process one line; return its cluster index (-1 if not kept) and template right after."""
-        ids = []
-        for t in toks:
-            i = self.vocab.get(t)
-            if i is None:
-                i = self.vocab[t] = len(self.words)
-                self.words.append(t)
-            ids.append(i)
-        row = np.asarray(ids, dtype=np.int64)
-        best, best_sim = -1, -1.0
-        if self.cands:
-            mat = np.stack(self.cands)
-            sims = ((mat == row) | (mat == 0) | (row == 0)).mean(axis=1)
-            best = int(np.argmax(sims))
-            best_sim = float(sims[best])
-        if best >= 0 and best_sim >= self.sim_threshold:
-            merged = np.where(self.cands[best] == row, row, 0)
-            if not np.array_equal(merged, self.cands[best]):
-                self.cands[best] = merged
-                self.texts[best] = " ".join(self.words[int(i)] for i in merged)
-            return best, self.texts[best]
-        text = " ".join(toks)
-        if len(self.cands) < self.max_candidates:
-            self.cands.append(row)
-            self.texts.append(text)
-            return len(self.cands) - 1, text
-        return -1, text
+        self.sim_threshold, self.max_candidates = sim_threshold, max_candidates
+        self.numbers: dict[str, int] = {WILDCARD: 0}
+        self.table = np.zeros((0, 0), np.int32)
+        self.words: list[list[str]] = []
+        self.current: list[tuple[str, str]] = []
+        self.changes, self.changed = 0, []
+        self.seen: dict[str, tuple[int, int]] = {}
+
+    def add(self, line: str) -> tuple[int, tuple[str, str]]:
+        """Process one line (tokens joined by spaces); return its candidate (-1 if not kept) and its template's id and text right after."""
+        at, then = self.seen.get(line, (-1, 0))
+        if at < 0 or (then < self.changes and max(self.changed[:at], default=0) > then):
+            at = self._place(line.split(" "), line)
+            if at < 0:
+                return at, (template_id(line), line)
+            if len(self.seen) >= REMEMBERED_LINES:
+                self.seen.clear()
+            self.seen[line] = at, self.changes
+        return at, self.current[at]
+
+    def _place(self, toks: list[str], line: str) -> int:
+        kept = len(self.words)
+        if kept:
+            # a token that no candidate has is equal to none
+            row = np.array([self.numbers.get(t, -1) for t in toks], np.int32)
+            table = self.table[:kept]
+            same = ((table == row) | (table == 0) | (row == 0)).sum(axis=1)
+            best = int(same.argmax())
+            if same[best] / len(toks) >= self.sim_threshold:
+                differs = np.flatnonzero((table[best] != row) & (table[best] != 0))
+                if len(differs):
+                    table[best, differs] = 0
+                    for k in differs:
+                        self.words[best][k] = WILDCARD
+                    text = " ".join(self.words[best])
+                    self.current[best] = template_id(text), text
+                    self.changes += 1
+                    self.changed[best] = self.changes
+                return best
+        if kept >= self.max_candidates:
+            return -1
+        if kept == len(self.table):
+            grown = np.zeros((min(self.max_candidates, max(4, 2 * kept)), len(toks)), np.int32)
+            grown[:kept] = self.table if kept else 0
+            self.table = grown
+        self.table[kept] = [self.numbers.setdefault(t, len(self.numbers)) for t in toks]
+        self.words.append(toks)
+        self.current.append((template_id(line), line))
+        self.changed.append(0)
+        return kept
 
 
 def mine_group(token_lists: list[list[str]], sim_threshold: float = 0.4, max_candidates: int = 100) -> list[str]:
     """Templates of one candidate group's lines, given in processing order."""
     miner = GroupMiner(sim_threshold, max_candidates)
-    return [miner.add(t) for t in token_lists]
+    return [miner.add(" ".join(t))[1][1] for t in token_lists]
 
 
 def with_runs(logs: DataFrame, run_s: int = RUN_S) -> DataFrame:
@@ -99,91 +118,121 @@ def with_runs(logs: DataFrame, run_s: int = RUN_S) -> DataFrame:
     return logs.withColumn("run_start", floor_ts("ts", run_s))
 
 
+def _in_order(logs: DataFrame, run: list[str], carried: list[str]) -> DataFrame:
+    """Lines with tokens as ``(*run, n_tokens, first_token, line, *carried)``, each candidate group whole and in processing order."""
+    toks = TX.mask_tokens(TX.strip_ws("message"))
+    lines = logs.filter(TX.has_token(F.col("message"))).select(
+        *run, "ts_ns", "seq", *[c for c in carried if c not in (*run, "ts_ns", "seq")], toks.alias("tokens")).withColumns({
+        "n_tokens": F.size("tokens"), "first_token": F.col("tokens")[0], "line": F.array_join("tokens", " ")})
+    keys = [*run, "n_tokens", "first_token"]
+    n_parts = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n_parts, *keys).sortWithinPartitions(*keys, "ts_ns", "seq").select(*keys, "line", *carried)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Each batch with the rows that begin a new group; a group may span batches."""
+    last = None
+    for b in batches:
+        if not b.num_rows:
+            continue
+        keys = b.columns[:n_keys]
+        begins = np.zeros(b.num_rows, bool)
+        begins[0] = last != [k[0] for k in keys]
+        for k in keys:
+            null = k.is_null().to_numpy(zero_copy_only=False)
+            begins[1:] |= pc.not_equal(k[1:], k[:-1]).fill_null(False).to_numpy(zero_copy_only=False) | (null[1:] != null[:-1])
+        last = [k[b.num_rows - 1] for k in keys]
+        yield b, np.flatnonzero(begins).tolist()
+
+
+def _mined(b: pa.RecordBatch, begins: list[int], miner: GroupMiner | None, new: Callable[[], GroupMiner]) -> tuple[list, GroupMiner]:
+    """``(id, text)`` of each line of a batch, and the miner that the next batch goes on with."""
+    lines, edges = b.column("line").to_pylist(), [*begins, b.num_rows]
+    out = [miner.add(line)[1] for line in lines[: edges[0]]]
+    for first, to in itertools.pairwise(edges):
+        miner = new()
+        out += [miner.add(line)[1] for line in lines[first:to]]
+    return out, miner
+
+
 def mine_templates(logs: DataFrame, sim_threshold: float = 0.4, max_candidates: int = 100,
                    run_s: int = RUN_S, assign: str = "arrival") -> DataFrame:
     """``seq, host, run_start, template_id, template`` for every line.
 
     ``assign="arrival"`` gives each line its template as it stood right after
     the line was processed; ``assign="final"`` relabels every line with its
-    cluster's last template (only the current group is buffered).
+    candidate's last template (only the current group is buffered).
     """
-    toks = TX.mask_tokens(TX.strip_ws("message"))
-    base = with_runs(logs, run_s).select("seq", "ts_ns", "host", "run_start", toks.alias("tokens"))
-    empty = (base.filter(F.size("tokens") == 0)
-             .select("seq", "host", "run_start", F.lit(EMPTY_ID).alias("template_id"),
-                     F.lit(EMPTY_TEMPLATE).alias("template")))
-    lines = (base.filter(F.size("tokens") > 0)
-             .withColumn("n_tokens", F.size("tokens"))
-             .withColumn("first_token", F.col("tokens")[0]))
-    keys = ["host", "run_start", "n_tokens", "first_token"]
-    n_parts = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    logs = with_runs(logs, run_s)
 
-    def mine_final(batches):
-        group_key, miner, buf = None, None, []
-
-        def flush():
-            if not buf:
-                return None
-            texts = [miner.texts[c] if c >= 0 else t for (_, _, _, c, t) in buf]
-            out = pd.DataFrame({"seq": [b[0] for b in buf], "host": [b[1] for b in buf],
-                                "run_start": [b[2] for b in buf], "template_id": [template_id(t) for t in texts],
-                                "template": texts})
-            buf.clear()
-            return out
+    def new():
+        return GroupMiner(sim_threshold, max_candidates)
 
-        for pdf in batches:
-            for seq, host, run, k, toks in zip(pdf["seq"], pdf["host"], pdf["run_start"],
-                                               zip(pdf["host"], pdf["run_start"], pdf["n_tokens"],
-                                                   pdf["first_token"]), pdf["tokens"]):
-                if k != group_key:
-                    done = flush()
-                    if done is not None:
-                        yield done
-                    group_key, miner = k, GroupMiner(sim_threshold, max_candidates)
-                c, text = miner.add_with_cluster(list(toks))
-                buf.append((seq, host, run, c, text))
-        done = flush()
-        if done is not None:
-            yield done
+    def labelled(b, names):
+        ids, texts = zip(*names, strict=True)
+        return pa.RecordBatch.from_arrays([b.column("seq"), b.column("host"), b.column("run_start"), pa.array(ids), pa.array(texts)],
+                                          names=["seq", "host", "run_start", "template_id", "template"])
 
     def mine(batches):
-        # rows arrive sorted by group key, then (ts_ns, seq); a group may span batches
-        group_key, miner = None, None
-        for pdf in batches:
-            out_id, out_text = [], []
-            for k, toks in zip(zip(pdf["host"], pdf["run_start"], pdf["n_tokens"], pdf["first_token"]),
-                               pdf["tokens"]):
-                if k != group_key:
-                    group_key, miner = k, GroupMiner(sim_threshold, max_candidates)
-                text = miner.add(list(toks))
-                out_text.append(text)
-                out_id.append(template_id(text))
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "host": pdf["host"].to_numpy(),
-                                "run_start": pdf["run_start"].to_numpy(), "template_id": out_id,
-                                "template": out_text})
+        miner = None
+        for b, begins in _groups(batches, 4):
+            found, miner = _mined(b, begins, miner, new)
+            yield labelled(b, found)
+
+    def mine_final(batches):
+        miner, held = None, []
+        for b, begins in _groups(batches, 4):
+            for first, to in itertools.pairwise(sorted({0, *begins, b.num_rows})):
+                if first in begins:
+                    yield from (labelled(part, [miner.current[at] if at >= 0 else own for at, own in found]) for part, found in held)
+                    miner, held = new(), []
+                part = b.slice(first, to - first)
+                held.append((part, [miner.add(line) for line in part.column("line").to_pylist()]))
+        yield from (labelled(part, [miner.current[at] if at >= 0 else own for at, own in found]) for part, found in held)
 
     schema = "seq bigint, host string, run_start timestamp, template_id string, template string"
-    mined = (lines.repartition(n_parts, *keys).sortWithinPartitions(*keys, "ts_ns", "seq")
-             .select("seq", *keys, "tokens").mapInPandas(mine_final if assign == "final" else mine, schema))
-    return mined.unionByName(empty)
+    empty = (logs.filter(~TX.has_token(F.col("message")))
+             .select("seq", "host", "run_start", F.lit(EMPTY_ID).alias("template_id"), F.lit(EMPTY_TEMPLATE).alias("template")))
+    ordered = _in_order(logs, ["host", "run_start"], ["seq"])
+    return ordered.mapInArrow(mine_final if assign == "final" else mine, schema).unionByName(empty)
 
 
-def template_stats(logs: DataFrame, mined: DataFrame) -> DataFrame:
-    """Per run and template: count, containers in first-seen order, earliest message."""
-    m = mined.filter(F.col("template_id") != EMPTY_ID).join(
-        logs.select("seq", "ts_ns", "container", "message"), "seq")
+def template_stats(logs: DataFrame, run: list[str] | None = None, sim_threshold: float = 0.4, max_candidates: int = 100) -> DataFrame:
+    """Per run and template: count, containers in first-seen order, earliest message.
+
+    A run is a host's lines in a window of ``RUN_S`` seconds, or what the columns ``run`` tell apart. Counts are taken in
+    the mining pass, so each line is shuffled once; what leaves it is one row for each template, container and batch.
+    """
+    if run is None:
+        run, logs = ["host", "run_start"], with_runs(logs)
+    n_keys = len(run) + 2
+    kinds = {f.name: f.dataType.simpleString() for f in logs.schema.fields}
+    firsts = [*run, "container", "ts_ns", "seq", "message"]
+
+    def mine(batches):
+        miner = None
+        for b, begins in _groups(batches, n_keys):
+            found, miner = _mined(b, begins, miner, lambda: GroupMiner(sim_threshold, max_candidates))
+            counts: dict[tuple, list[int]] = {}
+            group, following = 0, [*begins, b.num_rows]
+            for i, (name, container) in enumerate(zip(found, b.column("container").to_pylist(), strict=True)):
+                while following[group] <= i:
+                    group += 1
+                counts.setdefault((group, name[0], container), [i, 0])[1] += 1
+            rows = [i for i, _ in counts.values()]
+            part = b.select(firsts).take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array([found[i][0] for i in rows]), pa.array([found[i][1] for i in rows]),
+                                              pa.array([n for _, n in counts.values()])], names=[*firsts, "template_id", "template", "n"])
+
+    schema = ", ".join(f"`{c}` {kinds[c]}" for c in firsts) + ", template_id string, template string, n long"
     order = F.struct("ts_ns", "seq")
-    per_container = (m.groupBy("host", "run_start", "template_id", "container")
-                     .agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first"),
-                          F.min_by(F.struct("message", "template"), order).alias("m")))
-    grouped = (per_container.groupBy("host", "run_start", "template_id")
-               .agg(F.sum("n").alias("count"),
-                    F.array_sort(F.collect_list(F.struct("first", "container"))).alias("cs"),
-                    F.min_by("m", "first").alias("m")))
-    return grouped.select("host", "run_start", "template_id", F.col("m.template").alias("template"),
-                          F.col("count").cast("long").alias("count"),
-                          F.transform("cs", lambda x: x["container"]).alias("containers"),
-                          TX.strip_ws(F.col("m.message")).alias("sample"))
+    key = [*run, "template_id"]
+    per_container = (_in_order(logs, run, ["container", "ts_ns", "seq", "message"]).mapInArrow(mine, schema).groupBy(*key, "container")
+                     .agg(F.sum("n").alias("n"), F.min(order).alias("first"), F.min_by(F.struct("message", "template"), order).alias("m")))
+    grouped = per_container.groupBy(*key).agg(
+        F.sum("n").alias("count"), F.array_sort(F.collect_list(F.struct("first", "container"))).alias("cs"), F.min_by("m", "first").alias("m"))
+    return grouped.select(*key, F.col("m.template").alias("template"), F.col("count").cast("long").alias("count"),
+                          F.transform("cs", lambda x: x["container"]).alias("containers"), TX.strip_ws(F.col("m.message")).alias("sample"))
 
 
 STATE_SCHEMA = "host string, template_id string, template string, avg_count double, last_alert timestamp, runs_used bigint"

@@ -9,8 +9,8 @@ from vigil.functions import text as T
 from vigil.operators import log_insights as LI
 from vigil.operators import logs as L
 from vigil.operators import metric_reports as MR
+from vigil.operators import templates as TP
 from vigil.plans.metric_queries import check_values
-from vigil.plans.template_queries import stats_of
 from vigil.session import materialize
 from vigil.sources import payloads as P
 from vigil.sources import tables
@@ -61,4 +61,4 @@ def false_silence_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def template_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Templates whose share of a host's lines changed most from one day to the next."""
     lines = tables.log_lines(spark, base_dir, LINES)
-    return LI.template_drift(materialize(stats_of(lines), "template-stats"), lines)
+    return LI.template_drift(materialize(TP.template_stats(lines), "template-stats"), lines)

@@ -16,10 +16,6 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.log_lines(spark, base_dir, LINE_COLUMNS)
 
 
-def stats_of(lines: DataFrame) -> DataFrame:
-    return TP.template_stats(lines, TP.mine_templates(lines))
-
-
 def mine_templates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Template and template id of every line, mined per host and 300 s run."""
     return TP.mine_templates(_lines(spark, base_dir))
@@ -27,11 +23,11 @@ def mine_templates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def template_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and template: count, containers in first-seen order, earliest message."""
-    return stats_of(_lines(spark, base_dir))
+    return TP.template_stats(_lines(spark, base_dir))
 
 
 def _fold(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    stats = stats_of(_lines(spark, base_dir))
+    stats = TP.template_stats(_lines(spark, base_dir))
     return TP.template_fold(stats), stats
 
 
@@ -68,7 +64,7 @@ def silent_containers(spark: SparkSession, base_dir: str) -> DataFrame:
 def alerts_of(lines: DataFrame, state: DataFrame | None = None, previous: DataFrame | None = None,
               last_run=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(log_alerts, fold, stats)`` for the given lines and optional carried state."""
-    stats = stats_of(lines)
+    stats = TP.template_stats(lines)
     fold = TP.template_fold(stats, state)
     alerts = TP.log_alerts(TP.silent_containers(lines, last_run=last_run, previous=previous),
                            TP.new_template_alerts(fold, stats), TP.spike_alerts(fold, stats))

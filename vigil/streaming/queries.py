@@ -231,7 +231,7 @@ def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int |
             return None
         lines = loop.landed(spark_, first, last + w)
         state = loop.state_before(spark_, batch_id)
-        stats = TP.template_stats(lines, TP.mine_templates(lines))
+        stats = TP.template_stats(lines)
         fold = TP.template_fold(stats, state)
         loop.save_state(TP.template_state(fold, stats, state), batch_id)
         n = TP.new_template_alerts(fold, stats).select(
