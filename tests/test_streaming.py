@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vigil.plans import log_queries, template_queries
@@ -82,3 +83,55 @@ def test_template_stream_over_several_batches_equals_batch(spark, sf001, scratch
     cols = ["host", "run_start", "template_id"]
     assert keyset(want, cols)
     assert keyset(got, cols) == keyset(want, cols)
+
+
+def plain_late_lines(rows, delay):
+    """One batch for each hour of arrival, straight from the definition; rows are ``(seq, ts, received_at)``."""
+    hours, newest, out = {}, None, []
+    for _, ts, received in sorted(set(rows)):
+        hours.setdefault(received.replace(minute=0, second=0, microsecond=0), []).append(ts)
+    for hour, times in sorted(hours.items()):
+        mark = newest and newest - dt.timedelta(seconds=delay)
+        behind = [(mark - t).total_seconds() for t in times if mark and t < mark]
+        out.append((hour, mark, len(times), len(behind), max(behind, default=None)))
+        newest = max([*times, *([newest] if newest else [])])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_lines_by_hour_of_arrival(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    rows = [tuple(r) for r in spark.read.parquet(f"{base}/log_lines.parquet").select("seq", "ts", "received_at").collect()]
+    assert sorted(map(tuple, S.stream_late_lines(spark, base).collect())) == plain_late_lines(rows, 300)
+
+
+def test_late_lines_over_stops_and_files(spark, sf0001, scratch):
+    raw = spark.read.parquet(f"{sf0001}/log_lines.parquet")
+    rows = [tuple(r) for r in raw.select("seq", "ts", "received_at").collect()]
+    first = min(r[2] for r in rows)
+    for part in range(4):
+        began, ended = (first + dt.timedelta(minutes=m) for m in (710 * part, 710 * (part + 1)))
+        chosen = (F.col("received_at") >= F.lit(began)) & ((F.col("received_at") < F.lit(ended)) | F.lit(part == 3))
+        raw.where(chosen).coalesce(1).write.mode("append").parquet(f"{scratch}/log_lines.parquet")
+        got = S.stream_late_lines(spark, scratch, 600, out=f"{scratch}/out", end_of_input=part == 3).collect()
+        want = plain_late_lines(rows, 600)
+        assert sorted(map(tuple, got)) == (want if part == 3 else want[: len(got)]) and len(got) > 5
+
+
+def test_stop_between_alerts_and_outbox_loses_no_mail(spark, sf0001, scratch, monkeypatch):
+    outbox = S.A.email_outbox
+
+    def stopped(alerts):
+        raise RuntimeError("stopped before the outbox is written")
+
+    monkeypatch.setattr(S.A, "email_outbox", stopped)
+    with pytest.raises(Exception, match="stopped before"):
+        S.stream_enriched_alerts(spark, sf0001, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/enriched/anomalies").count() > 0
+    monkeypatch.setattr(S.A, "email_outbox", outbox)
+    alerts = S.stream_enriched_alerts(spark, sf0001, f"{scratch}/out")
+    expected = keyset(alerts.where(F.size("recipients") > 0), ["id"])
+    assert expected and keyset(spark.read.parquet(f"{scratch}/out/enriched/outbox"), ["id"]) == expected
+    assert alerts.count() == alerts.dropDuplicates(["id", "service", "metric_id", "ts", "detected_by"]).count()
+    S.stream_enriched_alerts(spark, sf0001, f"{scratch}/out")
+    assert keyset(spark.read.parquet(f"{scratch}/out/enriched/outbox"), ["id"]) == expected

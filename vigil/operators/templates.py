@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,6 +243,7 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("event", T.StringType()), T.StructField("avg_before", T.DoubleType()),
     T.StructField("last_alert_before", T.TimestampType()), T.StructField("avg_after", T.DoubleType()),
     T.StructField("last_alert_after", T.TimestampType()), T.StructField("runs_used", T.LongType()),
+    T.StructField("run_id", T.LongType()),
 ])
 
 
@@ -293,7 +294,7 @@ def _fold_rows(rows, params: dict, key_state: list) -> list[tuple]:
             f.load(r.avg_count, r.last_alert, r.runs_used)
             continue
         event, avg_b, last_b = f.step(r.run_start, int(r.count))
-        out.append((r.host, r.template_id, r.run_start, int(r.count), event, avg_b, last_b, f.avg, f.last, f.used))
+        out.append((r.host, r.template_id, r.run_start, int(r.count), event, avg_b, last_b, f.avg, f.last, f.used, getattr(r, "run_id", None)))
     return out
 
 
@@ -305,14 +306,18 @@ def fold_template(rows: pd.DataFrame, **params) -> pd.DataFrame:
 
 
 def template_fold(stats: DataFrame, state: DataFrame | None = None, **params) -> DataFrame:
-    """One row per template run with the fold's event (new, spike, skip or none)."""
-    runs = stats.select("host", "template_id", "run_start", "count",
+    """One row per template run with the fold's event (new, spike, skip or none).
+
+    Runs that can start at the same time are told apart and ordered by a column ``run_id`` of ``stats``.
+    """
+    run_id = F.col("run_id").cast("long") if "run_id" in stats.columns else F.lit(None).cast("long").alias("run_id")
+    runs = stats.select("host", "template_id", "run_start", run_id, "count",
                         F.lit(None).cast("double").alias("avg_count"),
                         F.lit(None).cast("timestamp").alias("last_alert"),
                         F.lit(None).cast("long").alias("runs_used"), F.lit(False).alias("carried"))
     if state is not None:
         runs = runs.unionByName(state.select(
-            "host", "template_id", F.lit(None).cast("timestamp").alias("run_start"),
+            "host", "template_id", F.lit(None).cast("timestamp").alias("run_start"), F.lit(None).cast("long").alias("run_id"),
             F.lit(None).cast("long").alias("count"), "avg_count", "last_alert", "runs_used",
             F.lit(True).alias("carried")))
     n_parts = int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -324,13 +329,13 @@ def template_fold(stats: DataFrame, state: DataFrame | None = None, **params) ->
             yield pd.DataFrame(_fold_rows(pdf.itertuples(index=False), params, key_state), columns=cols)
 
     return (runs.repartition(n_parts, "host", "template_id")
-            .sortWithinPartitions("host", "template_id", F.col("carried").desc(), "run_start")
+            .sortWithinPartitions("host", "template_id", F.col("carried").desc(), "run_start", "run_id")
             .mapInPandas(fold, FOLD_SCHEMA))
 
 
 def template_state(fold: DataFrame, stats: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Baseline per host and template after all runs (carried state included)."""
-    w = Window.partitionBy("host", "template_id").orderBy(F.col("run_start").desc())
+    w = Window.partitionBy("host", "template_id").orderBy(F.col("run_start").desc(), F.col("run_id").desc())
     last = (fold.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
             .select("host", "template_id", F.col("avg_after").alias("avg_count"),
                     F.col("last_alert_after").alias("last_alert"), "runs_used"))
@@ -343,21 +348,25 @@ def template_state(fold: DataFrame, stats: DataFrame, state: DataFrame | None =
     return out.select("host", "template_id", "template", "avg_count", "last_alert", "runs_used")
 
 
+def _run_of(stats: DataFrame) -> list[str]:
+    return ["host", "run_start", *[c for c in stats.columns if c == "run_id"]]
+
+
 def new_template_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
     """``WARNING`` rows for templates first seen at least three times in a run."""
-    ev = fold.filter(F.col("event") == "new").select("host", "template_id", "run_start")
-    j = ev.join(stats, ["host", "template_id", "run_start"])
-    return j.select("host", "run_start", "template_id", "template", "containers", "count", "sample",
+    run = _run_of(stats)
+    j = fold.filter(F.col("event") == "new").select(*run, "template_id").join(stats, [*run, "template_id"])
+    return j.select(*run, "template_id", "template", "containers", "count", "sample",
                     F.lit("WARNING").alias("severity"),
                     F.format_string("New log pattern never seen before appeared %dx", F.col("count")).alias("message"))
 
 
 def spike_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
     """``ERROR`` rows for known templates over three times their baseline and ten lines."""
-    ev = (fold.filter(F.col("event") == "spike")
-          .select("host", "template_id", "run_start", F.col("avg_before").cast("long").alias("avg_count")))
-    j = ev.join(stats, ["host", "template_id", "run_start"])
-    return j.select("host", "run_start", "template_id", "template", "containers", "count", "avg_count", "sample",
+    run = _run_of(stats)
+    ev = fold.filter(F.col("event") == "spike").select(*run, "template_id", F.col("avg_before").cast("long").alias("avg_count"))
+    j = ev.join(stats, [*run, "template_id"])
+    return j.select(*run, "template_id", "template", "containers", "count", "avg_count", "sample",
                     F.lit("ERROR").alias("severity"),
                     F.format_string("Log pattern spiked to %dx (normal: ~%dx)", F.col("count"),
                                     F.col("avg_count")).alias("message"))
@@ -373,6 +382,12 @@ SILENT_MESSAGE = ("Container '{c}' has stopped sending logs. It was active in th
                   "0 logs in the last 5 minutes. Container may have crashed or stopped.")
 
 
+def silent(run: list[str]) -> list[str | Column]:
+    """Columns of a silence alert for a row with a ``container`` and the run that lacks it."""
+    return [*run, "container", F.lit("CRITICAL").alias("severity"),
+            F.format_string(SILENT_MESSAGE.replace("{c}", "%s"), F.col("container")).alias("message")]
+
+
 def silent_containers(logs: DataFrame, last_run=None, run_s: int = RUN_S,
                       previous: DataFrame | None = None) -> DataFrame:
     """Containers that logged in a host's previous run and not in the current one.
@@ -391,10 +406,22 @@ def silent_containers(logs: DataFrame, last_run=None, run_s: int = RUN_S,
                               (F.col("run_start") + F.make_interval(secs=F.lit(run_s))).alias("run_start"))
     if last_run is None:
         last_run = pres.agg(F.max("run_start")).first()[0]
-    silent = shifted.filter(F.col("run_start") <= F.lit(last_run)).join(pres, ["host", "container", "run_start"],
-                                                                         "left_anti")
-    msg = F.format_string(SILENT_MESSAGE.replace("{c}", "%s"), F.col("container"))
-    return silent.select("host", "run_start", "container", F.lit("CRITICAL").alias("severity"), msg.alias("message"))
+    missing = shifted.filter(F.col("run_start") <= F.lit(last_run)).join(pres, ["host", "container", "run_start"], "left_anti")
+    return missing.select(*silent(["host", "run_start"]))
+
+
+def silent_in_next_run(present: DataFrame, runs: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Containers with lines in a host's run and none in its next one, whatever time lies between the two.
+
+    ``runs`` has ``host, run_start, run_id``, runs without lines included, and ``present`` has ``run_id, container``.
+    ``previous`` holds the containers of each host's last run of an earlier call, as ``host, container``.
+    """
+    in_order = Window.partitionBy("host").orderBy("run_start", "run_id")
+    ordered = runs.withColumns({"before": F.lag("run_id").over(in_order), "nth": F.row_number().over(in_order)})
+    expected = ordered.join(present.withColumnRenamed("run_id", "before"), "before").select("host", "run_start", "run_id", "container")
+    if previous is not None:
+        expected = expected.unionByName(ordered.where("nth = 1").join(previous, "host").select(*expected.columns))
+    return expected.join(present, ["run_id", "container"], "left_anti").select(*silent(["host", "run_start", "run_id"]))
 
 
 LOG_ALERT_COLUMNS = ["host", "run_start", "type", "severity", "message", "containers", "template_id",
@@ -403,13 +430,14 @@ LOG_ALERT_COLUMNS = ["host", "run_start", "type", "severity", "message", "contai
 
 def log_alerts(silent: DataFrame, new: DataFrame, spikes: DataFrame) -> DataFrame:
     """Silent-container, new-template and spike alerts in one schema."""
-    s = silent.select("host", "run_start", F.lit("silent_container").alias("type"), "severity", "message",
+    run = _run_of(silent)
+    s = silent.select(*run, F.lit("silent_container").alias("type"), "severity", "message",
                       F.array("container").alias("containers"),
                       F.lit(None).cast("string").alias("template_id"), F.lit(None).cast("string").alias("template"),
                       F.lit(None).cast("long").alias("count"), F.lit(None).cast("long").alias("avg_count"),
                       F.lit(None).cast("string").alias("sample"))
-    n = new.select("host", "run_start", F.lit("new_template").alias("type"), "severity", "message", "containers",
+    n = new.select(*run, F.lit("new_template").alias("type"), "severity", "message", "containers",
                    "template_id", "template", "count", F.lit(None).cast("long").alias("avg_count"), "sample")
-    p = spikes.select("host", "run_start", F.lit("spike").alias("type"), "severity", "message", "containers",
+    p = spikes.select(*run, F.lit("spike").alias("type"), "severity", "message", "containers",
                       "template_id", "template", "count", "avg_count", "sample")
     return s.unionByName(n).unionByName(p)

@@ -132,6 +132,45 @@ def run_log_alert_job(lines: DataFrame, status: DataFrame, out_dir: str, state_d
     return alerts.select(*TP.LOG_ALERT_COLUMNS)
 
 
+def run_response_alert_job(payloads: DataFrame, out_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Log alerts straight from raw log query responses, where each successful response is one run of its host.
+
+    A failed or unreadable response says nothing about the host's containers: it goes to ``quarantine`` and is no run, so
+    no container counts as silent for it. A successful response without lines is a run in which all are silent. Writes
+    ``lines``, ``alerts``, ``template_state``, ``container_state`` and ``run_state`` (each host's last run). A later call
+    with ``state_dir`` goes on from there; responses that are not newer than their host's last run are done already.
+    """
+    spark = payloads.sparkSession
+    lines, quarantine = P.flatten_log_responses(payloads)
+    quarantine = write_once(quarantine, _p(out_dir, "quarantine"))
+    failed = quarantine.where("reason <> 'bad_time'").select("payload_id")
+    runs = (payloads.select("host", F.col("received_at").alias("run_start"), F.col("payload_id").alias("run_id")).distinct()
+            .join(failed, F.col("run_id") == F.col("payload_id"), "left_anti"))
+    state = previous = last = None
+    if state_dir:
+        state, previous, last = (spark.read.parquet(_p(state_dir, name)) for name in ("template_state", "container_state", "run_state"))
+        done = last.select("host", F.struct("run_start", "run_id").alias("done"))
+        runs = runs.join(done, "host", "left").where(F.col("done").isNull() | (F.struct("run_start", "run_id") > F.col("done"))).drop("done")
+    runs = write_once(runs, _p(out_dir, "runs"))
+    place = F.shiftleft(F.col("stream_pos").cast("long"), 32) + F.col("entry_pos")
+    lines = write_once(lines.select(F.col("payload_id").alias("run_id"), place.alias("seq"), "ts", "ts_ns", "container", "message").join(runs, "run_id"),
+                       _p(out_dir, "lines"))
+    stats = TP.template_stats(lines, ["host", "run_start", "run_id"])
+    fold = TP.template_fold(stats, state)
+    present = lines.select("run_id", "container").distinct()
+    alerts = TP.log_alerts(TP.silent_in_next_run(present, runs, previous), TP.new_template_alerts(fold, stats), TP.spike_alerts(fold, stats))
+    alerts = write_once(alerts, _p(out_dir, "alerts"))
+    write_once(TP.template_state(fold, stats, state), _p(out_dir, "template_state"))
+    newest = runs.groupBy("host").agg(F.max(F.struct("run_start", "run_id")).alias("last")).select("host", "last.*")
+    heard = newest.join(present, "run_id").select("host", "container")
+    if last is not None:  # hosts without a new run keep what they had
+        newest = newest.unionByName(last.join(newest, "host", "left_anti"))
+        heard = heard.unionByName(previous.join(runs, "host", "left_anti"))
+    write_once(heard, _p(out_dir, "container_state"))
+    write_once(newest, _p(out_dir, "run_state"))
+    return alerts.select(F.col("run_id").alias("payload_id"), "host", F.col("run_start").alias("received_at"), *TP.LOG_ALERT_COLUMNS[2:])
+
+
 def run_explained_log_alert_job(lines: DataFrame, ask: Ask, out_dir: str, state_dir: str | None = None, last_run=None) -> DataFrame:
     """Log alerts with one plain chat message per host and run, which a model explains if it answers.
 

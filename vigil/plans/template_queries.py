@@ -99,3 +99,11 @@ def log_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return run_log_alert_job(_lines(spark, base_dir), tables.lookup(spark, base_dir, "container_status"),
                              run_dir(spark, "log-alerts"))
+
+
+def response_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log alerter over raw log query responses, in which a failed query is no silence."""
+    from vigil.plans.jobs import run_response_alert_job
+    from vigil.session import run_dir
+
+    return run_response_alert_job(tables.read_table(spark, base_dir, "log_responses"), run_dir(spark, "response-alerts"))

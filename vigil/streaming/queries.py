@@ -16,13 +16,11 @@ their state tables between batches.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.functions.time import MICROS
+from vigil.functions.time import MICROS, floor_ts
 from vigil.operators import alerts as A
 from vigil.operators import checks as C
 from vigil.operators import detectors as D
@@ -32,7 +30,7 @@ from vigil.operators import timeseries as TS
 from vigil.session import ensure_utc, materialize, run_dir
 from vigil.sources import payloads as P
 from vigil.sources import tables
-from vigil.sources.sinks import _exists, append_new, new_rows
+from vigil.sources.sinks import _exists, append_new, new_rows, write_once
 from vigil.streaming.loop import ClosedWindowLoop, run_available_now
 
 DELAY = "4 hours"
@@ -149,6 +147,47 @@ def stream_log_ingest(spark: SparkSession, base_dir: str, out: str | None = None
     return loop.landed(spark).select(*[f.name for f in LOG_SCHEMA.fields])
 
 
+def stream_late_lines(spark: SparkSession, base_dir: str, delay_s: int = RUN_S, max_files: int | None = None, out: str | None = None,
+                      end_of_input: bool = True) -> DataFrame:
+    """How many log lines of each hour of arrival came in behind the watermark, and how far.
+
+    The lines that arrive in one UTC hour are one batch. Its watermark is the newest event time of all batches before it
+    minus ``delay_s``; a line is late when its own time is before that. An hour is counted when lines of the next but one
+    have arrived, or at the end of the input, so several files may bring it; a run that more input will follow passes
+    ``end_of_input=False``. Each trigger counts all hours that are complete in one pass and carries only the newest event
+    time on.
+    """
+    out = out or run_dir(spark, "stream-late-lines")
+    hour_us = 3600 * MICROS
+
+    def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
+        first, last = _closed_runs(prev_wm, new_wm, 3600)
+        if batch_id is None:
+            last += hour_us  # nothing more comes for the hour that is open
+        if first is not None and first > last:
+            return None
+        lines = loop.landed(spark_, first, last + hour_us).withColumn("batch_hour", floor_ts("received_at", 3600))
+        carried = loop.state_before(spark_, batch_id)
+        before = carried.first()["newest"] if carried is not None else None
+        earlier = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)  # one row for each hour
+        hours = materialize(lines.groupBy("batch_hour").agg(F.max("ts").alias("newest")), "hours")
+        known = F.greatest(F.max("newest").over(earlier), F.lit(before).cast("timestamp"))
+        marks = hours.select("batch_hour", (known - F.make_interval(secs=F.lit(delay_s))).alias("watermark"))
+        if batch_id is not None:
+            newest = hours.agg(F.greatest(F.max("newest"), F.lit(before).cast("timestamp")).alias("newest"))
+            loop.save_state(newest, batch_id)
+        late = F.col("ts") < F.col("watermark")
+        behind = (F.unix_micros("watermark") - F.unix_micros("ts")) / F.lit(float(MICROS))
+        return lines.join(F.broadcast(marks), "batch_hour").groupBy("batch_hour", "watermark").agg(
+            F.count("*").alias("lines"), F.count_if(late).alias("late_lines"), F.max(F.when(late, behind)).alias("max_behind_s"))
+
+    loop = ClosedWindowLoop(out, ["seq"], "received_at", 3600, 3600, closed, ["batch_hour"])
+    run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA, max_files), loop, f"{out}/_checkpoint")
+    if end_of_input:
+        loop.end(spark)
+    return _output(spark, loop, "batch_hour timestamp, watermark timestamp, lines long, late_lines long, max_behind_s double")
+
+
 def stream_metric_ingest(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Merge scraped samples once per series and time."""
     from vigil.functions.labels import label_map, series_key
@@ -345,12 +384,16 @@ def stream_enriched_alerts(spark: SparkSession, base_dir: str, out: str | None =
         union = union.unionByName(s)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        logs = logs_loop.landed(sp).select("seq", "ts", "ts_ns", "message", "labels")
-        fresh = new_rows(batch, f"{out}/anomalies", ALERT_KEY)
-        enriched = enrich(fresh, logs, rules, owners, GLOBAL_TO)
-        path = f"{out}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
-        enriched.write.parquet(path)
+        # A batch is enriched once and stored under its number. Both tables are filled from what is stored, so a batch that
+        # was stopped between the two finds all of its alerts again and adds only what is missing.
+        sp, path = batch.sparkSession, f"{out}/batches/{batch_id}"
+        if not _exists(batch, f"{path}/_SUCCESS"):
+            first, last = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+            if first is None:
+                return
+            logs = logs_loop.landed(sp, first - A.CONTEXT_S * MICROS, last + 1)
+            logs = (sp.createDataFrame([], LOG_SCHEMA) if logs is None else logs).select("seq", "ts", "ts_ns", "message", "labels")
+            write_once(enrich(new_rows(batch, f"{out}/anomalies", ALERT_KEY), logs, rules, owners, GLOBAL_TO), path)
         stored = sp.read.parquet(path)
         append_new(stored, f"{out}/anomalies", ALERT_KEY)
         append_new(A.email_outbox(stored), f"{out}/outbox", ["id", "text_body"])
