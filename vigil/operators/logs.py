@@ -10,7 +10,10 @@ in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions import text as T
@@ -64,23 +67,43 @@ def mask_tokens(logs: DataFrame) -> DataFrame:
     return logs.select("seq", T.mask_tokens(T.strip_ws("message")).alias("tokens"))
 
 
-def burst_counts(logs: DataFrame, bucket_s: int = BUCKET) -> DataFrame:
-    """Add ``time_bucket`` and ``burst_count``: lines of the container in that bucket."""
-    keyed = logs.withColumn("time_bucket", floor_ts("ts", bucket_s))
-    counts = keyed.groupBy("host", "container", "time_bucket").agg(F.count(F.lit(1)).alias("burst_count"))
-    return keyed.join(counts, ["host", "container", "time_bucket"], "left")
+def _with_count(rows: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the other columns of ``counts``, where there are any for a row's keys.
+
+    Nulls are equal. With plain equality the optimizer would drop null keys below the deduplication of this use only; as it
+    is, all uses of the same lines share one shuffle.
+    """
+    side = counts.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *[c for c in counts.columns if c not in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(side, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
+def burst_counts(logs: DataFrame, bucket_s: int = BUCKET, of: DataFrame | None = None) -> DataFrame:
+    """Add ``time_bucket`` and ``burst_count``: lines of the container in that bucket, among those of ``of`` (default: ``logs``)."""
+    bucket, keys = floor_ts("ts", bucket_s).alias("time_bucket"), ["host", "container", "time_bucket"]
+    counts = (logs if of is None else of).groupBy("host", "container", bucket).agg(F.count(F.lit(1)).alias("burst_count"))
+    return _with_count(logs.select("*", bucket), counts, keys)
+
+
+def _text_keys(msg: str) -> list[Column]:
+    """96 bits that stand for a message in a group of one container's lines, so that no text is shuffled to count it."""
+    return [F.xxhash64(msg).alias("_text1"), F.hash(msg).alias("_text2")]
 
 
 def repeat_counts(logs: DataFrame) -> DataFrame:
-    """Add ``report_hour`` and ``msg_repeat_count``: identical lines of the container that hour."""
+    """Add ``report_hour`` and ``msg_repeat_count``: identical lines of the container that hour.
+
+    Most lines occur once. Only the others, as hashes with their counts, are joined back.
+    """
     keyed = logs
     if "msg" not in logs.columns:
         keyed = keyed.withColumn("msg", T.strip_ws("message"))
     if "report_hour" not in logs.columns:
         keyed = keyed.withColumn("report_hour", floor_ts("ts", HOUR))
-    keys = ["host", "container", "report_hour", "msg"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("msg_repeat_count"))
-    return keyed.join(counts, keys, "left")
+    keyed = keyed.select("*", *_text_keys("msg"))
+    keys = ["host", "container", "report_hour", "_text1", "_text2"]
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines")).where("_lines > 1")
+    return _with_count(keyed, repeated, keys).withColumn("msg_repeat_count", F.coalesce("_lines", F.lit(1).cast("long"))).drop("_text1", "_text2", "_lines")
 
 
 SCORED_COLUMNS = [
@@ -90,14 +113,17 @@ SCORED_COLUMNS = [
 
 
 def scored_lines(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every line with length, flags, severity, burst and repeat counts.
+    """Every line that has a ``seq``, with length, flags, severity, burst and repeat counts.
 
     ``keep`` lists extra input columns to carry along (e.g. ``ts_ns``,
     ``source``, ``labels``, ``msg``).
     """
-    feats = line_features(logs)
-    feats = burst_counts(feats)
-    feats = repeat_counts(feats)
+    logs = logs.where(F.col("seq").isNotNull())
+    # the counts are taken on narrow rows and come back by seq, by which the lines with their texts are dealt already
+    narrow = logs.select("seq", "host", "container", "ts", T.strip_ws("message").alias("msg"))
+    repeats = repeat_counts(narrow).select("seq", "host", "container", "ts", "msg_repeat_count")
+    counts = burst_counts(repeats, of=narrow).select("seq", "time_bucket", "burst_count", "msg_repeat_count")
+    feats = line_features(logs).join(counts, "seq")
     extra = [c for c in (keep or []) if c not in SCORED_COLUMNS]
     return feats.select(*SCORED_COLUMNS, *extra)
 

@@ -36,10 +36,11 @@ def dedupe_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     Copies of a line are identical rows, so a distinct over ``seq`` plus the
     needed columns equals deduplication by ``seq`` followed by a projection.
     It plans as a hash aggregation with no buffers (no sort), and only the
-    needed columns are read and shuffled.
+    needed columns are read and shuffled. Lines are dealt by ``seq`` alone, so
+    a later join on it moves no line again.
     """
     cols = LOG_COLUMNS if columns is None else ["seq"] + [c for c in columns if c != "seq"]
-    return raw.select(*cols).distinct()
+    return raw.select(*cols).repartition("seq").distinct()
 
 
 def log_lines(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
