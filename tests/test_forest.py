@@ -15,6 +15,14 @@ def test_rolling_forest_laws():
     assert FO.rolling_fires_batch(rows, list(range(20))) == [FO.rolling_fires(r, i) for i, r in enumerate(rows)]
 
 
+def test_points_that_cannot_fire_are_told_without_a_forest():
+    rng = np.random.default_rng(2)
+    rows = [np.append(rng.integers(0, k, n), rng.integers(0, k)).astype(float) for k in (2, 5, 30) for n in range(15, 60)]
+    fires = FO.rolling_fires_batch(rows, list(range(len(rows))))
+    told = [FO.may_fire(r) for r in rows]
+    assert any(fires) and not all(told) and not any(f and not t for f, t in zip(fires, told, strict=True))
+
+
 def test_rolling_outliers_min_history(spark):
     rows = [("m", "k", i, 1.0 + (i % 3), [1.0] * min(i, 14)) for i in range(20)]
     df = spark.createDataFrame(rows, "metric_id string, series_key string, ts long, value double, history array<double>")

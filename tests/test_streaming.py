@@ -30,12 +30,29 @@ def test_log_rate_stream_equals_batch(spark, sf0001):
     assert keyset(S.stream_log_rate(spark, sf0001), cols) == keyset(batch, cols)
 
 
-def test_silent_containers_stream_equals_batch(spark, sf0001):
+def in_parts(raw, folder, name, parts, n=4):
+    """Write some of ``n`` equal spans of time of a table, one file each, into the table's folder."""
+    first, last = raw.agg(F.min("ts"), F.max("ts")).first()
+    span = (last - first) / n
+    for i in parts:
+        began = F.col("ts") >= F.lit(first + span * i)
+        raw.where(began & ((F.col("ts") < F.lit(first + span * (i + 1))) | F.lit(i == n - 1))).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_silent_containers_stream_equals_batch(spark, sf0001, scratch):
+    """In one trigger, and over several with a restart between them; the data have runs without any line, too."""
     wm = watermark(spark, sf0001)
-    cols = ["host", "run_start", "container"]
+    cols = ["host", "run_start", "container", "severity", "message"]
     batch = template_queries.silent_containers(spark, sf0001).filter(
         F.col("run_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(wm))
-    assert keyset(S.stream_silent_containers(spark, sf0001), cols) == keyset(batch, cols)
+    expected = keyset(batch, cols)
+    assert expected and keyset(S.stream_silent_containers(spark, sf0001), cols) == expected
+    raw = spark.read.parquet(f"{sf0001}/log_lines.parquet")
+    for parts in ([0, 1], [2, 3], []):
+        in_parts(raw, scratch, "log_lines", parts)
+        got = keyset(S.stream_silent_containers(spark, scratch, max_files=1, out=f"{scratch}/out"), cols)
+        assert set(got) <= set(expected) and len(got) == len(set(got))
+    assert got == expected
 
 
 def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, scratch):
@@ -65,24 +82,17 @@ def test_metric_alert_stream_over_several_batches_equals_batch(spark, sf0001, sc
 
 
 def test_template_stream_over_several_batches_equals_batch(spark, sf001, scratch):
-    """Lines split into four files read one per trigger: versioned template state carries baselines."""
+    """Lines come in four files, read one at a time, with a restart between them: baselines and cooldowns go on."""
     raw = spark.read.parquet(f"{sf001}/log_lines.parquet")
-    bounds = raw.agg(F.min("ts"), F.max("ts")).first()
-    span = (bounds[1] - bounds[0]) / 4
-    folder = f"{scratch}/log_lines.parquet"
-    for i in range(4):
-        lo = bounds[0] + span * i
-        part = raw.filter((F.col("ts") >= F.lit(lo)) & ((F.col("ts") < F.lit(lo + span)) if i < 3 else F.lit(True)))
-        part.coalesce(1).write.mode("append").parquet(folder)
-    got = S.stream_template_alerts(spark, scratch, max_files=1)
-    wm = bounds[1] - dt.timedelta(hours=4)
-    closed = F.col("run_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(wm)
-    want = (template_queries.new_template_alerts(spark, sf001).select("host", "run_start", "template_id")
-            .unionByName(template_queries.spike_alerts(spark, sf001).select("host", "run_start", "template_id"))
-            .filter(closed))
-    cols = ["host", "run_start", "template_id"]
-    assert keyset(want, cols)
-    assert keyset(got, cols) == keyset(want, cols)
+    closed = F.col("run_start") + F.expr("INTERVAL 300 SECONDS") <= F.lit(watermark(spark, sf001))
+    cols = ["host", "run_start", "template_id", "count", "avg_count", "sample", "severity", "message"]
+    new = template_queries.new_template_alerts(spark, sf001).withColumn("avg_count", F.lit(None).cast("long"))
+    want = keyset(new.select(*cols).unionByName(template_queries.spike_alerts(spark, sf001).select(*cols)).filter(closed).na.fill(-1, ["avg_count"]), cols)
+    assert want
+    for parts in ([0, 1], [2, 3]):
+        in_parts(raw, scratch, "log_lines", parts)
+        got = S.stream_template_alerts(spark, scratch, max_files=1, out=f"{scratch}/out")
+    assert keyset(got.na.fill(-1, ["avg_count"]), cols) == want
 
 
 def plain_late_lines(rows, delay):

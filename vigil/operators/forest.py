@@ -325,6 +325,15 @@ def rolling_fires_batch(rows: list[np.ndarray], seeds: list[int], contamination:
     return out
 
 
+def may_fire(points: np.ndarray, contamination: float = 0.05) -> bool:
+    """False where no forest can call the last point an outlier, because too many points equal it.
+
+    Equal points have equal scores, and only the points above the cutoff's place in the order of scores can exceed it.
+    """
+    above = len(points) - 1 - math.floor((1.0 - contamination) * (len(points) - 1) - 1e-9)
+    return int((points == points[-1]).sum()) <= above
+
+
 def rolling_outliers(rows: DataFrame, history_col: str = "history", value_col: str = "value",
                      min_history: int = 15, contamination: float = 0.05, seed: int = SEED,
                      key_cols: list[str] | None = None) -> DataFrame:
@@ -342,9 +351,11 @@ def rolling_outliers(rows: DataFrame, history_col: str = "history", value_col: s
             for i, (hist, val, s) in enumerate(zip(pdf[history_col], pdf[value_col], pdf["_seed"])):
                 if hist is None or len(hist) < min_history or val is None or not np.isfinite(val):
                     continue
-                todo.append(i)
-                pts.append(np.append(np.asarray(hist, dtype=float), float(val)))
-                seeds.append(int(s) & 0x7FFFFFFF)
+                points = np.append(np.asarray(hist, dtype=float), float(val))
+                if may_fire(points, contamination):
+                    todo.append(i)
+                    pts.append(points)
+                    seeds.append(int(s) & 0x7FFFFFFF)
             for b in range(0, len(todo), 64):
                 fires[todo[b:b + 64]] = rolling_fires_batch(pts[b:b + 64], seeds[b:b + 64], contamination)
             pdf = pdf.copy()

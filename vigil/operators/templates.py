@@ -352,13 +352,22 @@ def _run_of(stats: DataFrame) -> list[str]:
     return ["host", "run_start", *[c for c in stats.columns if c == "run_id"]]
 
 
+def new_template_text() -> list[Column]:
+    """``severity, message`` of an alert on a new template."""
+    return [F.lit("WARNING").alias("severity"), F.format_string("New log pattern never seen before appeared %dx", F.col("count")).alias("message")]
+
+
+def spike_text() -> list[Column]:
+    """``severity, message`` of an alert on a spiking template."""
+    return [F.lit("ERROR").alias("severity"),
+            F.format_string("Log pattern spiked to %dx (normal: ~%dx)", F.col("count"), F.col("avg_count")).alias("message")]
+
+
 def new_template_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
     """``WARNING`` rows for templates first seen at least three times in a run."""
     run = _run_of(stats)
     j = fold.filter(F.col("event") == "new").select(*run, "template_id").join(stats, [*run, "template_id"])
-    return j.select(*run, "template_id", "template", "containers", "count", "sample",
-                    F.lit("WARNING").alias("severity"),
-                    F.format_string("New log pattern never seen before appeared %dx", F.col("count")).alias("message"))
+    return j.select(*run, "template_id", "template", "containers", "count", "sample", *new_template_text())
 
 
 def spike_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
@@ -366,10 +375,7 @@ def spike_alerts(fold: DataFrame, stats: DataFrame) -> DataFrame:
     run = _run_of(stats)
     ev = fold.filter(F.col("event") == "spike").select(*run, "template_id", F.col("avg_before").cast("long").alias("avg_count"))
     j = ev.join(stats, [*run, "template_id"])
-    return j.select(*run, "template_id", "template", "containers", "count", "avg_count", "sample",
-                    F.lit("ERROR").alias("severity"),
-                    F.format_string("Log pattern spiked to %dx (normal: ~%dx)", F.col("count"),
-                                    F.col("avg_count")).alias("message"))
+    return j.select(*run, "template_id", "template", "containers", "count", "avg_count", "sample", *spike_text())
 
 
 def cooldown_skips(fold: DataFrame) -> DataFrame:

@@ -8,17 +8,20 @@ passes its end.
 
 Simple aggregations (log rate, severity counts, bursts) are native
 Structured Streaming: ``withWatermark``, ``dropDuplicatesWithinWatermark``
-and windowed ``groupBy`` in append mode. Jobs with ordered, carried state
-(silent containers, template alerts, metric alerts) run the batch operators
-on each newly closed run or tick inside :class:`ClosedWindowLoop`, carrying
-their state tables between batches.
+and windowed ``groupBy`` in append mode. What has to be carried from run to run
+lies in keyed streaming state, of which each batch writes only the changed keys:
+the runs in which a container was heard, the baseline of a template, the last
+values of a series. Whole runs and ticks are evaluated by the batch operators
+inside :class:`ClosedWindowLoop` and then streamed on to that state.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vigil.functions.time import MICROS, floor_ts
 from vigil.operators import alerts as A
@@ -235,70 +238,100 @@ def _closed_runs(prev_wm: int | None, new_wm: int, run_s: int = RUN_S) -> tuple[
     return first, last
 
 
-def _ts(us: int):
-    return F.timestamp_micros(F.lit(us))
+def _silences(key, batches, state):
+    """Runs in which a container is silent after one in which it was heard, once the watermark has passed them.
 
-
-def stream_silent_containers(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    The state holds the runs with lines whose next run is still open; a timer wakes it when the first of those closes.
+    """
+    heard = set(state.get[0]) if state.exists else set()
+    for b in batches:
+        heard.update(b["run"].tolist())
+    still_open = state.getCurrentWatermarkMs() // (RUN_S * 1000)
+    silent = sorted(r + 1 for r in heard if r + 1 < still_open and r + 1 not in heard)
+    waiting = sorted(r for r in heard if r + 1 >= still_open)
+    if waiting:
+        state.update((waiting,))
+        state.setTimeoutTimestamp((waiting[0] + 2) * RUN_S * 1000 - 1)
+    elif state.exists:
+        state.remove()
+    yield pd.DataFrame({"host": [key[0]] * len(silent), "container": [key[1]] * len(silent), "run": silent})
+
+
+def stream_silent_containers(spark: SparkSession, base_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """One alert when a run closes with no line from a container active in the host's run before."""
-    out = out or run_dir(spark, "stream-silent")
-    w = RUN_S * MICROS
-
-    def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
-        first, last = _closed_runs(prev_wm, new_wm)
-        if first is not None and first > last:
-            return None
-        lines = loop.landed(spark_, None if first is None else first - w, last + w)
-        silent = TP.silent_containers(lines, last_run=_ts(last))
-        if first is not None:
-            silent = silent.filter(F.col("run_start") >= _ts(first))
-        return silent
-
-    loop = ClosedWindowLoop(out, ["seq"], "ts", DELAY_S, RUN_S, closed, ["host", "run_start", "container"])
-    run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA), loop, f"{out}/_checkpoint")
-    return _output(spark, loop, "host string, run_start timestamp, container string, severity string, message string")
+    lines = read_stream(spark, base_dir, "log_lines", LOG_SCHEMA, max_files).select(
+        "host", "container", "ts", F.expr(f"unix_micros(ts) div {RUN_S * MICROS}").alias("run"))
+    runs = lines.withWatermark("ts", DELAY).dropDuplicatesWithinWatermark(["host", "container", "run"])
+    silent = runs.groupBy("host", "container").applyInPandasWithState(
+        _silences, "host string, container string, run long", "runs array<long>", "append", GroupStateTimeout.EventTimeTimeout)
+    alerts = silent.select("host", F.timestamp_seconds(F.col("run") * RUN_S).alias("run_start"), "container")
+    return _sink(alerts.select(*TP.silent(["host", "run_start"])), out or run_dir(spark, "stream-silent"))
+
+
+def _template_events(key, batches, state):
+    """Runs in which a template is new or spikes; the state is its baseline, last alert (epoch micros) and runs used."""
+    fold = TP.TemplateFold()
+    if state.exists:
+        avg, last, used = state.get
+        fold.load(avg, None if last is None else pd.Timestamp(last, unit="us"), used)
+    runs = pd.concat(list(batches), ignore_index=True).sort_values("run_start", ignore_index=True)
+    steps = [fold.step(start, n) for start, n in zip(runs["run_start"], runs["count"].tolist(), strict=True)]
+    state.update((fold.avg, None if fold.last is None else fold.last.value // 1000, fold.used))
+    runs["event"] = [event for event, _, _ in steps]
+    runs["avg_count"] = pd.array([int(before) if event == "spike" else None for event, before, _ in steps], "Int64")
+    yield runs[runs["event"].isin(["new", "spike"])]
 
 
 def stream_template_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
-    """Mine each closed run and raise new-template and spike alerts, carrying baselines forward."""
+    """Mine each closed run and raise new-template and spike alerts, carrying baselines forward.
+
+    One stream writes the statistics of closed runs; a second one reads them and keeps each template's baseline.
+    """
     out = out or run_dir(spark, "stream-templates")
-    w = RUN_S * MICROS
 
     def closed(loop, spark_, prev_wm, new_wm, batch_id, kept):
         first, last = _closed_runs(prev_wm, new_wm)
         if first is not None and first > last:
             return None
-        lines = loop.landed(spark_, first, last + w)
-        state = loop.state_before(spark_, batch_id)
-        stats = TP.template_stats(lines)
-        fold = TP.template_fold(stats, state)
-        loop.save_state(TP.template_state(fold, stats, state), batch_id)
-        n = TP.new_template_alerts(fold, stats).select(
-            "host", "run_start", F.lit("new_template").alias("type"), "template_id", "template", "containers",
-            "count", F.lit(None).cast("long").alias("avg_count"), "sample", "severity", "message")
-        s = TP.spike_alerts(fold, stats).select(
-            "host", "run_start", F.lit("spike").alias("type"), "template_id", "template", "containers", "count",
-            "avg_count", "sample", "severity", "message")
-        return n.unionByName(s)
+        return TP.template_stats(loop.landed(spark_, first, last + RUN_S * MICROS))
 
     loop = ClosedWindowLoop(out, ["seq"], "ts", DELAY_S, RUN_S, closed, ["host", "run_start", "template_id"])
     run_available_now(read_stream(spark, base_dir, "log_lines", LOG_SCHEMA, max_files), loop, f"{out}/_checkpoint")
-    return _output(spark, loop, "host string, run_start timestamp, type string, template_id string, template string, containers array<string>, "
-                   "count long, avg_count long, sample string, severity string, message string")
+    stats = "host string, run_start timestamp, template_id string, template string, count long, containers array<string>, sample string"
+    columns = ["host", "run_start", "type", "template_id", "template", "containers", "count", "avg_count", "sample", "severity", "message"]
+    if not _exists(spark.range(1), loop.path("output")):
+        return spark.createDataFrame([], f"{stats}, type string, avg_count long, severity string, message string").select(*columns)
+    events = (spark.readStream.schema(stats).parquet(loop.path("output")).groupBy("host", "template_id").applyInPandasWithState(
+        _template_events, f"{stats}, event string, avg_count long", "avg_count double, last_alert long, runs_used long", "append",
+        GroupStateTimeout.NoTimeout))
+    is_new = F.col("event") == "new"
+    told = F.when(is_new, F.struct(*TP.new_template_text())).otherwise(F.struct(*TP.spike_text()))
+    alerts = events.withColumn("type", F.when(is_new, "new_template").otherwise("spike")).withColumn("told", told)
+    return _sink(alerts.select(*columns[:-2], "told.*"), f"{out}/alerts")
 
 
 # ------------------------------------------------------------------ metric alerts
 
+def _with_last_values(key, batches, state):
+    """A series' new values behind its last ones from before, which are marked ``carried``; the state holds the last values."""
+    new = pd.concat(list(batches), ignore_index=True).sort_values("ts", ignore_index=True)
+    times, values = state.get if state.exists else ([], [])
+    before = pd.DataFrame({"metric_id": key[0], "series_key": key[1], "ts": pd.to_datetime(list(times), unit="us"), "value": list(values)})
+    both = pd.concat([before.assign(carried=True), new.assign(carried=False)], ignore_index=True) if len(before) else new.assign(carried=False)
+    last = both.tail(D.HISTORY)
+    state.update((last["ts"].astype("datetime64[us]").astype("int64").tolist(), last["value"].tolist()))
+    yield both
+
+
 def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
-                        max_files: int | None = None, end_of_input: bool = True) -> ClosedWindowLoop:
-    """Run the metric alert stream into ``out`` and return its loop.
+                        max_files: int | None = None, end_of_input: bool = True) -> str:
+    """Run the metric alert stream into ``out`` and return the folder of its alerts.
 
     A tick is evaluated when the watermark has passed it. The ticks then left are evaluated at the end of the input; a run
-    that more input will follow passes ``end_of_input=False``. State is the last values of each series; alerts before the
-    cooldown cannot silence any more and are not read.
+    that more input will follow passes ``end_of_input=False``. A second stream reads the check values and keeps the last ones
+    of each series. Alerts before the cooldown cannot silence any more and are not read.
     """
     from vigil.functions.labels import label_map, series_key
-    from vigil.operators.common import top_k
 
     catalog = tables.lookup(spark, base_dir, "check_catalog")
     step = 60 * MICROS
@@ -313,37 +346,48 @@ def metric_alert_stream(spark: SparkSession, base_dir: str, out: str,
         if lo_tick > last_tick:
             return None
         window = loop.landed(spark_, lo_tick - lookback, last_tick + 1)
-        values = materialize(C.evaluate_checks(window.select("name", "labels", "ts", "value"), catalog, TS.Ticks(lo_tick, last_tick))
-                             .where("value is not null"), "tick-values")
-        prior = loop.state_before(spark_, batch_id)
-        known = values if prior is None else prior.unionByName(values)
-        if batch_id is not None:
-            loop.save_state(top_k(known, D.SERIES, [F.col("ts").desc()], D.HISTORY, "_r").drop("_r"), batch_id)
-        detected = D.detect(D.with_history(known).filter(F.col("ts") >= _ts(lo_tick)), with_forest=True)
-        opath = loop.path("output")
-        carried = None
-        if _exists(values, opath):
-            # a stopped batch may have written alerts of its own ticks, which must not silence themselves
-            recent = spark_.read.parquet(opath).where((F.col("ts") < _ts(lo_tick)) & (F.col("ts") > _ts(lo_tick - COOLDOWN_MIN * 60 * MICROS)))
-            carried = recent.groupBy("service", "metric_id").agg(F.max("ts").alias("ts"))
-        emitted = D.cooldown(detected, COOLDOWN_MIN, carried=carried)
-        return emitted.select("id", "service", "metric_id", "series_key", "value", "threshold", "severity", "ts",
-                              "detected_by")
+        return C.evaluate_checks(window.select("name", "labels", "ts", "value"), catalog, TS.Ticks(lo_tick, last_tick)).where("value is not null")
 
     s = read_stream(spark, base_dir, "metric_samples", SAMPLE_SCHEMA, max_files)
     s = s.withColumn("series_key", series_key(label_map("labels")))
-    loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S, 60, closed, ["id", "service", "metric_id", "series_key", "ts"])
+    loop = ClosedWindowLoop(out, ["name", "series_key", "ts"], "ts", DELAY_S, 60, closed, [*D.SERIES, "ts"])
     run_available_now(s, loop, f"{out}/_checkpoint")
     if end_of_input:
         loop.end(spark)
-    return loop
+    alerts = f"{out}/alerts"
+    if not _exists(spark.range(1), loop.path("output")):
+        return alerts
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        detected = materialize(D.detect(D.with_history(batch).where("not carried"), with_forest=True), "detected")
+        first = detected.agg(F.min("ts")).first()[0]
+        if first is None:
+            return
+        carried = None
+        if _exists(detected, alerts):
+            # a stopped batch may have written alerts of its own ticks, which must not silence themselves
+            since = F.lit(first) - F.make_interval(mins=F.lit(COOLDOWN_MIN))
+            recent = batch.sparkSession.read.parquet(alerts).where((F.col("ts") < F.lit(first)) & (F.col("ts") > since))
+            carried = recent.groupBy("service", "metric_id").agg(F.max("ts").alias("ts"))
+        emitted = D.cooldown(detected, COOLDOWN_MIN, carried=carried).drop("metric_desc")
+        append_new(emitted, alerts, ["id", "service", "metric_id", "series_key", "ts"])
+
+    values = spark.read.parquet(loop.path("output")).schema
+    histories = spark.readStream.schema(values).parquet(loop.path("output")).groupBy(*D.SERIES).applyInPandasWithState(
+        _with_last_values, T.StructType([*values.fields, T.StructField("carried", T.BooleanType())]), "times array<long>, last array<double>",
+        "append", GroupStateTimeout.NoTimeout)
+    run_available_now(histories, each, f"{out}/_alerts_checkpoint")
+    return alerts
+
+
+METRIC_ALERTS = ("id string, service string, metric_id string, series_key string, value double, threshold double, severity string, "
+                 "ts timestamp, detected_by string")
 
 
 def stream_metric_alerts(spark: SparkSession, base_dir: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
     """Detect metric anomalies tick by tick and suppress repeats, carrying history and last alerts."""
-    loop = metric_alert_stream(spark, base_dir, out or run_dir(spark, "stream-metric-alerts"), max_files)
-    return _output(spark, loop, "id string, service string, metric_id string, series_key string, value double, threshold double, severity string, "
-                   "ts timestamp, detected_by string")
+    alerts = metric_alert_stream(spark, base_dir, out or run_dir(spark, "stream-metric-alerts"), max_files)
+    return spark.read.schema(METRIC_ALERTS).parquet(alerts) if _exists(spark.range(1), alerts) else spark.createDataFrame([], METRIC_ALERTS)
 
 
 # ------------------------------------------------------------------ enrichment
@@ -354,7 +398,7 @@ def stream_enriched_alerts(spark: SparkSession, base_dir: str, out: str | None =
 
     root = out or run_dir(spark, "stream-enriched")
     logs_loop = land_log_stream(spark, base_dir, f"{root}/logs")
-    metric_loop = metric_alert_stream(spark, base_dir, f"{root}/metric")
+    metric_dir = metric_alert_stream(spark, base_dir, f"{root}/metric")
     stream_webhook_intake(spark, base_dir, f"{root}/webhooks")
     rules = tables.lookup(spark, base_dir, "rca_rules")
     owners = tables.lookup(spark, base_dir, "service_owners")
@@ -365,7 +409,7 @@ def stream_enriched_alerts(spark: SparkSession, base_dir: str, out: str | None =
         T.StructField("threshold", T.DoubleType()), T.StructField("severity", T.StringType()),
         T.StructField("ts", T.TimestampType()), T.StructField("detected_by", T.StringType()),
     ])
-    metric_dir, hook_dir = metric_loop.path("output"), f"{root}/webhooks/output"
+    hook_dir = f"{root}/webhooks/output"
     streams = []
     if _exists(spark.range(1), metric_dir):
         m = spark.readStream.schema(spark.read.parquet(metric_dir).schema).parquet(metric_dir)
