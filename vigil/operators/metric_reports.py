@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.labels import label
@@ -62,6 +62,49 @@ def threshold_backtest(values: DataFrame, catalog: DataFrame, pcts: list[int]) -
     return both.na.fill(0, ["breaches", "breaching_series", "alerts"])
 
 
+def series_host(series_key: str = "series_key") -> Column:
+    """The host in a series' ``instance`` label, without the port; null where there is no such label."""
+    instance = F.regexp_extract(series_key, r"(?:^|,)instance=([^,]*)", 1)
+    return F.when(F.col(series_key).rlike(r"(?:^|,)instance="), F.substring_index(instance, ":", 1))
+
+
+def alarm_onsets(hist: DataFrame, quiet_s: int = 900) -> DataFrame:
+    """``metric_id, series_key, host, ts`` of values over their threshold or far from their history, after ``quiet_s`` seconds without any.
+
+    ``hist`` has the verdicts of both detectors.
+    """
+    before = F.lag("ts").over(Window.partitionBy(*D.SERIES).orderBy("ts"))
+    fired = hist.where("static_fires or zscore_fires").withColumn("before", before)
+    return fired.where(F.col("before").isNull() | (seconds_between("ts", "before") > quiet_s)).select(*D.SERIES, series_host().alias("host"), "ts")
+
+
+def hourly_parts(samples: DataFrame) -> DataFrame:
+    """One row for each series and UTC hour, from ``name, series_key, ts, value``; values that are not finite are left out.
+
+    ``grown`` is the increase between the hour's own samples. What a counter gained from the hour before depends on that
+    hour's last value, so ``rollup`` adds it on reading and a late sample changes only the row of its own hour.
+    """
+    rows = samples.where(TS.finite_or_null(F.col("value")).isNotNull()).withColumn("hour", floor_ts("ts", 3600))
+    key = ["name", "series_key", "hour"]
+    before = F.lag("value").over(Window.partitionBy(*key).orderBy("ts"))
+    return rows.withColumn("grown", growth(F.col("value"), before)).groupBy(*key).agg(
+        F.count("*").alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("avg_value"),
+        F.min_by("value", "ts").alias("first_value"), F.max_by("value", "ts").alias("last_value"), F.sum("grown").alias("grown"))
+
+
+def growth(value: Column, before: Column) -> Column:
+    """What a counter gained since the value before; nothing for its first one, and all of the new value after a reset."""
+    return F.when(before.isNull(), 0.0).when(value < before, value).otherwise(value - before)
+
+
+def rollup(parts: DataFrame) -> DataFrame:
+    """The hourly rows of series, with the whole increase of counters (names that end in ``_total`` or ``_bucket``)."""
+    before = F.lag("last_value").over(Window.partitionBy("name", "series_key").orderBy("hour"))
+    counter = F.col("name").endswith("_total") | F.col("name").endswith("_bucket")
+    return parts.withColumn("increase", F.when(counter, F.col("grown") + growth(F.col("first_value"), before))).select(
+        "name", "series_key", "hour", "samples", "min_value", "max_value", "avg_value", "last_value", "increase")
+
+
 def incidents(values: DataFrame) -> DataFrame:
     """Every unbroken stretch in which a check's value stayed above its threshold, with its host.
 
@@ -70,11 +113,9 @@ def incidents(values: DataFrame) -> DataFrame:
     over = F.coalesce(F.col("value") > F.col("threshold"), F.lit(False))
     upto = Window.partitionBy("metric_id", "series_key").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     rows = values.where("value is not null").withColumn("over", over).withColumn("stretch", F.sum((~over).cast("int")).over(upto)).where("over")
-    instance = F.regexp_extract("series_key", r"(?:^|,)instance=([^,]*)", 1)
-    host = F.when(F.col("series_key").rlike(r"(?:^|,)instance="), F.substring_index(instance, ":", 1))
     return rows.groupBy("metric_id", "series_key", "stretch").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("readings"), F.max("value").alias("peak")).select(
-        "metric_id", "series_key", host.alias("host"), "start_ts", "end_ts", "readings", "peak")
+        "metric_id", "series_key", series_host().alias("host"), "start_ts", "end_ts", "readings", "peak")
 
 
 def with_errors(found: DataFrame, errors: DataFrame, before_s: int = 900) -> DataFrame:

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 from vigil.functions.labels import matches, selector
 from vigil.functions.text import strip_ws
-from vigil.functions.time import utc_text
+from vigil.functions.time import floor_ts, utc_day, utc_text
 from vigil.operators import alerts as A
 from vigil.operators import checks as C
 from vigil.operators import detectors as D
 from vigil.operators import logs as L
+from vigil.operators import metric_reports as MR
 from vigil.operators import reports as R
 from vigil.operators import templates as TP
 from vigil.operators import timeseries as TS
+from vigil.session import materialize
 from vigil.sources import payloads as P
-from vigil.sources.sinks import append_new, export_csv, write_once
+from vigil.sources.sinks import _exists, append_new, export_csv, write_once
 
 GLOBAL_TO = "noc@example.invalid, Oncall@example.invalid ,"
 
@@ -208,7 +210,7 @@ def enrich(alerts: DataFrame, logs: DataFrame, rules: DataFrame, owners: DataFra
     answer, and every alert without ``ask``, gets the rule-based analysis. ``ask`` for a plain function of a prompt is
     ``lambda prompts: explain_with_model(prompts, function)``.
     """
-    from vigil.session import materialize, run_dir
+    from vigil.session import run_dir
 
     alerts = alerts.withColumn("short_id", F.col("id")).withColumn("id", F.sha2(F.to_json(F.struct(*ALERT_KEY)), 256))
     ctx = materialize(A.context_logs(alerts, logs), "context")
@@ -270,8 +272,6 @@ def run_webhook_alert_job(posts: DataFrame, logs: DataFrame, rules: DataFrame, o
     g, qg = P.normalize_webhooks(posts, "grafana")
     a, qa = P.normalize_webhooks(posts, "alertmanager")
     write_once(qg.unionByName(qa), _p(out_dir, "webhook_quarantine"))
-    from vigil.session import materialize
-
     alerts = materialize(P.webhook_alerts(posts).withColumn("series_key", F.lit(None).cast("string")), "webhooks")
     enriched = enrich(alerts, logs, rules, owners, global_to, ask, _p(out_dir, "webhook_replies"))
     stored = _write_outputs(enriched, out_dir, "webhook")
@@ -287,6 +287,38 @@ def run_model_analysis_job(alerts: DataFrame, logs: DataFrame, rules: DataFrame,
     return stored.select("id", "service", "metric_id", "severity", "ts", "source", "rca.*", "recipients", A.email_text().alias("body"))
 
 
+def run_metric_rollup_job(landed: DataFrame, out_dir: str) -> DataFrame:
+    """Merge samples ``name, series_key, labels, ts, value`` into an hourly table for long retention, and return it.
+
+    ``samples`` keeps each sample once. ``hours`` gets a new version of every hour that the call has samples for, unless it is
+    as before; readers take the newest. Samples may come late, repeatedly and in any order over several calls, and a stopped
+    call is repeated whole.
+    """
+    spark, key = landed.sparkSession, ["name", "series_key", "hour"]
+    samples, hours = _p(out_dir, "samples"), _p(out_dir, "hours")
+    landed = materialize(landed.withColumns({"hour": floor_ts("ts", 3600), "day": utc_day("ts")}), "samples-to-merge")
+    days = [r["day"] for r in landed.select("day").distinct().collect()]
+    fresh, touched = landed.dropDuplicates(["name", "series_key", "ts"]), landed.select(*key).distinct()
+    if _exists(landed, samples):
+        fresh = fresh.join(spark.read.parquet(samples).where(F.col("day").isin(days)), ["name", "series_key", "ts"], "left_anti")
+    fresh.write.mode("append").partitionBy("day").parquet(samples)
+    stored = spark.read.schema(landed.schema).parquet(samples).where(F.col("day").isin(days)).join(touched, key, "left_semi")
+    parts, version = MR.hourly_parts(stored), 0
+    if _exists(landed, hours):
+        known = spark.read.parquet(hours)
+        version = (known.agg(F.max("version")).first()[0] or 0) + 1
+        # samples never change, so an hour is as before if it has as many
+        parts = parts.join(_newest(known, key), [*key, "samples"], "left_anti")
+    parts.withColumn("version", F.lit(version).cast("long")).write.mode("append").parquet(hours)
+    return MR.rollup(_newest(spark.read.parquet(hours), key))
+
+
+def _newest(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The newest ``version`` of each row."""
+    rest = [c for c in rows.columns if c not in (*key, "version")]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*rest), "version").alias("r")).select(*key, "r.*")
+
+
 #: A check made by a user: metric_id, series selector, threshold, severity, service and description.
 CUSTOM_CHECKS = [
     ("reports_queue", 'app_queue_depth{queue="reports"}', 500.0, "warning", "api", "Reports queue depth"),

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions import text as T
+from vigil.operators import detectors as D
 from vigil.operators import log_insights as LI
 from vigil.operators import logs as L
 from vigil.operators import metric_reports as MR
 from vigil.operators import templates as TP
-from vigil.plans.metric_queries import check_values
-from vigil.session import materialize
+from vigil.plans.jobs import run_metric_rollup_job
+from vigil.plans.metric_queries import check_values, landed_samples
+from vigil.session import materialize, run_dir
 from vigil.sources import payloads as P
 from vigil.sources import tables
 
 LINES = ["seq", "ts", "ts_ns", "host", "container", "message"]
+#: Releases to judge where the caller names none: container and UTC time.
+RELEASES = (("orders-api", dt.datetime(2026, 3, 2, 20)), ("auth-svc", dt.datetime(2026, 3, 2, 20)), ("worker-emails", dt.datetime(2026, 3, 3, 2)))
 
 
 def disk_full_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,3 +68,30 @@ def template_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Templates whose share of a host's lines changed most from one day to the next."""
     lines = tables.log_lines(spark, base_dir, LINES)
     return LI.template_drift(materialize(TP.template_stats(lines), "template-stats"), lines)
+
+
+def access_log_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily traffic, errors and bytes of each HTTP route."""
+    return LI.access_log_report(tables.log_lines(spark, base_dir, ["seq", "ts", "message"]))
+
+
+def release_impact_report(spark: SparkSession, base_dir: str, releases: tuple[tuple[str, dt.datetime], ...] = RELEASES) -> DataFrame:
+    """Messages that are new or far more frequent in the hour after a release of their container."""
+    known = [(name, at.replace(tzinfo=dt.timezone.utc)) for name, at in releases]
+    hour, near = dt.timedelta(hours=1), F.lit(False)
+    for name, at in known:  # only these lines are read and masked
+        near = near | ((F.col("container") == name) & F.col("ts").between(F.lit(at - hour), F.lit(at + hour)))
+    lines = tables.dedupe_lines(tables.raw_log_lines(spark, base_dir).where(near), LINES)
+    return LI.release_impact(L.line_features(lines), spark.createDataFrame(known, "container string, released_at timestamp"))
+
+
+def alert_precursors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that tend to appear on a host in the quarter of an hour before a check raises an alarm there."""
+    onsets = materialize(MR.alarm_onsets(D.with_history(check_values(spark, base_dir))), "onsets")
+    counts = materialize(LI.shapes_by_minute(tables.log_lines(spark, base_dir, ["seq", "ts", "host", "message"])), "shapes-by-minute")
+    return LI.precursors(onsets, counts)
+
+
+def metric_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metric samples as one row for each series and hour."""
+    return run_metric_rollup_job(landed_samples(tables.raw_metric_samples(spark, base_dir)), run_dir(spark, "rollup"))
