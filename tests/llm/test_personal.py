@@ -59,6 +59,20 @@ def test_spans_cross_windows_whole(spark, tagger):
     assert right >= 0.9 * len(rows)
 
 
+def test_reconciled_spans_against_all_pairs():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        found = [(bool(rng.integers(2)), int(rng.integers(2)), a, a + int(rng.integers(1, 12))) for a in rng.integers(0, 60, rng.integers(0, 25)).tolist()]
+        want = []
+        for cut, kind, a, b in sorted(found, key=lambda s: (s[0], s[2] if s[0] else s[2] - s[3])):
+            near = [k for k, s in enumerate(want) if s[2] < b and a < s[3]]
+            if not near:
+                want.append((cut, kind, a, b))
+            elif cut and len(near) == 1 and want[near[0]][:2] == (True, kind):
+                want[near[0]] = (True, kind, want[near[0]][2], max(b, want[near[0]][3]))
+        assert personal.reconciled(found) == sorted((s[1:] for s in want), key=lambda s: s[1])
+
+
 def test_long_addresses_are_cut_for_training():
     text = "y" * 300 + "1" + "z" * 300 + "@host.example.org and 10.0.0.1"
     pieces = list(personal._pieces(text))

@@ -18,6 +18,7 @@ digits).
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import re
 from collections.abc import Iterator
@@ -348,15 +349,19 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Ta
 
 def reconciled(found: list[tuple[bool, int, int, int]]) -> list[Span]:
     """Spans of one text from ``(cut, kind, start, end)`` of all its windows, none overlapping another."""
-    out: list[tuple[bool, int, int, int]] = []
+    # none overlaps another, so those in the way of a new one are neighbours in the order of their starts
+    starts, out = [], []
     # whole spans first, the longest leading; then the cut ones from left to right
     for cut, kind, a, b in sorted(found, key=lambda s: (s[0], s[2] if s[0] else s[2] - s[3])):
-        near = [k for k, s in enumerate(out) if s[2] < b and a < s[3]]
-        if not near:
-            out.append((cut, kind, a, b))
-        elif cut and len(near) == 1 and out[near[0]][:2] == (True, kind):
-            out[near[0]] = (True, kind, out[near[0]][2], max(b, out[near[0]][3]))
-    return sorted(s[1:] for s in out)
+        first, last = bisect.bisect_right(starts, a), bisect.bisect_left(starts, b)
+        if first and out[first - 1][3] > a:
+            first -= 1
+        if first == last:
+            starts.insert(first, a)
+            out.insert(first, (cut, kind, a, b))
+        elif cut and last - first == 1 and out[first][:2] == (True, kind):
+            out[first] = (True, kind, out[first][2], max(b, out[first][3]))
+    return [s[1:] for s in out]
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:

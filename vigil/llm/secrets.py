@@ -3,9 +3,9 @@
 Three kinds of candidates are found by pattern in every whole text: assignments
 to a password-like name, access key ids and long hexadecimal strings. Each
 candidate value is then counted over the corpus: in how many repositories and
-for how many owners it appears. A value that many owners hold is an example that
-was copied around; one that only few owners hold and that looks random is
-reported once more as ``live``.
+for how many owners it appears. A value that many owners hold, or that lies in very
+many repositories of few, is an example that was copied around; one that is seldom
+seen and looks random is reported once more as ``live``.
 
 Positions come from the pieces between the matches, counted in code points.
 """
@@ -24,8 +24,10 @@ HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "live"]
 #: Characters of the shortest assigned value.
 LEAST_VALUE = 8
-#: Owners from which on a value counts as an example, and characters a live-looking value has at least.
-EXAMPLE_OWNERS, LEAST_LIVE = 3, 12
+#: Owners, or repositories of any owners, from which on a value counts as an example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 50
+#: Characters that a live-looking value has at least.
+LEAST_LIVE = 12
 
 _SPAN = "struct<start:bigint,kind:int,end:bigint,value_start:bigint,value:string>"
 
@@ -89,8 +91,8 @@ def secret_report(docs: DataFrame, **columns: str) -> DataFrame:
     """
     found = materialize(candidates(docs, **columns), "secret-candidates")
     with_any = found.where(F.size("found") > 0)
-    examples = materialize(ownership(with_any).where(F.col("owners") >= EXAMPLE_OWNERS).select("value_hash", F.lit(True).alias("is_example")),
-                           "copied-values")
+    widely = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    examples = materialize(ownership(with_any).where(widely).select("value_hash", F.lit(True).alias("is_example")), "copied-values")
     spans = (with_any.select("row", F.explode("found").alias("span")).withColumn("value_hash", F.sha2("span.value", 256))
              .join(examples, "value_hash", "left")
              .select("row", F.col("span.start").alias("start"), F.col("span.kind").alias("kind"), F.col("span.end").alias("end"),
