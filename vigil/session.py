@@ -56,15 +56,24 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
 
 
+#: Makes Spark delete the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str):
     """Write ``df`` to a new folder in the shared location and read it back.
 
     Used where a result feeds several branches of a plan: it is computed
     once, its lineage is cut, and a lost executor cannot force recomputation.
-    The folder goes when the application ends.
+    Its shuffle files are deleted at once, the folder when the application ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
