@@ -67,6 +67,14 @@ def test_histogram_quantile(spark):
     assert got == pytest.approx(3.5)
 
 
+def test_histogram_without_total_has_no_quantile(spark):
+    rows = [("h_bucket", {"le": le, "handler": handler}, T0, float(c))
+            for handler, le, c in [("/a", "0.5", 50), ("/a", "1", 90), ("/b", "1", 10), ("/b", "+Inf", 10)]]
+    rates = spark.createDataFrame(rows, "name string, labels map<string,string>, tick timestamp, rate double")
+    got = {r["series_key"]: r["value"] for r in TS.histogram_quantile(rates, 0.99).collect()}
+    assert got == {"handler=/a": None, "handler=/b": pytest.approx(0.99)}
+
+
 def check_rows(spark, values, threshold=85.0):
     rows = [("m", "k=v", T0 + dt.timedelta(minutes=i), float(v), threshold, "warning", "api", "d")
             for i, v in enumerate(values)]
