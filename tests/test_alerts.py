@@ -76,6 +76,38 @@ def test_context_tiers_and_relevant_logs(spark):
     assert rel["logs"] == ["harmless line"] and rel["matched"] is False
 
 
+def most_rows(node):
+    """The largest number of rows that a step of an executed plan has returned."""
+    rows, children = node.metrics().get("numOutputRows"), node.children()
+    return max([rows.get().value() if rows.isDefined() else 0] + [most_rows(children.apply(i)) for i in range(children.size())])
+
+
+def test_alerts_meet_only_the_context_lines_they_keep(spark):
+    epoch = int(T0.replace(tzinfo=dt.timezone.utc).timestamp())
+    # made-up lines: one every two seconds for each of three containers, two of them of the alerts' service
+    sets = ['{"service": "api", "n": "1"}', '{"service": "api", "n": "2"}', '{"job": "docker"}']
+    lines = [(3 * i + k, T0 + dt.timedelta(seconds=2 * i), (epoch + 2 * i) * 10**9, labels, f"line {3 * i + k}")
+             for i in range(900) for k, labels in enumerate(sets)]
+    logs = spark.createDataFrame(lines, "seq long, ts timestamp, ts_ns long, labels string, message string")
+    asked = [(f"{service}{i}", service, T0 + dt.timedelta(seconds=11 * i)) for i in range(160) for service in ("api", "none")]
+    alerts = spark.createDataFrame(asked, "id string, service string, ts timestamp")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        context = A.context_logs(alerts, logs)
+        got = sorted((r["id"], r["pos"], r["seq"], r["tier"]) for r in context.collect())
+        rows = most_rows(context._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    want = []
+    for id_, service, at in asked:
+        own, keep, tier = (("service", 60, 1) if service == "api" else ("job", 30, 6))
+        found = sorted((ns, seq) for seq, ts, ns, labels, _ in lines if own in labels and at - dt.timedelta(minutes=15) <= ts <= at)
+        want += [(id_, pos, seq, tier) for pos, (_, seq) in enumerate(found[::-1][:keep], 1)]
+    assert got == sorted(want)
+    assert rows <= len(asked) * 60
+
+
 def test_remediation_plan(spark):
     alerts = spark.createDataFrame(
         [("h", T0, "silent_container", None, "CRITICAL", None, "gone", ["c1"]),
