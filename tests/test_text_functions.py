@@ -36,6 +36,18 @@ def test_flags_and_severity(spark):
         assert row["severity"] == sev, msg
 
 
+def test_folded_text_has_the_flags_of_a_case_insensitive_search(spark):
+    # made-up lines, also with the four characters beyond ASCII that equal a letter when case is ignored
+    made_up = ["EXCEPT\u0130ON", "d\u0131sk full", "BRO\u212aEN PAN\u0130C", "acce\u017fs denied", "warnings", "warning\u0130", "\u00e9rror error\u00e9",
+               "HTTP 503", "http x", "Status-Code: 404", "status ok", 'File "a.PY", line 7', 'file "a.py"', "TCP://h refused", "[TCP @", "tcp://h",
+               "container c Restart", "restart", "connect \u00c9\n failed", "CONNECT " + "\u0130" * 30 + "FAILED", "connect" + "x" * 31 + "failed", None]
+    df = lines(spark, [m for m, _, _ in SEVERITY_CASES] + made_up)
+    cols = ["seq", "severity", *T.FLAG_NAMES]
+    want = L.line_features(df).select(cols).orderBy("seq").collect()
+    assert L.line_features(df, every_flag=True).select(cols).orderBy("seq").collect() == want
+    assert all(any(r[f] for r in want) for f in ("is_disk", "is_http_error", "is_restart", "is_stacktrace", "is_tcp_error"))
+
+
 def test_strip_and_length_count_code_points(spark):
     df = L.line_features(lines(spark, ["　 mañana ✓ \t\r\n"])).collect()[0]
     assert df["msg"] == "mañana ✓"
