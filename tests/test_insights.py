@@ -1,6 +1,8 @@
 """Planning and review reports, model answers and user-defined checks on hand-built rows."""
 
+import contextlib
 import datetime as dt
+import io
 import json
 
 import pytest
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from vigil.operators import alerts as A
 from vigil.operators import log_insights as LI
+from vigil.operators import logs as L
 from vigil.operators import metric_reports as MR
+from vigil.operators.forest import log_outliers
 from vigil.plans import jobs
 from vigil.sources import payloads as P
 
@@ -153,3 +157,23 @@ def test_explained_log_alerts(spark, scratch):
     got = jobs.run_explained_log_alert_job(lines, lambda p: p.withColumn("reply", F.lit(" because ")), scratch).orderBy("run_start").collect()
     assert [(r["run_start"], r["silent_containers"], r["new_templates"], r["explanation"]) for r in got] == [(at(0), 0, 1, "because"), (at(5), 1, 0, None)]
     assert "appeared 3x" in got[0]["message"] and "because" in got[0]["message"]
+
+
+def test_counts_of_neighbours_share_one_shuffle(spark):
+    """Lines meet their neighbours once, by container and hour; the other shuffles deal lines and counts by ``seq``."""
+    rows = [(i, f"2026-03-02 00:00:{s:02d}", "h", c, m) for i, (s, c, m) in enumerate(
+        [(1, "a", "x"), (9, "a", " x "), (10, "a", "x"), (11, "b", "x"), (12, "a", "y")])]
+    lines = spark.createDataFrame(rows, "seq long, ts string, host string, container string, message string").withColumn("ts", F.col("ts").cast("timestamp"))
+    scored = L.scored_lines(lines.repartition("seq").distinct())
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        scored.explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") <= 4
+    got = {r["seq"]: (r["burst_count"], r["msg_repeat_count"]) for r in scored.collect()}
+    assert got == {0: (2, 3), 1: (2, 3), 2: (2, 3), 3: (1, 1), 4: (2, 1)}
+
+
+def test_outlier_labels_come_with_the_columns_to_keep(spark):
+    lines = spark.range(300).selectExpr("id as seq", "'h' as host", "0 as report_hour", "cast(if(id = 77, 9000, 40 + id % 7) as int) as a", "concat('line ', id) as text")
+    out = log_outliers(lines, ["host", "report_hour"], ["a"], keep=["text", "a"])
+    assert dict(out.dtypes)["a"] == "int" and out.count() == 300
+    assert out.where("seq = 77").first()["is_anomaly"] and out.where("text = concat('line ', seq)").count() == 300
