@@ -107,3 +107,24 @@ def test_a_stream_without_closed_runs_gives_an_empty_table(spark, scratch):
     spark.createDataFrame([row], schema).write.parquet(os.path.join(scratch, "log_lines.parquet"))
     out = queries.stream_template_alerts(spark, scratch)
     assert out.count() == 0 and "template_id" in out.columns
+
+
+def test_csv_files_are_compressed_unless_plain_text_is_asked_for(spark, scratch):
+    df = spark.range(3)
+    for compression, ending in (("gzip", ".csv.gz"), ("none", ".csv")):
+        path = os.path.join(scratch, compression)
+        assert sinks.export_csv(df, path, **({} if compression == "gzip" else {"compression": compression})).count() == 3
+        assert all(f.endswith(ending) for f in os.listdir(path) if f.startswith("part-"))
+
+
+def test_feature_export_scores_the_lines_once(spark, scratch, monkeypatch):
+    from vigil.plans import source_queries
+
+    rows = [(i, T0, i, "h", "c", "stdout", None, f" line {i % 7} ", "{}") for i in range(40)]
+    schema = "seq long, ts timestamp, ts_ns long, host string, container string, source string, compose_service string, message string, labels string"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "log_lines.parquet"))
+    calls, scored_lines = [], logs.scored_lines
+    monkeypatch.setattr(logs, "scored_lines", lambda *a, **k: calls.append(1) or scored_lines(*a, **k))
+    out = source_queries.full_feature_csv_export(spark, scratch)
+    assert len(calls) == 1
+    assert {(r["seq"], r["message"], r["compose_service"]) for r in out.collect()} == {(i, f" line {i % 7} ", None) for i in range(40)}
