@@ -117,3 +117,13 @@ def test_remediation_plan(spark):
     status = spark.createDataFrame([("h", "c1", "exited")], "host string, container string, status string")
     got = sorted((r["container"], r["action"], len(r["detail"])) for r in A.remediation_plan(alerts, status).collect())
     assert got == [("c1", "dump_logs_100", 4), ("c1", "start", 4), ("c2", "collect_stats", 200)]
+
+
+def test_cooldown_computes_the_alerts_once(spark):
+    from vigil.operators import detectors
+
+    alerts = spark.range(6).selectExpr("'s' as service", "'m' as metric_id", "cast(id as string) as series_key",
+                                       "timestamp_seconds(id * 400) as ts", "cast(null as bigint) as extra")
+    out = detectors.cooldown(alerts, 15)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert sorted(r["series_key"] for r in out.collect()) == ["0", "3"]
