@@ -68,3 +68,21 @@ def test_cutoff_equals_the_quantile_of_all_lines(spark):
     for q in (0.0, 0.3, 0.75, 0.95, 1.0):
         want = np.percentile(np.repeat(*map(np.array, zip(*scores))), 100 * q)
         assert abs(FO.weighted_quantile(scored, lines, ["host"], q).first()["_cut"] - want) < 1e-12
+
+
+def test_scores_follow_each_row_to_its_leaf():
+    import numpy as np
+
+    from vigil.operators import forest as forests
+
+    rng = np.random.default_rng(5)
+    fitted = forests.fit_forest(rng.integers(0, 4, (10, 32, 3)).astype(float), 7)
+    x = rng.integers(-1, 6, (20, 3)).astype(float)
+    for row, score in zip(x, forests.score_forest(fitted, x)):
+        paths = []
+        for feat, thr, size in zip(fitted["feat"], fitted["thr"], fitted["size"]):
+            node = depth = 0
+            while feat[node] >= 0:
+                node, depth = 2 * node + (1 if row[feat[node]] <= thr[node] else 2), depth + 1
+            paths.append(depth + float(forests.avg_path_length(size[node])))
+        assert np.isclose(score, 2 ** (-np.mean(paths) / float(forests.avg_path_length(32))))
